@@ -30,8 +30,16 @@ from lakeworks.operators.series import previous_in_series, time_bucket
 # Allowed values of the raw `direction` field (exact, case-sensitive).
 DIRECTIONS = ["Flat", "FortyFiveUp", "FortyFiveDown", "SingleUp", "SingleDown", "DoubleUp", "DoubleDown", "NONE"]
 
-# Arrival order of deliveries: newer load first, then the larger reading within one load.
-LATEST_DELIVERY = ["_ingested_at", "_load_id", "sgv", "date"]
+# Arrival order of deliveries: load time, load id, then sgv and date within one load. The other
+# fields only make the choice between otherwise tied rows repeatable.
+LATEST_DELIVERY = [
+    "_ingested_at", "_load_id", "sgv", "date",
+    "date_string_text", "direction", "device", "type", "trend", "utc_offset", "sys_time",
+]
+RAW_DELIVERY = [
+    "_ingested_at", "_load_id", "sgv", "date",
+    "dateString", "direction", "device", "type", "trend", "utcOffset", "sysTime",
+]
 
 LOADED_COLUMNS = [
     "_id", "sgv", "date", "date_string", "trend", "direction", "device", "type",
@@ -106,7 +114,7 @@ def load_readings(raw: DataFrame) -> DataFrame:
 
 def first_readings(raw: DataFrame) -> DataFrame:
     """The first delivered row per reading id in arrival order."""
-    return first_per_key(raw, ["_id"], LATEST_DELIVERY)
+    return first_per_key(raw, ["_id"], RAW_DELIVERY)
 
 
 def extract_reading_day(raw: DataFrame, day: dt.date) -> DataFrame:
