@@ -39,7 +39,7 @@ def _fct(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _daily(spark: SparkSession, base: str) -> DataFrame:
-    return g.fct_daily_glucose_metrics(_fct(spark, base))
+    return g.fct_daily_glucose_metrics(g.readings_by_day(g.stg_glucose_entries(loaded_readings(spark, base))))
 
 
 def _overview(spark: SparkSession, base: str) -> DataFrame:
@@ -118,7 +118,7 @@ def glucose_hourly_percentiles_exact(spark: SparkSession, base: str) -> DataFram
 
 
 def device_daily_glucose_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return g.device_daily_glucose_metrics(_fct(spark, base))
+    return g.device_daily_glucose_metrics(g.readings_by_day(g.stg_glucose_entries(loaded_readings(spark, base))))
 
 
 def device_reading_gaps(spark: SparkSession, base: str) -> DataFrame:

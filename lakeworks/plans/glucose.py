@@ -249,9 +249,20 @@ def _glucose_values() -> dict[str, Column]:
     }
 
 
-def fct_daily_glucose_metrics(fct: DataFrame) -> DataFrame:
-    """Daily statistics across all devices; shares are of readings, not of time."""
-    daily = fct.groupBy("reading_date").agg(*_glucose_stats(["reading_date"]))
+def readings_by_day(stg: DataFrame) -> DataFrame:
+    """Staged readings with their UTC reading date: all that daily metrics need.
+
+    Daily metrics equal those computed from the reading facts, without the device window.
+    """
+    return stg.select("glucose_mg_dl", "device", utc_date("reading_timestamp").alias("reading_date"))
+
+
+def fct_daily_glucose_metrics(readings: DataFrame) -> DataFrame:
+    """Daily statistics across all devices; shares are of readings, not of time.
+
+    `readings` needs reading_date and glucose_mg_dl (reading facts or `readings_by_day`).
+    """
+    daily = readings.groupBy("reading_date").agg(*_glucose_stats(["reading_date"]))
     v = _glucose_values()
     d = F.col("reading_date")
     return daily.select(
