@@ -37,9 +37,19 @@ def try_read_table(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def for_partitioned_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Cluster rows by their partition values before a partitioned write.
+
+    Without it every task writes one file per partition value it holds (tasks x days small
+    files). The rebalance hint shuffles by the partition columns and lets adaptive execution
+    split large partition values and merge small ones, so files come out evenly sized.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
     """Write a whole table (a new table, or a full rebuild)."""
-    writer = df.write.mode(mode)
+    writer = for_partitioned_write(df, partition_by).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -74,7 +84,7 @@ def overwrite_partitions(
     Returns the replaced partition values.
     """
     staging = work_dir(spark, "staging")
-    contents.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    for_partitioned_write(contents, [partition_col]).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     staged = spark.read.schema(contents.schema).parquet(staging)
     written = [r[0] for r in staged.select(partition_col).distinct().collect()]
     (
@@ -112,9 +122,9 @@ def merge_into_table(
     delete_keys = delete_keys.select(*keys).distinct()
     stored = try_read_table(spark, path)
     if stored is None:
-        rows.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-        inserted = spark.read.parquet(path).count()
-        return MergeResult(inserted, 0, [])
+        write_table(rows, path, [partition_col])
+        written = try_read_table(spark, path)  # an empty write leaves no data files
+        return MergeResult(written.count() if written is not None else 0, 0, [])
 
     rows = rows.select(*stored.columns)
     replaced = stored.join(delete_keys, keys, "left_semi")
