@@ -245,3 +245,8 @@ EXTRACT_READING_DAY_SQL = """
 SELECT _id, sgv, date, dateString, _load_id FROM glucose_entries
 WHERE date >= epoch_ms(TIMESTAMP '2025-01-15 00:00:00') AND date < epoch_ms(TIMESTAMP '2025-01-16 00:00:00')
 """
+
+BACKFILL_GLUCOSE_DAYS_SQL = f"""
+SELECT * FROM ({LOADED_READINGS_SQL})
+WHERE _partition_date BETWEEN DATE '2025-01-01' AND DATE '2025-01-31'
+"""
