@@ -78,6 +78,10 @@ def load_glucose_entries(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, table).select(*g.LOADED_COLUMNS)
 
 
+def reading_quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
+    return g.quarantine_summary(_raw(spark, base))
+
+
 def dedup_first_readings(spark: SparkSession, base: str) -> DataFrame:
     return g.first_readings(_raw(spark, base)).select("_id", "sgv", "date", "direction", "_load_id", "_ingested_at")
 

@@ -250,3 +250,30 @@ BACKFILL_GLUCOSE_DAYS_SQL = f"""
 SELECT * FROM ({LOADED_READINGS_SQL})
 WHERE _partition_date BETWEEN DATE '2025-01-01' AND DATE '2025-01-31'
 """
+
+READING_QUARANTINE_SUMMARY_SQL = f"""
+WITH ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY _id
+        ORDER BY _ingested_at DESC, _load_id DESC, sgv DESC NULLS LAST, date DESC NULLS LAST,
+                 dateString DESC NULLS LAST, direction DESC NULLS LAST, device DESC NULLS LAST,
+                 type DESC NULLS LAST, trend DESC NULLS LAST, utcOffset DESC NULLS LAST,
+                 sysTime DESC NULLS LAST) AS rn
+    FROM glucose_entries
+), parsed AS (
+    SELECT *, CASE WHEN regexp_full_match(dateString, '{ISO8601_PATTERN[1:-1]}')
+                   THEN try_cast(dateString AS TIMESTAMPTZ) END AS ds
+    FROM ranked WHERE rn = 1
+), rules AS (
+    SELECT CAST(_ingested_at AS DATE) AS load_date, unnest([
+        CASE WHEN sgv IS NULL THEN 'sgv_not_null' END,
+        CASE WHEN sgv NOT BETWEEN 1 AND 1000 THEN 'sgv_range' END,
+        CASE WHEN date IS NULL THEN 'date_not_null' END,
+        CASE WHEN ds IS NULL THEN 'date_string_parses' END,
+        CASE WHEN direction NOT IN ('Flat','FortyFiveUp','FortyFiveDown','SingleUp','SingleDown',
+                                    'DoubleUp','DoubleDown','NONE') THEN 'direction_accepted' END
+    ]) AS rule
+    FROM parsed
+)
+SELECT rule, load_date, count(*) AS quarantined_ids FROM rules WHERE rule IS NOT NULL GROUP BY ALL
+"""

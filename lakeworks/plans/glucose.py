@@ -54,11 +54,15 @@ IN_RANGE = (70, 180)
 
 def conform_readings(raw: DataFrame) -> DataFrame:
     """Raw JSON names to snake_case; dateString parsed to a UTC timestamp, its text kept."""
+    return with_parsed_time(rename_readings(raw))
+
+
+def rename_readings(raw: DataFrame) -> DataFrame:
+    """Raw JSON names to snake_case, keeping the reading time as text (parsed later)."""
     return raw.select(
         "_id",
         "sgv",
         "date",
-        parse_iso8601("dateString").alias("date_string"),
         "trend",
         "direction",
         "device",
@@ -71,6 +75,15 @@ def conform_readings(raw: DataFrame) -> DataFrame:
     )
 
 
+def with_parsed_time(renamed: DataFrame) -> DataFrame:
+    """Add `date_string`: the reading time text parsed as ISO-8601 and converted to UTC."""
+    return renamed.select(
+        "_id", "sgv", "date", parse_iso8601("date_string_text").alias("date_string"), "trend",
+        "direction", "device", "type", "utc_offset", "sys_time", "_load_id", "_ingested_at",
+        "date_string_text",
+    )
+
+
 def reading_rule_failures() -> Column:
     """Array of the raw rules a conformed reading breaks (empty when it passes)."""
     lo, hi = RAW_SGV_RANGE
@@ -108,8 +121,20 @@ def quarantined_readings(checked: DataFrame) -> DataFrame:
 
 
 def load_readings(raw: DataFrame) -> DataFrame:
-    """Rows the reading load stores for a set of landed loads: latest per id, valid only."""
-    return passed_readings(checked_readings(latest_readings(conform_readings(raw))))
+    """Rows the reading load stores for a set of landed loads: latest per id, valid only.
+
+    The arrival order uses the time as text, so parsing waits until one row per id is left.
+    """
+    return passed_readings(checked_readings(with_parsed_time(latest_readings(rename_readings(raw)))))
+
+
+def quarantine_summary(raw: DataFrame) -> DataFrame:
+    """Reading ids the load quarantines, per failing rule and day of the delivering load."""
+    checked = checked_readings(with_parsed_time(latest_readings(rename_readings(raw))))
+    failing = quarantined_readings(checked).select(
+        F.explode("_failed_rules").alias("rule"), F.to_date("_ingested_at").alias("load_date")
+    )
+    return failing.groupBy("rule", "load_date").agg(F.count(F.lit(1)).alias("quarantined_ids"))
 
 
 def first_readings(raw: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck
@@ -31,6 +33,7 @@ CASES = [
     ("dedup_first_readings", S.DEDUP_FIRST_READINGS_SQL),
     ("extract_reading_day", S.EXTRACT_READING_DAY_SQL),
     ("load_glucose_entries", S.LOADED_READINGS_SQL),
+    ("reading_quarantine_summary", S.READING_QUARANTINE_SUMMARY_SQL),
 ]
 
 
@@ -62,6 +65,6 @@ def test_hourly_patterns_exact_columns_and_quartile_ranks(spark, scale):
     for r in df.collect():
         for p, c in [(0.25, "p25_glucose_mg_dl"), (0.5, "median_glucose_mg_dl"), (0.75, "p75_glucose_mg_dl")]:
             lo, hi, n = span[(r.hour_of_day, r.day_of_week, int(r[c]))]
-            exact = -(-int(p * n * 4) // 4) if False else __import__("math").ceil(p * n)
+            exact = math.ceil(p * n)
             tol = max(1, 0.01 * n)
             assert lo - tol <= exact <= hi + tol, (r, c)
