@@ -60,3 +60,27 @@ def local_session(app: str = "lakeworks", cores: int = 8, checkpoint_dir: str |
     if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
+
+
+def cluster_settings(input_terabytes: float = 100.0, executors: int = 1000) -> dict[str, str]:
+    """Suggested settings for large inputs (pass to the session builder or spark-submit).
+
+    Adaptive execution coalesces the initial shuffle partitions to ~256 MB each and splits skewed
+    ones, so the initial count only has to be large enough for the biggest shuffle (the reading
+    dedup shuffles roughly the landed volume). Static broadcasting is left to Spark's size
+    check; adaptive execution re-plans joins from measured sizes.
+    """
+    shuffle_partitions = max(200, int(input_terabytes * 1024 * 1024 / 256))  # ~256 MB per partition
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.shuffle.partitions": str(min(shuffle_partitions, executors * 400)),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    }
