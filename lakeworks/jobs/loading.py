@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.operators.dedup import first_per_key, latest_per_key
 from lakeworks.operators.loading import append_new, content_hash
-from lakeworks.sources.tables import MergeResult, append_table, merge_into_table, try_read_table
+from lakeworks.sources.tables import MergeResult, Scratch, append_table, merge_into_table, try_read_table
 
 
 @dataclass
@@ -65,22 +65,22 @@ def load_latest_wins(
         latest = latest_per_key(latest, keys, order)
 
     rules = failures() if failures is not None else F.array().cast("array<string>")
-    # Cut lineage once: the checked batch feeds both sinks and the counters.
-    checked = latest.withColumn("_failed_rules", rules).checkpoint()
-    passed = checked.where(F.size("_failed_rules") == 0).select(
-        *output_columns,
-        content_hash(content_columns).alias("_record_id"),
-        F.lit(run_id).alias("_run_id"),
-    )
-    failed = checked.where(F.size("_failed_rules") > 0).withColumns(
-        {"_run_id": F.lit(run_id), "_load_date": F.to_date("_ingested_at")}
-    )
-    all_keys = checked.select(*keys)
-    main: MergeResult = merge_into_table(spark, table, passed, keys, partition_col, delete_keys=all_keys)
-    merge_into_table(spark, quarantine, failed, keys, "_load_date", delete_keys=all_keys)
-    n_batch = batch.count()
-    n_failed = checked.where(F.size("_failed_rules") > 0).count()
-    return LoadResult(n_batch, main.rows_inserted, main.rows_deleted, n_failed)
+    with Scratch(spark, "load") as scratch:
+        # Cut lineage once: the checked batch feeds both sinks and the counters.
+        checked = scratch.stage(latest.withColumn("_failed_rules", rules))
+        passed = checked.where(F.size("_failed_rules") == 0).select(
+            *output_columns,
+            content_hash(content_columns).alias("_record_id"),
+            F.lit(run_id).alias("_run_id"),
+        )
+        failed = checked.where(F.size("_failed_rules") > 0).withColumns(
+            {"_run_id": F.lit(run_id), "_load_date": F.to_date("_ingested_at")}
+        )
+        all_keys = checked.select(*keys)
+        main: MergeResult = merge_into_table(spark, table, passed, keys, partition_col, delete_keys=all_keys)
+        merge_into_table(spark, quarantine, failed, keys, "_load_date", delete_keys=all_keys)
+        n_failed = checked.where(F.size("_failed_rules") > 0).count()
+    return LoadResult(batch.count(), main.rows_inserted, main.rows_deleted, n_failed)
 
 
 def append_new_content(
@@ -102,10 +102,11 @@ def append_new_content(
     hashed = batch.withColumn("_record_id", content_hash(content_columns))
     first = first_per_key(hashed, ["_record_id"], order)
     new = append_new(try_read_table(spark, table), first, "_record_id").withColumn("_run_id", F.lit(run_id))
-    new = new.checkpoint()
-    n = new.count()
-    if n:
-        append_table(new, table, [partition_col])
+    with Scratch(spark, "append") as scratch:
+        new = scratch.stage(new)  # the anti-join reads the table that is appended to
+        n = new.count()
+        if n:
+            append_table(new, table, [partition_col])
     return n
 
 

@@ -48,6 +48,7 @@ def local_session(app: str = "lakeworks", cores: int = 8, checkpoint_dir: str |
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.sql.adaptive.enabled", "true")
@@ -80,7 +81,6 @@ def cluster_settings(input_terabytes: float = 100.0, executors: int = 1000) -> d
         "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
         "spark.sql.shuffle.partitions": str(min(shuffle_partitions, executors * 400)),
         "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
-        "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.sql.parquet.filterPushdown": "true",
         "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     }

@@ -70,6 +70,31 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         pass
 
 
+class Scratch:
+    """Run-owned staging folders under the shared checkpoint root, removed on exit.
+
+    `stage` writes a DataFrame as Parquet and reads it back: it cuts lineage (a lost executor
+    recomputes nothing upstream) and is cheaper than an RDD checkpoint for wide rows. Frames it
+    returns must not be used after the `with` block.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.root, self.count = spark, work_dir(spark, job), 0
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *exc) -> None:
+        remove_own_folder(self.spark, self.root)
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/{self.count}"
+        self.count += 1
+        df.write.mode("overwrite").parquet(path)
+        staged = try_read_table(self.spark, path)
+        return staged if staged is not None else self.spark.createDataFrame([], df.schema)
+
+
 def overwrite_partitions(
     spark: SparkSession,
     contents: DataFrame,
