@@ -74,8 +74,4 @@ def timestamp_literal(value: dt.datetime | str) -> Column:
     """A timestamp literal; naive values and text are read as UTC."""
     if isinstance(value, str):
         return F.to_timestamp(F.lit(value))
-    return F.lit(value)
-
-
-def date_literal(value: dt.date | str) -> Column:
-    return F.to_date(F.lit(str(value)))
+    return F.lit(value)
\ No newline at end of file

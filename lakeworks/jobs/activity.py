@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.jobs.loading import append_all, append_new_content, new_run_id
-from lakeworks.operators.loading import evolve_union, sync_columns
+from lakeworks.operators.loading import sync_columns
 from lakeworks.plans import activity as a
 from lakeworks.session import use_utc, work_dir
 from lakeworks.sources.landed import read_landed

@@ -34,11 +34,6 @@ def append_new(stored: DataFrame | None, batch: DataFrame, hash_col: str) -> Dat
     return batch.join(stored.select(hash_col).distinct(), hash_col, "left_anti")
 
 
-def replaced_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Stored rows that an upsert of `batch` replaces (for the rows_deleted counter)."""
-    return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
-
-
 def flatten_records(df: DataFrame, sep: str = "__") -> DataFrame:
     """Nested struct fields become top-level columns `parent__child`; names become snake_case.
 

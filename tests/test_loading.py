@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -168,3 +167,17 @@ def test_flatten_nested_and_null_struct(spark):
     rows = flatten_records(df).orderBy("id").collect()
     assert flatten_records(df).columns == ["id", "actor__id", "actor__login"]
     assert rows[1].actor__login is None
+
+
+def test_stored_snapshot_loads_equal_their_pure_form(spark):
+    from conftest import data_dir
+    from lakeworks.jobs import repositories as R
+    from lakeworks.plans import repositories as r
+    from lakeworks.sources.landed import read_landed
+
+    base = data_dir("odd")
+    for job, pure, table in ((R.load_user_repos, r.loaded_repos, "user_repos"), (R.load_user_profile, r.loaded_profiles, "user_profile")):
+        stored = job(spark, base)
+        want = pure(read_landed(spark, base, table))
+        assert stored.count() == want.count()
+        assert stored.exceptAll(want).count() == 0

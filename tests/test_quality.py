@@ -6,10 +6,10 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from conftest import data_dir, duck
 from lakeworks.jobs import quality as Q
+from lakeworks.jobs import repositories_duckdb as RS
 from lakeworks.operators import quality as q
 from lakeworks.plans import repositories as r
 
@@ -115,7 +115,7 @@ def _duck_failed(scale, table, chk):
     elif chk.kind == "range":
         sql = f"SELECT count(*) FROM {table} WHERE {c} < {chk.low} OR {c} > {chk.high}"
     elif chk.kind == "pattern":
-        sql = f"SELECT count(*) FROM {table} WHERE login IS NOT NULL AND NOT {r'(regexp_full_match(login, ' + repr('[a-zA-Z0-9]+(-[a-zA-Z0-9]+)*') + ') AND length(login) <= 39)'}"
+        sql = f"SELECT count(*) FROM {table} WHERE login IS NOT NULL AND NOT {RS.LOGIN_OK}"
     elif chk.kind == "min_rows":
         sql = f"SELECT CASE WHEN count(*) < {chk.min_rows} THEN 1 ELSE 0 END FROM {table}"
     return con.sql(sql).fetchall()[0][0]

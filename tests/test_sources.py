@@ -6,7 +6,6 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from conftest import data_dir, duck
