@@ -101,11 +101,16 @@ def _loads(raw_pdf):
     return list(order["_load_id"])
 
 
+# Within one load: greatest sgv, then date, then the remaining fields (NULL lowest), the same
+# repeatable tie-break the job uses where either row would do.
+_IN_LOAD_ORDER = ["sgv", "date", "dateString", "direction", "device", "type", "trend", "utcOffset", "sysTime"]
+
+
 def _newest_in_load(rows):
-    """One row per id within a load: greatest sgv, then greatest date (NULL lowest)."""
+    """One row per id within a load."""
     best = {}
     for r in rows:
-        key = (r["sgv"] is not None, r["sgv"] or 0, r["date"] is not None, r["date"] or 0)
+        key = tuple((r[c] is not None, r[c] if r[c] is not None else 0) for c in _IN_LOAD_ORDER)
         if r["_id"] not in best or key > best[r["_id"]][0]:
             best[r["_id"]] = (key, r)
     return {k: v[1] for k, v in best.items()}
@@ -117,18 +122,22 @@ def _raw_pdf(spark, scale):
     return pdf
 
 
-@pytest.mark.parametrize("scale", ["sf0.001"])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_strict_replay_equals_a_loop_over_loads(spark, scale):
     pdf = _raw_pdf(spark, scale)
     by_load = {k: grp.to_dict("records") for k, grp in pdf.groupby("_load_id")}
-    state, stored = {}, {}
+    state, stored, seen = {}, {}, {}
     for load in _loads(pdf):
         state.update(_newest_in_load(by_load[load]))
-        staged = [r for r in state.values() if _valid(r) and 20 <= r["sgv"] <= 600]
         ceiling = max(stored) if stored else dt.date(1900, 1, 1)
         days = {}
-        for r in staged:
-            days.setdefault(_day(r), []).append(r["sgv"])
+        for r in state.values():
+            if id(r) not in seen:
+                ok = _valid(r) and 20 <= r["sgv"] <= 600
+                seen[id(r)] = (ok, _day(r) if ok else None)
+            ok, d = seen[id(r)]
+            if ok:
+                days.setdefault(d, []).append(r["sgv"])
         for d, vals in days.items():
             if d > ceiling:
                 avg = (Decimal(sum(vals)) / Decimal(len(vals))).quantize(Decimal("0.1"), ROUND_HALF_UP)
