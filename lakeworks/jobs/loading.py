@@ -26,6 +26,7 @@ class LoadResult:
     rows_inserted: int
     rows_deleted: int
     rows_quarantined: int
+    partitions: list  # partition values of the main table that gained or lost rows
 
 
 def new_run_id() -> str:
@@ -80,7 +81,7 @@ def load_latest_wins(
         main: MergeResult = merge_into_table(spark, table, passed, keys, partition_col, delete_keys=all_keys)
         merge_into_table(spark, quarantine, failed, keys, "_load_date", delete_keys=all_keys)
         n_failed = checked.where(F.size("_failed_rules") > 0).count()
-    return LoadResult(batch.count(), main.rows_inserted, main.rows_deleted, n_failed)
+    return LoadResult(batch.count(), main.rows_inserted, main.rows_deleted, n_failed, main.partitions_written)
 
 
 def append_new_content(

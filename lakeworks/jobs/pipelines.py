@@ -26,7 +26,7 @@ from lakeworks.plans import glucose as g
 from lakeworks.plans import repositories as r
 from lakeworks.session import use_utc, work_dir
 from lakeworks.sources.landed import read_landed
-from lakeworks.sources.tables import merge_into_table, overwrite_partitions, read_table, write_table
+from lakeworks.sources.tables import merge_into_table, overwrite_partitions, read_table, try_read_table, write_table
 
 OVERVIEW_COLUMNS = [
     "reading_date", "reading_count", "avg_glucose_mg_dl", "time_in_range_pct", "estimated_a1c_pct",
@@ -41,27 +41,37 @@ def _empty_like(spark: SparkSession, df: DataFrame, columns: list[str]) -> DataF
 # ---------------------------------------------------------------- glucose
 
 
-def refresh_glucose_marts(spark: SparkSession, base: str) -> DataFrame:
+def refresh_glucose_marts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Load readings, build the six glucose tables by layer behind blocking suites, publish.
 
-    Returns the published overview; empty when a blocking suite failed (nothing downstream of
-    the failing table is written then).
+    Reading facts are rebuilt in full (each reading's change depends on its neighbour). Daily
+    metrics are merged by reading_date for the reading days whose readings the load changed,
+    so with a persistent `root` a run recomputes only those days. Returns the published
+    overview; empty when a blocking suite failed (nothing downstream of the failing table is
+    written then).
     """
     use_utc(spark)
-    root = work_dir(spark, "refresh_glucose_marts")
+    root = root or work_dir(spark, "refresh_glucose_marts")
     raw_table = f"{root}/raw/glucose_entries"
-    jg.load_reading_batch(spark, read_landed(spark, base, "glucose_entries"), raw_table, f"{root}/quarantine/glucose_entries")
+    load = jg.load_reading_batch(
+        spark, read_landed(spark, base, "glucose_entries"), raw_table, f"{root}/quarantine/glucose_entries"
+    )
     loaded = read_table(spark, raw_table)
 
     write_table(g.stg_glucose_entries(loaded), f"{root}/bronze/stg_glucose_entries")
     stg = read_table(spark, f"{root}/bronze/stg_glucose_entries")
     write_table(g.fct_glucose_readings(stg), f"{root}/silver/fct_glucose_readings", ["reading_date"])
     fct = read_table(spark, f"{root}/silver/fct_glucose_readings")
+    daily_t = f"{root}/gold/fct_daily_glucose_metrics"
     overview_shape = g.mrt_glucose_overview(g.fct_daily_glucose_metrics(fct), jg.REPORT_ANCHOR)
     try:
         q.enforce_gate(jq.glucose_readings_suite(fct), "fct_glucose_readings")
-        write_table(g.fct_daily_glucose_metrics(fct), f"{root}/gold/fct_daily_glucose_metrics", ["reading_date"])
-        daily = read_table(spark, f"{root}/gold/fct_daily_glucose_metrics")
+        days = load.partitions
+        if days:
+            recomputed = g.fct_daily_glucose_metrics(fct.where(F.col("reading_date").isin(days)))
+            keys = spark.createDataFrame([(d,) for d in days], "reading_date date")
+            merge_into_table(spark, daily_t, recomputed, ["reading_date"], "reading_date", delete_keys=keys)
+        daily = read_table(spark, daily_t)
         q.enforce_gate(jq.glucose_daily_suite(daily), "fct_daily_glucose_metrics")
         staged = f"{root}/staged_marts"
         write_table(g.mrt_glucose_readings(fct), f"{staged}/mrt_glucose_readings", ["reading_date"])
@@ -224,23 +234,41 @@ def conform_readings_to_schema(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- activity and repositories
 
 
-def refresh_activity_marts(spark: SparkSession, base: str) -> DataFrame:
-    """Load events, write staging, facts and daily metrics, check them, then write the marts.
+def refresh_activity_marts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Load events, merge staging, facts and daily metrics, check them, then rebuild the marts.
 
-    Row-count parity (staging vs facts per load date) and the daily-total consistency check
-    must pass before the marts are written; otherwise the job raises.
+    With a persistent `root`, a run only processes the load dates that received new content:
+    staging and facts of those load dates are merged by event id, and daily metrics are
+    recomputed for the event dates the changed facts touch, then merged by activity date.
+    Row-count parity and daily-total consistency must pass before the marts are written.
     """
     use_utc(spark)
-    root = work_dir(spark, "refresh_activity_marts")
+    root = root or work_dir(spark, "refresh_activity_marts")
     raw_table = f"{root}/raw/user_events"
-    load_event_batch(spark, read_landed(spark, base, "user_events"), raw_table)
+    run_id = new_run_id()
+    load_event_batch(spark, read_landed(spark, base, "user_events"), raw_table, run_id)
     events = read_table(spark, raw_table)
-    write_table(a.stg_activity_events(events), f"{root}/silver/stg_activity_events", ["_partition_date"])
-    stg = read_table(spark, f"{root}/silver/stg_activity_events")
-    write_table(a.fct_activity_events(stg), f"{root}/gold/fct_activity_events", ["_partition_date"])
-    fct = read_table(spark, f"{root}/gold/fct_activity_events")
-    write_table(a.fct_daily_activity_metrics(fct), f"{root}/gold/fct_daily_activity_metrics")
-    daily = read_table(spark, f"{root}/gold/fct_daily_activity_metrics")
+    # Load dates are calendar days: a small, bounded set.
+    load_dates = [r[0] for r in events.where(F.col("_run_id") == run_id).select("_partition_date").distinct().collect()]
+    stg_t, fct_t, daily_t = (f"{root}/silver/stg_activity_events", f"{root}/gold/fct_activity_events",
+                             f"{root}/gold/fct_daily_activity_metrics")
+    if load_dates:
+        # Per id the latest load wins; later load dates only ever replace earlier ones.
+        stg_new = a.stg_activity_events(events.where(F.col("_partition_date").isin(load_dates)))
+        merge_into_table(spark, stg_t, stg_new, ["event_id"], "_partition_date")
+        stg = read_table(spark, stg_t)
+        fct_new = a.fct_activity_events(stg.where(F.col("_partition_date").isin(load_dates)))
+        old = try_read_table(spark, fct_t)
+        touched = fct_new.select("event_date")
+        if old is not None:
+            touched = touched.union(old.join(fct_new.select("event_id"), "event_id", "left_semi").select("event_date"))
+        days = [r[0] for r in touched.where(F.col("event_date").isNotNull()).distinct().collect()]
+        merge_into_table(spark, fct_t, fct_new, ["event_id"], "_partition_date")
+        fct = read_table(spark, fct_t)
+        daily_new = a.fct_daily_activity_metrics(fct.where(F.col("event_date").isin(days)))
+        keys = spark.createDataFrame([(d,) for d in days], "activity_date date")
+        merge_into_table(spark, daily_t, daily_new, ["activity_date"], "activity_date", delete_keys=keys)
+    stg, fct, daily = read_table(spark, stg_t), read_table(spark, fct_t), read_table(spark, daily_t)
 
     parity = a.event_rowcount_parity(stg, fct).agg(F.count_if(~F.col("passed")).alias("bad")).collect()[0].bad
     consistency = a.daily_activity_consistency(daily, fct).agg(F.count_if(~F.col("passed")).alias("bad")).collect()[0].bad

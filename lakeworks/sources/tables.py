@@ -149,7 +149,11 @@ def merge_into_table(
     if stored is None:
         write_table(rows, path, [partition_col])
         written = try_read_table(spark, path)  # an empty write leaves no data files
-        return MergeResult(written.count() if written is not None else 0, 0, [])
+        if written is None:
+            return MergeResult(0, 0, [])
+        # Partition values are calendar days: a bounded list.
+        parts = sorted(r[0] for r in written.select(partition_col).distinct().collect())
+        return MergeResult(written.count(), 0, parts)
 
     rows = rows.select(*stored.columns)
     replaced = stored.join(delete_keys, keys, "left_semi")

@@ -173,3 +173,40 @@ def test_backfill_equals_load_within_range(spark):
     want = JG.loaded_readings(spark, base).where(F.col("_partition_date").between("2025-01-01", "2025-01-31"))
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_activity_refresh_in_two_runs_equals_one(spark):
+    from lakeworks.sources.tables import read_table as rt
+
+    base = data_dir("odd")
+    one = P.refresh_activity_marts(spark, base)
+    # Two runs on one folder: first the early polls (a stand-in landing folder), then all of them.
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    early = f"{root}/landed_early"
+    read_landed(spark, base, "user_events").where(F.col("_partition_date") < dt.date(2025, 2, 1)).write.parquet(
+        f"{early}/user_events.parquet"
+    )
+    P.refresh_activity_marts(spark, early, root=f"{root}/tables")
+    two = P.refresh_activity_marts(spark, base, root=f"{root}/tables")
+    assert one.count() == two.count() > 0
+    assert one.exceptAll(two).count() == 0
+    full = P.a.fct_activity_events(P.a.stg_activity_events(P.a.loaded_events(read_landed(spark, base, "user_events"))))
+    stored = rt(spark, f"{root}/tables/gold/fct_activity_events").select(*full.columns)
+    assert stored.exceptAll(full).count() == 0 and full.exceptAll(stored).count() == 0
+
+
+def test_glucose_refresh_in_two_runs_equals_one(spark):
+    base = data_dir("sf0.1")
+    one = P.refresh_glucose_marts(spark, base)
+    assert one.count() > 0  # the freshness gate passes at this scale
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    early = f"{root}/landed_early"
+    read_landed(spark, base, "glucose_entries").where(F.col("_ingested_at") < dt.datetime(2025, 3, 20)).write.parquet(
+        f"{early}/glucose_entries.parquet"
+    )
+    P.refresh_glucose_marts(spark, early, root=f"{root}/tables")
+    two = P.refresh_glucose_marts(spark, base, root=f"{root}/tables")
+    assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
+    daily = read_table(spark, f"{root}/tables/gold/fct_daily_glucose_metrics")
+    full = JG.fct_daily_glucose_metrics(spark, base).select(*daily.columns)
+    assert daily.exceptAll(full).count() == 0 and full.exceptAll(daily).count() == 0
