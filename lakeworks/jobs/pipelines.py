@@ -281,25 +281,37 @@ def refresh_activity_marts(spark: SparkSession, base: str, root: str | None = No
     )
 
 
-def refresh_repository_marts(spark: SparkSession, base: str) -> DataFrame:
-    """Check the landed snapshots, then write history, stats, language facts and distribution.
-
-    The raw suite runs first and its results are stored with the run; landed snapshots repeat
-    ids by design, so its uniqueness rule reports rather than blocks here.
+def refresh_repository_marts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Check the landed snapshots, then merge history and stats, and refresh the language tables.
+
+    History and stats are merged by (repository, load date) for the load dates in the landed
+    batch; language facts of those dates are recomputed from the stored stats and replace their
+    partitions; the ranked distribution is rebuilt (its rank spans every load date). The raw
+    suite runs first and its results are stored with the run; landed snapshots repeat ids by
+    design, so its uniqueness rule reports rather than blocks here.
     """
     use_utc(spark)
-    root = work_dir(spark, "refresh_repository_marts")
+    root = root or work_dir(spark, "refresh_repository_marts")
     landed = read_landed(spark, base, "user_repos")
     jq.record_results(
         spark, landed, q.run_suite(landed, "user_repos", jq.RAW_REPOS_SUITE), jq.RAW_REPOS_SUITE,
         f"{root}/quality/user_repos",
     )
-    write_table(r.stg_repository_history(landed), f"{root}/silver/stg_repository_history", ["_partition_date"])
-    hist = read_table(spark, f"{root}/silver/stg_repository_history")
-    write_table(r.fct_repository_stats(hist, AS_OF), f"{root}/gold/fct_repository_stats", ["_partition_date"])
-    stats = read_table(spark, f"{root}/gold/fct_repository_stats")
-    write_table(r.fct_repository_languages(stats), f"{root}/gold/fct_repository_languages")
-    write_table(r.mrt_language_distribution(stats), f"{root}/marts/mrt_language_distribution")
-    return read_table(spark, f"{root}/marts/mrt_language_distribution").select(
-        "primary_language", "_partition_date", "repository_count", "popularity_rank"
+    hist_t, stats_t = f"{root}/silver/stg_repository_history", f"{root}/gold/fct_repository_stats"
+    langs_t, dist_t = f"{root}/gold/fct_repository_languages", f"{root}/marts/mrt_language_distribution"
+    keys = ["repository_id", "_partition_date"]
+    merge_into_table(spark, hist_t, r.stg_repository_history(landed), keys, "_partition_date")
+    # Load dates are calendar days: a small, bounded set.
+    dates = [row[0] for row in landed.select("_partition_date").distinct().collect()]
+    hist = read_table(spark, hist_t)
+    merge_into_table(
+        spark, stats_t, r.fct_repository_stats(hist.where(F.col("_partition_date").isin(dates)), AS_OF), keys, "_partition_date"
     )
+    stats = read_table(spark, stats_t)
+    langs = r.fct_repository_languages(stats.where(F.col("_partition_date").isin(dates)))
+    if try_read_table(spark, langs_t) is None:
+        write_table(langs, langs_t, ["_partition_date"])
+    else:
+        overwrite_partitions(spark, langs, langs_t, "_partition_date", dates)
+    write_table(r.mrt_language_distribution(stats), dist_t)
+    return read_table(spark, dist_t).select("primary_language", "_partition_date", "repository_count", "popularity_rank")

@@ -210,3 +210,15 @@ def test_glucose_refresh_in_two_runs_equals_one(spark):
     daily = read_table(spark, f"{root}/tables/gold/fct_daily_glucose_metrics")
     full = JG.fct_daily_glucose_metrics(spark, base).select(*daily.columns)
     assert daily.exceptAll(full).count() == 0 and full.exceptAll(daily).count() == 0
+
+
+def test_repository_refresh_in_two_runs_equals_one(spark):
+    base = data_dir("odd")
+    one = P.refresh_repository_marts(spark, base)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    repos = read_landed(spark, base, "user_repos")
+    for i, part in enumerate([repos.where(F.col("_partition_date") < dt.date(2025, 2, 1)),
+                              repos.where(F.col("_partition_date") >= dt.date(2025, 2, 1))]):
+        part.write.parquet(f"{root}/landed{i}/user_repos.parquet")
+        two = P.refresh_repository_marts(spark, f"{root}/landed{i}", root=f"{root}/tables")
+    assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
