@@ -143,6 +143,10 @@ def activity_streaks_calendar(spark, base):
     return a.activity_streaks_calendar(_daily(spark, base))
 
 
+def busiest_repository_daily(spark, base):
+    return a.busiest_repository_daily(_fct(spark, base))
+
+
 def check_event_rowcount_parity(spark, base):
     stg = _stg(spark, base)
     return a.event_rowcount_parity(stg, a.fct_activity_events(stg))

@@ -175,3 +175,13 @@ EVOLVE_SCHEMA_APPEND_SQL = """
 SELECT id, _load_id, CASE WHEN _partition_date >= DATE '2025-02-01' THEN payload END AS payload
 FROM user_events
 """
+
+BUSIEST_REPOSITORY_DAILY_SQL = f"""
+WITH c AS (
+    SELECT event_date, repository_name, count(*) AS events FROM ({FCT_ACTIVITY_EVENTS_SQL})
+    WHERE event_date IS NOT NULL AND repository_name IS NOT NULL GROUP BY 1, 2
+)
+SELECT event_date AS activity_date, arg_max(repository_name, (events, repository_name)) AS repository_name,
+       max(events) AS repository_events, sum(events) AS total_events_with_repository
+FROM c GROUP BY 1
+"""

@@ -18,8 +18,7 @@ from lakeworks.functions.numeric import ratio_half_up, safe_ratio
 from lakeworks.operators.dedup import first_per_key, latest_per_key
 from lakeworks.operators.loading import content_hash, flatten_records
 
-# Business content of an event; lineage columns are not content.
-EVENT_CONTENT = ["id", "type", "created_at", "actor", "repo", "payload"]
+# Business content of an event (flattened); lineage columns are not content.
 FLAT_EVENT_CONTENT = ["id", "type", "created_at", "actor__id", "actor__login", "repo__id", "repo__name", "payload"]
 LOAD_ORDER = ["_ingested_at", "_load_id"]
 EVENT_COLUMNS = FLAT_EVENT_CONTENT + ["_load_id", "_ingested_at", "_partition_date"]
@@ -168,6 +167,24 @@ def mrt_contribution_patterns(fct: DataFrame, anchor: dt.date, days: int = 90) -
     )
 
 
+def busiest_repository_daily(fct: DataFrame) -> DataFrame:
+    """Per event date, the repository with the most events (ties to the greatest name).
+
+    Counts per (date, repository) are combined map-side, so one very busy repository does not
+    concentrate rows in one task; the pick per date runs on those counts.
+    """
+    per_repo = (
+        fct.where(F.col("event_date").isNotNull() & F.col("repository_name").isNotNull())
+        .groupBy("event_date", "repository_name")
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+    return per_repo.groupBy(F.col("event_date").alias("activity_date")).agg(
+        F.max_by("repository_name", F.struct("events", "repository_name")).alias("repository_name"),
+        F.max("events").alias("repository_events"),
+        F.sum("events").alias("total_events_with_repository"),
+    )
+
+
 def activity_level(total: Column) -> Column:
     return bucket_thresholds(
         total,

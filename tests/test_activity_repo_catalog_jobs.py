@@ -29,6 +29,7 @@ CASES = [
     (A.incremental_activity_partition, AS.INCREMENTAL_ACTIVITY_PARTITION_SQL),
     (A.append_all_events, AS.APPEND_ALL_EVENTS_SQL),
     (A.evolve_schema_append, AS.EVOLVE_SCHEMA_APPEND_SQL),
+    (A.busiest_repository_daily, AS.BUSIEST_REPOSITORY_DAILY_SQL),
     (R.load_user_repos, RS.LOAD_USER_REPOS_SQL),
     (R.load_user_profile, RS.LOAD_USER_PROFILE_SQL),
     (R.stg_repository_history, RS.STG_REPOSITORY_HISTORY_SQL),
