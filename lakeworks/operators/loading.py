@@ -34,6 +34,25 @@ def append_new(stored: DataFrame | None, batch: DataFrame, hash_col: str) -> Dat
     return batch.join(stored.select(hash_col).distinct(), hash_col, "left_anti")
 
 
+def rows_after_stored_max(source: DataFrame, stored: DataFrame | None, column: str, inclusive: bool = False, floor=None) -> DataFrame:
+    """Source rows whose `column` is past the stored table's maximum of it.
+
+    `inclusive` keeps rows equal to the maximum (>=) instead of only newer ones (>). Without a
+    `floor`, an empty or missing stored table lets every row through; with one, the floor
+    stands in for the missing maximum. The maximum is a single-row aggregate, broadcast.
+    """
+    if stored is None:
+        if floor is None:
+            return source
+        return source.where((F.col(column) >= F.lit(floor)) if inclusive else (F.col(column) > F.lit(floor)))
+    top = stored.agg(F.max(column).alias("_stored_max"))
+    if floor is not None:
+        top = top.select(F.coalesce("_stored_max", F.lit(floor)).alias("_stored_max"))
+    c, m = F.col(column), F.col("_stored_max")
+    past = (c >= m) if inclusive else (c > m)
+    return source.crossJoin(F.broadcast(top)).where(m.isNull() | past).drop("_stored_max")
+
+
 def flatten_records(df: DataFrame, sep: str = "__") -> DataFrame:
     """Nested struct fields become top-level columns `parent__child`; names become snake_case.
 

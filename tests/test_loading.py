@@ -181,3 +181,22 @@ def test_stored_snapshot_loads_equal_their_pure_form(spark):
         want = pure(read_landed(spark, base, table))
         assert stored.count() == want.count()
         assert stored.exceptAll(want).count() == 0
+
+
+def test_rows_after_stored_max_variants(spark):
+    from lakeworks.operators.loading import rows_after_stored_max
+
+    d = dt.date
+    source = spark.createDataFrame([(d(2025, 1, 1),), (d(2025, 1, 2),), (d(2025, 1, 3),)], "day date")
+    stored = spark.createDataFrame([(d(2025, 1, 2),)], "day date")
+    empty = spark.createDataFrame([], "day date")
+
+    def days(df):
+        return sorted(r.day.day for r in df.collect())
+
+    assert days(rows_after_stored_max(source, stored, "day")) == [3]
+    assert days(rows_after_stored_max(source, stored, "day", inclusive=True)) == [2, 3]
+    # An empty target loads everything, with or without a floor.
+    assert days(rows_after_stored_max(source, empty, "day")) == [1, 2, 3]
+    assert days(rows_after_stored_max(source, empty, "day", floor=d(1900, 1, 1))) == [1, 2, 3]
+    assert days(rows_after_stored_max(source, None, "day")) == [1, 2, 3]
