@@ -60,7 +60,8 @@ def refresh_glucose_marts(spark: SparkSession, base: str, root: str | None = Non
 
     write_table(g.stg_glucose_entries(loaded), f"{root}/bronze/stg_glucose_entries")
     stg = read_table(spark, f"{root}/bronze/stg_glucose_entries")
-    write_table(g.fct_glucose_readings(stg), f"{root}/silver/fct_glucose_readings", ["reading_date"])
+    # Staged readings are stored, so sizing buckets per device costs only a scan of two columns.
+    write_table(g.fct_glucose_readings(stg, rows_per_bucket=250_000), f"{root}/silver/fct_glucose_readings", ["reading_date"])
     fct = read_table(spark, f"{root}/silver/fct_glucose_readings")
     daily_t = f"{root}/gold/fct_daily_glucose_metrics"
     overview_shape = g.mrt_glucose_overview(g.fct_daily_glucose_metrics(fct), jg.REPORT_ANCHOR)

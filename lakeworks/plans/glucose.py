@@ -25,7 +25,7 @@ from lakeworks.functions.calendar import (
 from lakeworks.functions.categorize import bucket_thresholds, flag
 from lakeworks.functions.numeric import ratio_half_up, round_half_up, tenths
 from lakeworks.operators.dedup import first_per_key, latest_per_key
-from lakeworks.operators.series import previous_in_series, time_bucket
+from lakeworks.operators.series import previous_in_series
 
 # Allowed values of the raw `direction` field (exact, case-sensitive).
 DIRECTIONS = ["Flat", "FortyFiveUp", "FortyFiveDown", "SingleUp", "SingleDown", "DoubleUp", "DoubleDown", "NONE"]
@@ -185,11 +185,14 @@ FCT_READING_COLUMNS = [
 ]
 
 
-def reading_facts_with_previous(stg: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+def reading_facts_with_previous(
+    stg: DataFrame, bucket_minutes: int = 60, rows_per_bucket: int | None = None
+) -> DataFrame:
     """Reading facts plus `previous_reading_timestamp` of the same device.
 
     The previous reading is found per device by time then entry id, across midnight, with the
-    bucketed lag of `previous_in_series` so a busy device does not serialise on one task.
+    bucketed lag of `previous_in_series` so a busy device does not serialise on one task. Pass
+    `rows_per_bucket` to size buckets per device (for stored input; see `previous_in_series`).
     """
     ts = F.col("reading_timestamp")
     base = stg.select(
@@ -200,7 +203,9 @@ def reading_facts_with_previous(stg: DataFrame, bucket_minutes: int = 60) -> Dat
         series=["device"],
         order=["reading_timestamp", "entry_id"],
         values=["glucose_mg_dl", "reading_timestamp"],
-        bucket=time_bucket("reading_timestamp", bucket_minutes),
+        time="reading_timestamp",
+        bucket_minutes=bucket_minutes,
+        rows_per_bucket=rows_per_bucket,
     )
     g = F.col("glucose_mg_dl")
     return with_prev.select(
@@ -225,9 +230,9 @@ def reading_facts_with_previous(stg: DataFrame, bucket_minutes: int = 60) -> Dat
     )
 
 
-def fct_glucose_readings(stg: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+def fct_glucose_readings(stg: DataFrame, bucket_minutes: int = 60, rows_per_bucket: int | None = None) -> DataFrame:
     """Calendar parts, category, and change and gap against the device's previous reading."""
-    return reading_facts_with_previous(stg, bucket_minutes).select(*FCT_READING_COLUMNS)
+    return reading_facts_with_previous(stg, bucket_minutes, rows_per_bucket).select(*FCT_READING_COLUMNS)
 
 
 def mrt_glucose_readings(fct: DataFrame) -> DataFrame:
