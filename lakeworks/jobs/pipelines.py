@@ -26,6 +26,7 @@ from lakeworks.plans import glucose as g
 from lakeworks.plans import repositories as r
 from lakeworks.session import use_utc, work_dir
 from lakeworks.sources.landed import read_landed
+from lakeworks.sources.serving import publish_tables
 from lakeworks.sources.tables import merge_into_table, overwrite_partitions, read_table, try_read_table, write_table
 
 OVERVIEW_COLUMNS = [
@@ -41,14 +42,21 @@ def _empty_like(spark: SparkSession, df: DataFrame, columns: list[str]) -> DataF
 # ---------------------------------------------------------------- glucose
 
 
-def refresh_glucose_marts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+def refresh_glucose_marts(
+    spark: SparkSession,
+    base: str,
+    root: str | None = None,
+    serving_url: str | None = None,
+    serving_properties: dict | None = None,
+) -> DataFrame:
     """Load readings, build the six glucose tables by layer behind blocking suites, publish.
 
     Reading facts are rebuilt in full (each reading's change depends on its neighbour). Daily
     metrics are merged by reading_date for the reading days whose readings the load changed,
-    so with a persistent `root` a run recomputes only those days. Returns the published
-    overview; empty when a blocking suite failed (nothing downstream of the failing table is
-    written then).
+    so with a persistent `root` a run recomputes only those days. With `serving_url` (JDBC),
+    the gated marts are then dropped and recreated in the serving database. Returns the
+    overview mart; empty when a blocking suite failed (nothing downstream of the failing table
+    is written then).
     """
     use_utc(spark)
     root = root or work_dir(spark, "refresh_glucose_marts")
@@ -74,18 +82,22 @@ def refresh_glucose_marts(spark: SparkSession, base: str, root: str | None = Non
             merge_into_table(spark, daily_t, recomputed, ["reading_date"], "reading_date", delete_keys=keys)
         daily = read_table(spark, daily_t)
         q.enforce_gate(jq.glucose_daily_suite(daily), "fct_daily_glucose_metrics")
-        staged = f"{root}/staged_marts"
-        write_table(g.mrt_glucose_readings(fct), f"{staged}/mrt_glucose_readings", ["reading_date"])
-        write_table(g.mrt_glucose_overview(daily, jg.REPORT_ANCHOR), f"{staged}/mrt_glucose_overview")
-        mr = read_table(spark, f"{staged}/mrt_glucose_readings")
-        write_table(g.mrt_glucose_hourly_patterns(mr, jg.REPORT_ANCHOR), f"{staged}/mrt_glucose_hourly_patterns")
-        mo = read_table(spark, f"{staged}/mrt_glucose_overview")
-        mh = read_table(spark, f"{staged}/mrt_glucose_hourly_patterns")
+        marts = f"{root}/marts"
+        write_table(g.mrt_glucose_readings(fct), f"{marts}/mrt_glucose_readings", ["reading_date"])
+        write_table(g.mrt_glucose_overview(daily, jg.REPORT_ANCHOR), f"{marts}/mrt_glucose_overview")
+        mr = read_table(spark, f"{marts}/mrt_glucose_readings")
+        write_table(g.mrt_glucose_hourly_patterns(mr, jg.REPORT_ANCHOR), f"{marts}/mrt_glucose_hourly_patterns")
+        mo = read_table(spark, f"{marts}/mrt_glucose_overview")
+        mh = read_table(spark, f"{marts}/mrt_glucose_hourly_patterns")
+        # The marts are gated before anything downstream of them (the serving copies) is written.
         q.enforce_gate(jq.glucose_marts_suite(mr, mo, mh), "glucose marts")
     except q.QualityGateError:
         return _empty_like(spark, overview_shape, OVERVIEW_COLUMNS)
-    for name, df in (("mrt_glucose_readings", mr), ("mrt_glucose_overview", mo), ("mrt_glucose_hourly_patterns", mh)):
-        write_table(df, f"{root}/marts/{name}")
+    if serving_url:
+        publish_tables(
+            {"mrt_glucose_readings": mr, "mrt_glucose_overview": mo, "mrt_glucose_hourly_patterns": mh},
+            serving_url, serving_properties,
+        )
     return read_table(spark, f"{root}/marts/mrt_glucose_overview").select(*OVERVIEW_COLUMNS)
 
 
