@@ -1,4 +1,4 @@
-"""Deduplication: one row per key by an explicit arrival order, or one row per distinct content.
+"""Deduplication: one row per key by an explicit arrival order.
 
 A DataFrame has no row order, so "first" and "last" take the order as columns (load time, load
 id, then tie-breakers). Both are aggregations, not windows: Spark combines them map-side, so a key
@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], largest: bool) -> DataFrame:
-    rest = [c for c in df.columns if c not in keys]
-    row = F.struct(*[F.col(c) for c in rest])
-    rank = F.struct(*[F.col(c) for c in order])
-    agg = F.max_by(row, rank) if largest else F.min_by(row, rank)
+    # One struct with the order columns first: max/min over it picks the row with the greatest
+    # (least) order tuple, and the other columns only break remaining ties, repeatably.
+    ranked = [c for c in order if c not in keys]  # key columns are equal within a group
+    rest = [c for c in df.columns if c not in keys and c not in ranked]
+    row = F.struct(*[F.col(c) for c in (*ranked, *rest)])
+    agg = F.max(row) if largest else F.min(row)
     return df.groupBy(*keys).agg(agg.alias("_row")).select(*keys, "_row.*").select(*df.columns)
 
 
