@@ -113,12 +113,16 @@ def mrt_glucose_overview(spark: SparkSession, base: str) -> DataFrame:
     return _overview(spark, base)
 
 
+def _calendar(spark: SparkSession, base: str) -> DataFrame:
+    return g.readings_calendar(g.stg_glucose_entries(loaded_readings(spark, base)))
+
+
 def mrt_glucose_hourly_patterns(spark: SparkSession, base: str) -> DataFrame:
-    return g.mrt_glucose_hourly_patterns(g.mrt_glucose_readings(_fct(spark, base)), REPORT_ANCHOR)
+    return g.mrt_glucose_hourly_patterns(_calendar(spark, base), REPORT_ANCHOR)
 
 
 def glucose_hourly_percentiles_exact(spark: SparkSession, base: str) -> DataFrame:
-    return g.glucose_hourly_percentiles_exact(g.mrt_glucose_readings(_fct(spark, base)), REPORT_ANCHOR)
+    return g.glucose_hourly_percentiles_exact(_calendar(spark, base), REPORT_ANCHOR)
 
 
 def device_daily_glucose_metrics(spark: SparkSession, base: str) -> DataFrame:

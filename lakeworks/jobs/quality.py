@@ -109,10 +109,10 @@ def quality_daily_glucose_suite(spark, base):
 
 
 def quality_glucose_marts_suite(spark, base):
-    fct = jg.fct_glucose_readings(spark, base)
-    mr = g.mrt_glucose_readings(fct)
-    mo = g.mrt_glucose_overview(g.fct_daily_glucose_metrics(fct), jg.REPORT_ANCHOR)
-    mh = g.mrt_glucose_hourly_patterns(mr, jg.REPORT_ANCHOR)
+    stg = g.stg_glucose_entries(jg.loaded_readings(spark, base))
+    mr = g.mrt_glucose_readings(g.fct_glucose_readings(stg))
+    mo = g.mrt_glucose_overview(g.fct_daily_glucose_metrics(g.readings_by_day(stg)), jg.REPORT_ANCHOR)
+    mh = g.mrt_glucose_hourly_patterns(g.readings_calendar(stg), jg.REPORT_ANCHOR)
     return glucose_marts_suite(mr, mo, mh).select(*RESULT_COLUMNS)
 
 
@@ -134,11 +134,12 @@ def quality_raw_profile_suite(spark, base):
 
 def quality_gate_rollup(spark, base):
     """One verdict over every suite: any failed (or NULL) check blocks downstream writes."""
-    fct = jg.fct_glucose_readings(spark, base)
-    daily = g.fct_daily_glucose_metrics(fct)
+    stg = g.stg_glucose_entries(jg.loaded_readings(spark, base))
+    fct = g.fct_glucose_readings(stg)
+    daily = g.fct_daily_glucose_metrics(g.readings_by_day(stg))
     mr = g.mrt_glucose_readings(fct)
     mo = g.mrt_glucose_overview(daily, jg.REPORT_ANCHOR)
-    mh = g.mrt_glucose_hourly_patterns(mr, jg.REPORT_ANCHOR)
+    mh = g.mrt_glucose_hourly_patterns(g.readings_calendar(stg), jg.REPORT_ANCHOR)
     results = (
         glucose_readings_suite(fct)
         .unionByName(glucose_daily_suite(daily))

@@ -287,6 +287,22 @@ def readings_by_day(stg: DataFrame) -> DataFrame:
     return stg.select("glucose_mg_dl", "device", utc_date("reading_timestamp").alias("reading_date"))
 
 
+def readings_calendar(stg: DataFrame) -> DataFrame:
+    """Staged readings with the reading facts' calendar parts and no previous-reading columns.
+
+    Hour-by-weekday patterns need only these; skipping the device lag saves its shuffle.
+    """
+    ts = F.col("reading_timestamp")
+    return stg.select(
+        "glucose_mg_dl",
+        "reading_timestamp",
+        utc_date(ts).alias("reading_date"),
+        F.hour(ts).cast("int").alias("hour_of_day"),
+        iso_weekday(ts).alias("day_of_week"),
+        day_name(ts).alias("day_name"),
+    )
+
+
 def fct_daily_glucose_metrics(readings: DataFrame) -> DataFrame:
     """Daily statistics across all devices; shares are of readings, not of time.
 
