@@ -113,7 +113,13 @@ def quality_glucose_marts_suite(spark, base):
     mr = g.mrt_glucose_readings(g.fct_glucose_readings(stg))
     mo = g.mrt_glucose_overview(g.fct_daily_glucose_metrics(g.readings_by_day(stg)), jg.REPORT_ANCHOR)
     mh = g.mrt_glucose_hourly_patterns(g.readings_calendar(stg), jg.REPORT_ANCHOR)
-    return glucose_marts_suite(mr, mo, mh).select(*RESULT_COLUMNS)
+    job = "quality_glucose_marts_suite"
+    parts = [
+        _suite(spark, mr, "mrt_glucose_readings", MART_READINGS_SUITE, job),
+        _suite(spark, mo, "mrt_glucose_overview", MART_OVERVIEW_SUITE, job),
+        _suite(spark, mh, "mrt_glucose_hourly_patterns", MART_HOURLY_SUITE, job),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def quality_raw_events_suite(spark, base):
@@ -177,6 +183,12 @@ def reading_failure_cases(latest: DataFrame) -> DataFrame:
     return latest.select("_id", F.inline(F.filter(cases, lambda x: x.isNotNull())))
 
 
+def failure_report(cases: DataFrame, first: int = 10) -> dict:
+    """Pass or fail of a validation, with its first `first` failure cases by _id (a bounded sample)."""
+    sample = cases.orderBy("_id", "column", "check").limit(first).collect()
+    return {"passed": not sample, "first_cases": [tuple(r) for r in sample]}
+
+
 def _latest_raw(spark, base):
     return latest_per_key(read_landed(spark, base, "glucose_entries"), ["_id"], g.RAW_DELIVERY)
 

@@ -127,3 +127,13 @@ def test_raw_suites_match_duckdb(spark, scale, job, table, checks):
     got = _results(job(spark, data_dir(scale)))
     for chk in checks:
         assert got[chk.name][0] == _duck_failed(scale, table, chk), chk.name
+
+
+def test_failure_report_is_bounded_and_ordered(spark):
+    rows = [(f"id{i:02d}", None, 1, "2025-01-01T00:00:00Z", "Flat") for i in range(15)]
+    df = spark.createDataFrame(rows, "_id string, sgv bigint, date bigint, dateString string, direction string")
+    report = Q.failure_report(Q.reading_failure_cases(df))
+    assert report["passed"] is False and len(report["first_cases"]) == 10
+    assert [c[0] for c in report["first_cases"]] == [f"id{i:02d}" for i in range(10)]
+    clean = spark.createDataFrame([("a", 100, 1, "2025-01-01T00:00:00Z", None)], df.schema)
+    assert Q.failure_report(Q.reading_failure_cases(clean)) == {"passed": True, "first_cases": []}
