@@ -125,6 +125,10 @@ def glucose_hourly_percentiles_exact(spark: SparkSession, base: str) -> DataFram
     return g.glucose_hourly_percentiles_exact(_calendar(spark, base), REPORT_ANCHOR)
 
 
+def ambulatory_glucose_profile(spark: SparkSession, base: str) -> DataFrame:
+    return g.ambulatory_glucose_profile(_calendar(spark, base), REPORT_ANCHOR)
+
+
 def device_daily_glucose_metrics(spark: SparkSession, base: str) -> DataFrame:
     return g.device_daily_glucose_metrics(g.readings_by_day(g.stg_glucose_entries(loaded_readings(spark, base))))
 

@@ -277,3 +277,24 @@ WITH ranked AS (
 )
 SELECT rule, load_date, count(*) AS quarantined_ids FROM rules WHERE rule IS NOT NULL GROUP BY ALL
 """
+
+AMBULATORY_GLUCOSE_PROFILE_SQL = f"""
+WITH mr AS ({MRT_GLUCOSE_READINGS_SQL}),
+recent AS (
+    SELECT * FROM mr WHERE reading_timestamp >= TIMESTAMP '2025-03-17 00:00:00'
+                       AND reading_timestamp < TIMESTAMP '2025-04-01 00:00:00'
+),
+ranked AS (
+    SELECT hour_of_day, glucose_mg_dl,
+           row_number() OVER (PARTITION BY hour_of_day ORDER BY glucose_mg_dl) AS rk,
+           count(*) OVER (PARTITION BY hour_of_day) AS n
+    FROM recent
+)
+SELECT hour_of_day, max(n) AS reading_count,
+    max(glucose_mg_dl) FILTER (WHERE rk = ceil(0.05 * n)) AS p05_glucose_mg_dl,
+    max(glucose_mg_dl) FILTER (WHERE rk = ceil(0.25 * n)) AS p25_glucose_mg_dl,
+    max(glucose_mg_dl) FILTER (WHERE rk = ceil(0.5 * n)) AS median_glucose_mg_dl,
+    max(glucose_mg_dl) FILTER (WHERE rk = ceil(0.75 * n)) AS p75_glucose_mg_dl,
+    max(glucose_mg_dl) FILTER (WHERE rk = ceil(0.95 * n)) AS p95_glucose_mg_dl
+FROM ranked GROUP BY hour_of_day
+"""

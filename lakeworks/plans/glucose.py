@@ -408,15 +408,14 @@ def mrt_glucose_hourly_patterns(readings: DataFrame, anchor: dt.date, days: int
     ).orderBy("day_of_week", "hour_of_day")
 
 
-def glucose_hourly_percentiles_exact(readings: DataFrame, anchor: dt.date, days: int = 30) -> DataFrame:
-    """Exact discrete quartiles (value at rank ceil(p * n)) per hour of day and weekday.
+def _histogram_quantiles(readings: DataFrame, keys: list[str], quantiles: dict[str, float]) -> DataFrame:
+    """Exact discrete quantiles (value at rank ceil(p * n)) per group, from a value histogram.
 
-    Glucose values here are integers in 20..600, so each group is summarised as a histogram of
-    at most 581 counts (combined map-side); ranks are then found on that small table. No group
-    is ever sorted or collected as a whole.
+    Glucose values are integers in 20..600, so each group is summarised as at most 581 counts
+    (combined map-side) and ranks are found on that small table. No group is ever sorted or
+    collected as a whole.
     """
-    keys = ["hour_of_day", "day_of_week"]
-    hist = _last_days(readings, anchor, days).groupBy(*keys, "glucose_mg_dl").agg(F.count(F.lit(1)).alias("_c"))
+    hist = readings.groupBy(*keys, "glucose_mg_dl").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*keys)
     cum = hist.withColumns(
         {
@@ -426,14 +425,33 @@ def glucose_hourly_percentiles_exact(readings: DataFrame, anchor: dt.date, days:
     )
 
     def at(p: float) -> Column:
-        rank = F.ceil(F.col("_n") * F.lit(p))
-        return F.min(F.when(F.col("_cum") >= rank, F.col("glucose_mg_dl")))
+        return F.min(F.when(F.col("_cum") >= F.ceil(F.col("_n") * F.lit(p)), F.col("glucose_mg_dl")))
 
     return cum.groupBy(*keys).agg(
-        F.first("_n").alias("reading_count"),
-        at(0.25).alias("p25_glucose_mg_dl"),
-        at(0.5).alias("median_glucose_mg_dl"),
-        at(0.75).alias("p75_glucose_mg_dl"),
+        F.first("_n").alias("reading_count"), *[at(p).alias(name) for name, p in quantiles.items()]
+    )
+
+
+def glucose_hourly_percentiles_exact(readings: DataFrame, anchor: dt.date, days: int = 30) -> DataFrame:
+    """Exact discrete quartiles per hour of day and weekday over [anchor - days, anchor + 1 day)."""
+    return _histogram_quantiles(
+        _last_days(readings, anchor, days),
+        ["hour_of_day", "day_of_week"],
+        {"p25_glucose_mg_dl": 0.25, "median_glucose_mg_dl": 0.5, "p75_glucose_mg_dl": 0.75},
+    )
+
+
+def ambulatory_glucose_profile(readings: DataFrame, anchor: dt.date, days: int = 14) -> DataFrame:
+    """Exact 5th, 25th, 50th, 75th and 95th glucose percentiles per hour of day.
+
+    The standard sensor report over the last `days` days, [anchor - days, anchor + 1 day); all
+    weekdays together.
+    """
+    return _histogram_quantiles(
+        _last_days(readings, anchor, days),
+        ["hour_of_day"],
+        {"p05_glucose_mg_dl": 0.05, "p25_glucose_mg_dl": 0.25, "median_glucose_mg_dl": 0.5,
+         "p75_glucose_mg_dl": 0.75, "p95_glucose_mg_dl": 0.95},
     )
 
 

@@ -34,6 +34,7 @@ CASES = [
     ("extract_reading_day", S.EXTRACT_READING_DAY_SQL),
     ("load_glucose_entries", S.LOADED_READINGS_SQL),
     ("reading_quarantine_summary", S.READING_QUARANTINE_SUMMARY_SQL),
+    ("ambulatory_glucose_profile", S.AMBULATORY_GLUCOSE_PROFILE_SQL),
 ]
 
 
