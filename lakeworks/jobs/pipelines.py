@@ -39,6 +39,12 @@ def _empty_like(spark: SparkSession, df: DataFrame, columns: list[str]) -> DataF
     return spark.createDataFrame([], df.select(*columns).schema)
 
 
+def by_month(daily: DataFrame, day: str) -> DataFrame:
+    """Add `_month` (first day of the month): daily tables hold one row per day, so they are
+    partitioned by month and a merge rewrites only the months it touches."""
+    return daily.withColumn("_month", F.trunc(day, "month"))
+
+
 # ---------------------------------------------------------------- glucose
 
 
@@ -79,8 +85,8 @@ def refresh_glucose_marts(
         if days:
             recomputed = g.fct_daily_glucose_metrics(fct.where(F.col("reading_date").isin(days)))
             keys = spark.createDataFrame([(d,) for d in days], "reading_date date")
-            merge_into_table(spark, daily_t, recomputed, ["reading_date"], "reading_date", delete_keys=keys)
-        daily = read_table(spark, daily_t)
+            merge_into_table(spark, daily_t, by_month(recomputed, "reading_date"), ["reading_date"], "_month", delete_keys=keys)
+        daily = read_table(spark, daily_t).drop("_month")
         q.enforce_gate(jq.glucose_daily_suite(daily), "fct_daily_glucose_metrics")
         marts = f"{root}/marts"
         write_table(g.mrt_glucose_readings(fct), f"{marts}/mrt_glucose_readings", ["reading_date"])
@@ -129,7 +135,7 @@ def incremental_daily_glucose_metrics(
     The stored table stands in for earlier runs (loads before `cutoff`). Touched days are the
     reading days of the batch's rows plus the stored days of the ids it delivers again (a
     correction can move or drop a reading). Those days are recomputed from all readings and
-    merged by reading_date, rewriting only their partitions.
+    merged by reading_date, rewriting only the month partitions that hold them.
     """
     use_utc(spark)
     raw = read_landed(spark, base, "glucose_entries")
@@ -140,7 +146,7 @@ def incremental_daily_glucose_metrics(
     def daily_of(readings: DataFrame) -> DataFrame:
         return g.fct_daily_glucose_metrics(g.readings_by_day(g.stg_glucose_entries(readings)))
 
-    write_table(daily_of(g.load_readings(early)), table, ["reading_date"])
+    write_table(by_month(daily_of(g.load_readings(early)), "reading_date"), table, ["_month"])
 
     batch_ids = batch.select("_id").distinct()
     touched = (
@@ -153,7 +159,7 @@ def incremental_daily_glucose_metrics(
     days = [row[0] for row in touched.collect()]
     recomputed = daily_of(g.load_readings(raw).where(F.col("_partition_date").isin(days)))
     keys = spark.createDataFrame([(d,) for d in days], "reading_date date")
-    merge_into_table(spark, table, recomputed, ["reading_date"], "reading_date", delete_keys=keys)
+    merge_into_table(spark, table, by_month(recomputed, "reading_date"), ["reading_date"], "_month", delete_keys=keys)
     return read_table(spark, table).select(
         "reading_date", "reading_count", "avg_glucose_mg_dl", "time_in_range_pct", "estimated_a1c_pct"
     )
@@ -280,8 +286,8 @@ def refresh_activity_marts(spark: SparkSession, base: str, root: str | None = No
         fct = read_table(spark, fct_t)
         daily_new = a.fct_daily_activity_metrics(fct.where(F.col("event_date").isin(days)))
         keys = spark.createDataFrame([(d,) for d in days], "activity_date date")
-        merge_into_table(spark, daily_t, daily_new, ["activity_date"], "activity_date", delete_keys=keys)
-    stg, fct, daily = read_table(spark, stg_t), read_table(spark, fct_t), read_table(spark, daily_t)
+        merge_into_table(spark, daily_t, by_month(daily_new, "activity_date"), ["activity_date"], "_month", delete_keys=keys)
+    stg, fct, daily = read_table(spark, stg_t), read_table(spark, fct_t), read_table(spark, daily_t).drop("_month")
 
     parity = a.event_rowcount_parity(stg, fct).agg(F.count_if(~F.col("passed")).alias("bad")).collect()[0].bad
     consistency = a.daily_activity_consistency(daily, fct).agg(F.count_if(~F.col("passed")).alias("bad")).collect()[0].bad

@@ -207,7 +207,7 @@ def test_glucose_refresh_in_two_runs_equals_one(spark):
     P.refresh_glucose_marts(spark, early, root=f"{root}/tables")
     two = P.refresh_glucose_marts(spark, base, root=f"{root}/tables")
     assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
-    daily = read_table(spark, f"{root}/tables/gold/fct_daily_glucose_metrics")
+    daily = read_table(spark, f"{root}/tables/gold/fct_daily_glucose_metrics").drop("_month")
     full = JG.fct_daily_glucose_metrics(spark, base).select(*daily.columns)
     assert daily.exceptAll(full).count() == 0 and full.exceptAll(daily).count() == 0
 
