@@ -200,3 +200,42 @@ def test_rows_after_stored_max_variants(spark):
     assert days(rows_after_stored_max(source, empty, "day")) == [1, 2, 3]
     assert days(rows_after_stored_max(source, empty, "day", floor=d(1900, 1, 1))) == [1, 2, 3]
     assert days(rows_after_stored_max(source, None, "day")) == [1, 2, 3]
+
+
+def test_event_validation_cases(spark):
+    from lakeworks.jobs.activity import load_event_batch
+    from lakeworks.jobs.quality import RAW_EVENTS_SUITE
+    from lakeworks.operators import quality as q
+
+    schema = ("id bigint, type string, created_at string, actor struct<id: bigint, login: string>, "
+              "repo struct<id: bigint, name: string>, payload string, _load_id string, _ingested_at timestamp, "
+              "_partition_date date")
+    t = dt.datetime(2024, 1, 15, 12)
+    actor, repo = (1, "octocat"), (2, "octocat/hello-world")
+    good = [
+        (1, "PushEvent", "2024-01-15T10:30:00Z", actor, repo, None, "l1", t, DAY),
+        (2, "PullRequestEvent", "2024-01-15T11:00:00Z", actor, repo, None, "l1", t, DAY),
+        (3, "IssuesEvent", "2024-01-15T12:00:00Z", None, None, None, "l1", t, DAY),  # no actor, no repo
+    ]
+    clashing = [(4, "PushEvent", "2024-01-15T10:30:00Z", actor, repo, '{"a": 1}', "l1", t, DAY),
+                (4, "PushEvent", "2024-01-15T10:30:00Z", actor, repo, '{"a": 2}', "l1", t, DAY)]
+
+    def unique_failures(rows):
+        table = f"{_folder()}/events"
+        load_event_batch(spark, spark.createDataFrame(rows, schema), table)
+        stored = read_table(spark, table)
+        res = {r.check_name: r for r in q.run_suite(stored, "user_events", RAW_EVENTS_SUITE).collect()}
+        return stored.count(), res["unique_id"].failed_count, res["not_null_type"].passed
+
+    assert unique_failures(good) == (3, 0, True)
+    # One id with two contents: both rows are kept (content differs), and the unique rule flags them.
+    assert unique_failures(good + clashing) == (5, 2, True)
+
+
+def test_command_line_runner_writes_a_job_result(spark):
+    from conftest import data_dir
+    from lakeworks.__main__ import main
+
+    out = f"{_folder()}/out"
+    main(["catalog.fct_creatures_by_generation", "--base", data_dir("sf0.001"), "--out", out])
+    assert spark.read.parquet(out).count() > 0
