@@ -201,9 +201,9 @@ def raw_reading_failure_cases(spark, base):
 def raw_reading_failures_by_column(spark, base):
     use_utc(spark)
     latest = _latest_raw(spark, base)
-    evaluated = latest.agg(F.count(F.lit(1)).alias("rows_evaluated"))  # one row
+    evaluated = latest.agg(F.count(F.lit(1))).scalar()  # scalar subquery
     by_col = reading_failure_cases(latest).groupBy("column").agg(F.count(F.lit(1)).alias("failures"))
-    return by_col.crossJoin(evaluated)
+    return by_col.withColumn("rows_evaluated", evaluated)
 
 
 # Declared columns and types of the daily glucose metrics.

@@ -39,18 +39,17 @@ def rows_after_stored_max(source: DataFrame, stored: DataFrame | None, column: s
 
     `inclusive` keeps rows equal to the maximum (>=) instead of only newer ones (>). Without a
     `floor`, an empty or missing stored table lets every row through; with one, the floor
-    stands in for the missing maximum. The maximum is a single-row aggregate, broadcast.
+    stands in for the missing maximum. The maximum is a scalar subquery.
     """
     if stored is None:
         if floor is None:
             return source
         return source.where((F.col(column) >= F.lit(floor)) if inclusive else (F.col(column) > F.lit(floor)))
-    top = stored.agg(F.max(column).alias("_stored_max"))
-    if floor is not None:
-        top = top.select(F.coalesce("_stored_max", F.lit(floor)).alias("_stored_max"))
-    c, m = F.col(column), F.col("_stored_max")
+    top = stored.agg(F.max(column)).scalar()  # scalar subquery, evaluated once
+    m = F.coalesce(top, F.lit(floor)) if floor is not None else top
+    c = F.col(column)
     past = (c >= m) if inclusive else (c > m)
-    return source.crossJoin(F.broadcast(top)).where(m.isNull() | past).drop("_stored_max")
+    return source.where(m.isNull() | past)
 
 
 def flatten_records(df: DataFrame, sep: str = "__") -> DataFrame:

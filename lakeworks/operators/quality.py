@@ -125,9 +125,9 @@ def run_suite(df: DataFrame, table_name: str, checks: Sequence[Check], now=None)
                 .groupBy(c)
                 .agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1)
-                .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias(f"_f{i}"))
+                .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long"))
             )
-            summary = summary.crossJoin(dup)  # both sides are single rows
+            summary = summary.withColumn(f"_f{i}", dup.scalar())  # a scalar subquery per rule
     rows = []
     for i, chk in enumerate(checks):
         total = F.col("_total")

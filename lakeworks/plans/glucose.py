@@ -479,10 +479,8 @@ def analyst_latest_readings(loaded: DataFrame, k: int = 10) -> DataFrame:
 
 def analyst_last_week(loaded: DataFrame, days: int = 7) -> DataFrame:
     """Daily stats for the newest `days` days within 604,800,000 ms of the newest reading."""
-    newest = loaded.agg(F.max("date").alias("_max"))  # one row
-    recent = loaded.where(F.col("sgv").isNotNull()).crossJoin(F.broadcast(newest)).where(
-        F.col("date") >= F.col("_max") - 604_800_000
-    )
+    newest = loaded.agg(F.max("date")).scalar()  # scalar subquery, evaluated once
+    recent = loaded.where(F.col("sgv").isNotNull() & (F.col("date") >= newest - 604_800_000))
     g = F.col("sgv")
     return (
         recent.groupBy(utc_date(millis_to_timestamp("date")).alias("day"))
