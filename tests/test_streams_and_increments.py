@@ -222,3 +222,20 @@ def test_repository_refresh_in_two_runs_equals_one(spark):
         part.write.parquet(f"{root}/landed{i}/user_repos.parquet")
         two = P.refresh_repository_marts(spark, f"{root}/landed{i}", root=f"{root}/tables")
     assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
+
+
+def test_bounded_lateness_event_stream_drops_repeats_within_the_watermark(spark):
+    from lakeworks.jobs.streams import stream_events_bounded_lateness
+
+    raw = read_landed(spark, data_dir("odd"), "user_events")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, table, ckpt = f"{root}/landing", f"{root}/t", f"{root}/ckpt"
+    _land_in_chunks(spark, raw, landing, 3)
+    # A lateness longer than the whole feed: every repeat falls inside the watermark.
+    stream_events_bounded_lateness(spark, f"{landing}/*/*.parquet", table, ckpt, lateness="3650 days", max_files_per_trigger=1)
+    got = spark.read.parquet(table).select(*a.EVENT_COLUMNS)
+    want = a.loaded_events(raw)
+    # Within one micro-batch either copy may be kept, so compare business content only.
+    content = a.FLAT_EVENT_CONTENT
+    assert got.count() == want.count()
+    assert got.select(*content).exceptAll(want.select(*content)).count() == 0
