@@ -70,6 +70,30 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         pass
 
 
+def register_views(spark: SparkSession, root: str) -> list[str]:
+    """Expose every stored table under `root/<layer>/<table>` as the temp view `<layer>_<table>`.
+
+    Lists only the two folder levels (driver-side metadata), then reads each table lazily, so
+    the layers can be queried with `spark.sql`.
+    """
+    jvm = spark._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = []
+    for layer in fs.listStatus(base):
+        if not layer.isDirectory() or layer.getPath().getName().startswith(("_", ".")):
+            continue
+        for table in fs.listStatus(layer.getPath()):
+            if not table.isDirectory() or table.getPath().getName().startswith(("_", ".")):
+                continue
+            df = try_read_table(spark, table.getPath().toString())
+            if df is not None:
+                name = f"{layer.getPath().getName()}_{table.getPath().getName()}"
+                df.createOrReplaceTempView(name)
+                names.append(name)
+    return sorted(names)
+
+
 class Scratch:
     """Run-owned staging folders under the shared checkpoint root, removed on exit.
 

@@ -49,3 +49,19 @@ def test_table_file_stats_match_parquet_metadata(spark):
         assert r.row_count == con.sql(f"SELECT count(*) FROM {name}").fetchall()[0][0]
         assert r.total_bytes == os.path.getsize(path)
         assert r.file_count == 1
+
+
+def test_stored_layers_are_queryable_with_sql(spark):
+    import tempfile as tf
+
+    from lakeworks.jobs import pipelines as P
+    from lakeworks.sources.tables import register_views
+
+    root = tf.mkdtemp(prefix="run-", dir="/tmp")
+    P.refresh_repository_marts(spark, data_dir("sf0.001"), root=root)
+    names = register_views(spark, root)
+    assert {"silver_stg_repository_history", "gold_fct_repository_stats", "marts_mrt_language_distribution"} <= set(names)
+    top = spark.sql(
+        "SELECT primary_language FROM marts_mrt_language_distribution WHERE popularity_rank = 1"
+    ).collect()
+    assert len(top) == 1
