@@ -191,3 +191,40 @@ def strict_schema_failures(df: DataFrame, declared: T.StructType) -> int:
     missing = sum(1 for n, t in want.items() if n not in have or have[n] != t)
     extra = sum(1 for n in have if n not in want)
     return missing + extra
+
+
+def rule_violations(df: DataFrame, violation, columns: Sequence[str]) -> DataFrame:
+    """Rows that match a user predicate (a Column or SQL text): a custom rule's failures."""
+    cond = F.expr(violation) if isinstance(violation, str) else violation
+    return df.where(cond).select(*columns)
+
+
+def rowcount_parity(source: DataFrame, target: DataFrame, partition: str, tolerance: float = 0.0) -> DataFrame:
+    """Per partition present on either side: row counts and |source - target| <= tolerance * source."""
+    src = source.groupBy(partition).agg(F.count(F.lit(1)).alias("source_count"))
+    dst = target.groupBy(partition).agg(F.count(F.lit(1)).alias("target_count"))
+    s, t = F.coalesce("source_count", F.lit(0)), F.coalesce("target_count", F.lit(0))
+    return src.join(dst, partition, "full_outer").select(
+        partition,
+        s.alias("source_count"),
+        t.alias("target_count"),
+        (F.abs(s - t) <= s * F.lit(tolerance)).alias("passed"),
+    )
+
+
+def aggregate_consistency(
+    stored: DataFrame, stored_key: str, stored_value: str, source: DataFrame, source_key: str, recompute: Column,
+    key: str, stored_name: str = "stored_total", recomputed_name: str = "recomputed_total",
+) -> DataFrame:
+    """A stored aggregate against its recomputation per group (keys may be named differently).
+
+    Passes only where both sides have the group and the values are equal (NULL-safe).
+    """
+    left = stored.select(F.col(stored_key).alias(key), F.col(stored_value).alias(stored_name))
+    right = source.where(F.col(source_key).isNotNull()).groupBy(F.col(source_key).alias(key)).agg(
+        recompute.alias(recomputed_name)
+    )
+    both = F.col(stored_name).isNotNull() & F.col(recomputed_name).isNotNull()
+    return left.join(right, key, "full_outer").select(
+        key, stored_name, recomputed_name, (both & F.col(stored_name).eqNullSafe(F.col(recomputed_name))).alias("passed")
+    )

@@ -17,6 +17,7 @@ from lakeworks.functions.categorize import bucket_thresholds, flag, map_categori
 from lakeworks.functions.numeric import ratio_half_up, safe_ratio
 from lakeworks.operators.dedup import first_per_key, latest_per_key
 from lakeworks.operators.loading import content_hash, flatten_records
+from lakeworks.operators.quality import aggregate_consistency, rowcount_parity
 
 # Business content of an event (flattened); lineage columns are not content.
 FLAT_EVENT_CONTENT = ["id", "type", "created_at", "actor__id", "actor__login", "repo__id", "repo__name", "payload"]
@@ -235,31 +236,11 @@ def activity_streaks_calendar(daily: DataFrame) -> DataFrame:
 
 def event_rowcount_parity(stg: DataFrame, fct: DataFrame, tolerance: float = 0.0) -> DataFrame:
     """Per load date: staged and fact row counts; passes when |source - target| <= tol * source."""
-    src = stg.groupBy("_partition_date").agg(F.count(F.lit(1)).alias("source_count"))
-    dst = fct.groupBy("_partition_date").agg(F.count(F.lit(1)).alias("target_count"))
-    j = src.join(dst, "_partition_date", "full_outer")
-    s, t = F.coalesce("source_count", F.lit(0)), F.coalesce("target_count", F.lit(0))
-    return j.select(
-        "_partition_date",
-        s.alias("source_count"),
-        t.alias("target_count"),
-        (F.abs(s - t) <= s * F.lit(tolerance)).alias("passed"),
-    )
+    return rowcount_parity(stg, fct, "_partition_date", tolerance)
 
 
 def daily_activity_consistency(daily: DataFrame, fct: DataFrame) -> DataFrame:
     """Stored daily totals against a recount of the event facts per event date."""
-    stored = daily.select("activity_date", F.col("total_events").alias("stored_total"))
-    recount = (
-        fct.where(F.col("event_date").isNotNull())
-        .groupBy(F.col("event_date").alias("activity_date"))
-        .agg(F.count(F.lit(1)).alias("recomputed_total"))
-    )
-    j = stored.join(recount, "activity_date", "full_outer")
-    both = F.col("stored_total").isNotNull() & F.col("recomputed_total").isNotNull()
-    return j.select(
-        "activity_date",
-        "stored_total",
-        "recomputed_total",
-        (both & F.col("stored_total").eqNullSafe(F.col("recomputed_total"))).alias("passed"),
+    return aggregate_consistency(
+        daily, "activity_date", "total_events", fct, "event_date", F.count(F.lit(1)), key="activity_date"
     )

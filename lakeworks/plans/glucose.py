@@ -25,6 +25,7 @@ from lakeworks.functions.calendar import (
 from lakeworks.functions.categorize import bucket_thresholds, flag
 from lakeworks.functions.numeric import ratio_half_up, round_half_up, tenths
 from lakeworks.operators.dedup import first_per_key, latest_per_key
+from lakeworks.operators.quality import rule_violations
 from lakeworks.operators.series import previous_in_series
 
 # Allowed values of the raw `direction` field (exact, case-sensitive).
@@ -531,8 +532,10 @@ def device_reading_gaps(facts: DataFrame, minutes: int = 15) -> DataFrame:
 def reading_rule_violations(fct: DataFrame, jump: int = 100, within_minutes: int = 5) -> DataFrame:
     """Readings that jump more than `jump` mg/dL within `within_minutes` of the previous one."""
     c, m = F.col("glucose_change_mg_dl"), F.col("minutes_since_last_reading")
-    return fct.where(c.isNotNull() & m.isNotNull() & (F.abs(c) > jump) & (m <= within_minutes)).select(
-        "entry_id", "device", "glucose_change_mg_dl", "minutes_since_last_reading"
+    return rule_violations(
+        fct,
+        c.isNotNull() & m.isNotNull() & (F.abs(c) > jump) & (m <= within_minutes),
+        ["entry_id", "device", "glucose_change_mg_dl", "minutes_since_last_reading"],
     )
 
 

@@ -137,3 +137,21 @@ def test_failure_report_is_bounded_and_ordered(spark):
     assert [c[0] for c in report["first_cases"]] == [f"id{i:02d}" for i in range(10)]
     clean = spark.createDataFrame([("a", 100, 1, "2025-01-01T00:00:00Z", None)], df.schema)
     assert Q.failure_report(Q.reading_failure_cases(clean)) == {"passed": True, "first_cases": []}
+
+
+def test_custom_rule_from_sql_text(spark):
+    df = spark.createDataFrame([(1, 150, 3), (2, -120, 2), (3, 130, 9), (4, None, 1)], "id int, change int, minutes int")
+    got = sorted(r.id for r in q.rule_violations(df, "abs(change) > 100 AND minutes <= 5", ["id"]).collect())
+    assert got == [1, 2]
+
+
+def test_parity_and_consistency_with_one_sided_groups(spark):
+    src = spark.createDataFrame([("a",), ("a",), ("b",)], "p string")
+    dst = spark.createDataFrame([("a",), ("a",), ("c",)], "p string")
+    par = {r.p: (r.source_count, r.target_count, r.passed) for r in q.rowcount_parity(src, dst, "p").collect()}
+    assert par == {"a": (2, 2, True), "b": (1, 0, False), "c": (0, 1, False)}
+    stored = spark.createDataFrame([("x", 2), ("y", 5)], "day string, total bigint")
+    facts = spark.createDataFrame([("x",), ("x",), ("z",), (None,)], "event_day string")
+    con = {r.day: (r.stored_total, r.recomputed_total, r.passed) for r in q.aggregate_consistency(
+        stored, "day", "total", facts, "event_day", F.count(F.lit(1)), key="day").collect()}
+    assert con == {"x": (2, 2, True), "y": (5, None, False), "z": (None, 1, False)}
