@@ -108,22 +108,27 @@ def refresh_glucose_marts(
 
 
 def backfill_glucose_days(
-    spark: SparkSession, base: str, start: dt.date = dt.date(2025, 1, 1), end: dt.date = dt.date(2025, 1, 31)
+    spark: SparkSession,
+    base: str,
+    start: dt.date = dt.date(2025, 1, 1),
+    end: dt.date = dt.date(2025, 1, 31),
+    root: str | None = None,
 ) -> DataFrame:
     """Load the reading days [start, end] in one job; partitions outside the range are untouched.
 
     A reading belongs to the day of its own time, so late deliveries land on their reading
-    day. Every day of the range is rewritten (a day left without rows is emptied).
+    day. Every day of the range is rewritten in the readings table and its quarantine (a day
+    left without rows is emptied); with a persistent `root`, other days keep their rows.
     """
     use_utc(spark)
-    root = work_dir(spark, "backfill_glucose_days")
-    table = f"{root}/raw/glucose_entries"
+    root = root or work_dir(spark, "backfill_glucose_days")
+    table, quarantine = f"{root}/raw/glucose_entries", f"{root}/quarantine/glucose_entries"
     checked = g.checked_readings(g.latest_readings(g.conform_readings(read_landed(spark, base, "glucose_entries"))))
     in_range = F.col("_partition_date").between(F.lit(start), F.lit(end))
     days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
     overwrite_partitions(spark, g.passed_readings(checked).where(in_range), table, "_partition_date", days)
-    quarantine = g.quarantined_readings(checked).where(in_range).withColumn("_run_id", F.lit(new_run_id()))
-    write_table(quarantine, f"{root}/quarantine/glucose_entries", ["_partition_date"])
+    failed = g.quarantined_readings(checked).where(in_range).withColumn("_run_id", F.lit(new_run_id()))
+    overwrite_partitions(spark, failed, quarantine, "_partition_date", days)
     return read_table(spark, table).select(*g.LOADED_COLUMNS)
 
 

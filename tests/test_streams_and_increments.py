@@ -239,3 +239,14 @@ def test_bounded_lateness_event_stream_drops_repeats_within_the_watermark(spark)
     content = a.FLAT_EVENT_CONTENT
     assert got.count() == want.count()
     assert got.select(*content).exceptAll(want.select(*content)).count() == 0
+
+
+def test_backfill_leaves_other_days_untouched(spark):
+    base = data_dir("odd")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    P.backfill_glucose_days(spark, base, dt.date(2025, 1, 1), dt.date(2025, 1, 10), root=root)
+    P.backfill_glucose_days(spark, base, dt.date(2025, 1, 5), dt.date(2025, 1, 20), root=root)
+    got = read_table(spark, f"{root}/raw/glucose_entries").select(*g.LOADED_COLUMNS)
+    want = JG.loaded_readings(spark, base).where(F.col("_partition_date").between("2025-01-01", "2025-01-20"))
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
