@@ -67,9 +67,12 @@ def fct_creatures_by_generation(spark, base):
     return c.fct_creatures_by_generation(c.dim_creatures(c.stg_creatures(lists(spark, base))))
 
 
-def refresh_catalog_dimensions(spark: SparkSession, base: str) -> DataFrame:
-    """Catalog job: merge the lists, rebuild staging and gold tables, return the generation fact."""
-    root = work_dir(spark, "refresh_catalog_dimensions")
+def refresh_catalog_dimensions(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Catalog job: merge the lists, rebuild staging and gold tables, return the generation fact.
+
+    With a persistent `root` the stored lists keep entries that later fetches no longer list.
+    """
+    root = root or work_dir(spark, "refresh_catalog_dimensions")
     store_catalog_lists(spark, _pages(spark, base), f"{root}/raw/catalog_lists")
     stored = read_table(spark, f"{root}/raw/catalog_lists")
     staged = {

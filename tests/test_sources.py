@@ -65,3 +65,21 @@ def test_stored_layers_are_queryable_with_sql(spark):
         "SELECT primary_language FROM marts_mrt_language_distribution WHERE popularity_rank = 1"
     ).collect()
     assert len(top) == 1
+
+
+def test_catalog_refresh_keeps_entries_missing_from_later_fetches(spark):
+    import tempfile as tf
+
+    from lakeworks.jobs import catalog as C
+    from lakeworks.sources.landed import read_landed
+
+    base = data_dir("sf0.001")
+    root = tf.mkdtemp(prefix="run-", dir="/tmp")
+    pages = read_landed(spark, base, "catalog_pages")
+    first = pages.agg({"fetched_at": "min"}).collect()[0][0]
+    early = f"{root}/landed_early"
+    pages.where(pages.fetched_at == first).write.parquet(f"{early}/catalog_pages.parquet")
+    C.refresh_catalog_dimensions(spark, early, root=f"{root}/tables")
+    two = C.refresh_catalog_dimensions(spark, base, root=f"{root}/tables")
+    one = C.refresh_catalog_dimensions(spark, base)
+    assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
