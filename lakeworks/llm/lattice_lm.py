@@ -6,6 +6,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as spec
 
+from lakeworks.llm.sentencepiece_codec import NORMAL, USER_DEFINED
 from lakeworks.llm.staging import stage
 
 SPACE = "▁"
@@ -59,130 +61,178 @@ def _words(text: bytes | None) -> list[bytes]:
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """Return (word, n, n_learned) over all `docs` (text, learned): uses in all texts and in those to learn from."""
+    """Return (lang, word, n, n_learned) over all `docs` (text, lang, learned): all uses, and those to learn from."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            uses, learned = Counter(), Counter()
-            for text, learn in zip(batch.column("text").to_pylist(), batch.column("learned").to_pylist(), strict=True):
-                (learned if learn else uses).update(_words(text))
-            uses.update(learned)
-            words = list(uses)
-            yield pa.RecordBatch.from_pydict(
-                {"word": pa.array(words, pa.binary()), "n": list(uses.values()), "n_learned": [learned[w] for w in words]}
-            )
+            uses: dict[str, tuple[Counter, Counter]] = {}
+            for text, lang, learn in zip(*[column.to_pylist() for column in batch.columns], strict=True):
+                uses.setdefault(lang, (Counter(), Counter()))[learn].update(_words(text))
+            for lang, (held_out, learned) in uses.items():
+                words = list(held_out | learned)
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "lang": pa.array([lang] * len(words), pa.string()),
+                        "word": pa.array(words, pa.binary()),
+                        "n": pa.array([held_out[w] + learned[w] for w in words], pa.int64()),
+                        "n_learned": pa.array([learned[w] for w in words], pa.int64()),
+                    }
+                )
 
-    texts = docs.select(F.col("text").cast("binary").alias("text"), F.coalesce("learned", F.lit(False)).alias("learned"))
-    counted = texts.mapInArrow(count, "word binary, n long, n_learned long")
-    return counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_learned").alias("n_learned"))
+    texts = docs.select(F.col("text").cast("binary").alias("text"), "lang", "learned")
+    counted = texts.mapInArrow(count, "lang string, word binary, n long, n_learned long")
+    return counted.groupBy("lang", "word").agg(F.sum("n").alias("n"), F.sum("n_learned").alias("n_learned"))
 
 
-def fit_pieces(words: DataFrame, model: bytes) -> PieceModel:
-    """Give the vocabulary of a serialised SentencePiece `model` log probabilities.
+@dataclass(frozen=True)
+class Language:
+    """What was learned of one language: texts, uses of words, words used once, and its pieces."""
 
-    A unigram model brings its own. Other models have none, so their pieces are counted in all learned
-    `words`, each word once, as the model splits them, plus one half each: the pieces are to
-    describe new words, and those are like rare ones. The driver receives one row for each piece.
-    """
-    proto = spec.ModelProto.FromString(model)
-    scores = [p.score for p in proto.pieces]
-    if proto.trainer_spec.model_type != spec.TrainerSpec.UNIGRAM:
+    texts: int
+    uses: int
+    once: int
+    pieces: PieceModel
+
+    @property
+    def room(self) -> float:
+        """Log of all uses, with as many set aside for new words as there are words used once, plus one."""
+        return math.log(self.uses + self.texts + self.once + 2)
 
-        def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            original = sentencepiece.SentencePieceProcessor(model_proto=model)
-            for batch in batches:
-                texts = [w.decode("utf-8", "replace") for w in batch["word"]]
-                found = Counter(chain.from_iterable(original.encode(texts)))
-                yield pd.DataFrame({"piece": list(found), "n": list(found.values())})
+    def log_end(self) -> float:
+        return math.log(self.texts + 1) - self.room
 
-        counted = words.where("n_learned > 0").select("word").mapInPandas(split, "piece int, n long")
-        uses = dict(counted.groupBy("piece").agg(F.sum("n")).collect())
-        total = sum(uses.values()) + len(scores) / 2
-        scores = [math.log((uses.get(i, 0) + 0.5) / total) for i in range(len(scores))]
-    octets = [s for p, s in zip(proto.pieces, scores, strict=True) if p.type == p.BYTE]  # in order of their value
-    normal = {p.piece: s for p, s in zip(proto.pieces, scores, strict=True) if p.type in (p.NORMAL, p.USER_DEFINED)}
-    return PieceModel(normal, tuple(octets or [min(scores)] * 256))
+    def log_word(self, word: str, uses: int) -> float:
+        """Log probability of a word: as a whole, if it was learned, and in every split into pieces."""
+        new = math.log(self.once + 1) + self.pieces.log_probability(word)
+        return (float(np.logaddexp(math.log(uses), new)) if uses else new) - self.room
 
 
-def weigh_words(words: DataFrame, pieces: PieceModel, new_words: float) -> DataFrame:
-    """Add `log_weight`: the natural log of a word's learned uses plus `new_words` times its probability by pieces."""
+def fit_languages(words: DataFrame, texts: dict[str, int], model: bytes) -> dict[str, Language]:
+    """Give the vocabulary of a serialised SentencePiece `model` log probabilities in each language.
+
+    A unigram model brings its own. Other models have none, so their pieces are counted in all learned
+    `words`, each word once, as the model splits them: the pieces are to describe new words, and
+    those are like rare ones. The driver receives a row for each language and piece used in it.
+    """
+    proto = spec.ModelProto.FromString(model)
+    own = proto.trainer_spec.model_type == spec.TrainerSpec.UNIGRAM
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        original = sentencepiece.SentencePieceProcessor(model_proto=model)
+        for batch in batches:
+            for lang, rows in batch.groupby("lang"):
+                found = Counter(chain.from_iterable(original.encode([w.decode("utf-8", "replace") for w in rows["word"]])))
+                yield pd.DataFrame({"lang": lang, "piece": list(found), "n": list(found.values())})
+
+    learned = words.where("n_learned > 0")
+    counts: dict[str, dict[int, int]] = {lang: {} for lang in texts}
+    if not own:
+        pieces = learned.select("lang", "word").mapInPandas(split, "lang string, piece int, n long")
+        for lang, piece, n in pieces.groupBy("lang", "piece").agg(F.sum("n")).collect():
+            counts[lang][piece] = n
+    sums = learned.groupBy("lang").agg(F.sum("n_learned"), F.count_if(F.col("n_learned") == 1)).collect()
+    totals = {lang: (uses, once) for lang, uses, once in sums}
+    return {
+        lang: Language(n_texts, *totals.get(lang, (0, 0)), _piece_model(proto, None if own else counts[lang]))
+        for lang, n_texts in texts.items()
+    }
+
+
+def _piece_model(proto: spec.ModelProto, counts: dict[int, int] | None) -> PieceModel:
+    """From the model's own scores, or from counts with one half added for each byte piece."""
+    octets = [i for i, p in enumerate(proto.pieces) if p.type == p.BYTE]  # in order of their value
+    if counts is None:
+        scores = {i: p.score for i, p in enumerate(proto.pieces)}
+    else:
+        uses = {i: n for i, n in counts.items()} | {i: counts.get(i, 0) + 0.5 for i in octets}
+        total = math.log(sum(uses.values()) or 1)
+        scores = {i: math.log(n) - total for i, n in uses.items()}
+    written = {proto.pieces[i].piece: s for i, s in scores.items() if proto.pieces[i].type in (NORMAL, USER_DEFINED)}
+    lowest = min(scores.values(), default=-20.0)
+    return PieceModel(written, tuple(scores[i] for i in octets) or (lowest,) * 256)
+
+
+def weigh_words(words: DataFrame, languages: dict[str, Language]) -> DataFrame:
+    """Add `log_p`, the natural log probability of each word in its language."""
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            by_pieces = [pieces.log_probability(w.decode("utf-8", "replace")) for w in batch["word"]]
-            learned = np.log(np.maximum(batch["n_learned"], 1e-300))
-            yield batch.assign(log_weight=np.logaddexp(learned, math.log(new_words) + np.array(by_pieces)))
+            rows = zip(batch["lang"], batch["word"], batch["n_learned"].tolist(), strict=True)
+            yield batch.assign(log_p=[languages[g].log_word(w.decode("utf-8", "replace"), n) for g, w, n in rows])
 
-    return words.mapInPandas(weigh, "word binary, n long, n_learned long, log_weight double")
+    return words.mapInPandas(weigh, "lang string, word binary, n long, n_learned long, n_known long, log_p double")
 
 
-def _sums(text: Column, common: dict[bytes, tuple[int, float]]) -> Column:
+def _sums(common: dict[tuple[str, bytes], tuple[int, float]]) -> Column:
     """What the common words of each text add, and its other words with their counts."""
 
-    @F.pandas_udf("n_words long, n_known long, log_counts double, log_weights double, others array<struct<word:binary,uses:long>>")
-    def of_batch(texts: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("n_words long, n_known long, log_counts double, log_p double, others array<struct<word:binary,uses:long>>")
+    def of_batch(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
         rows = []
-        for text in texts:
+        for text, lang in zip(texts, langs, strict=True):
             uses = Counter(_words(text))
-            found = [(n, *common[w]) for w, n in uses.items() if w in common]
+            found = [(n, *common[lang, w]) for w, n in uses.items() if (lang, w) in common]
             rows.append(
                 (
                     uses.total(),
                     sum(n for n, count, _ in found if count),
                     sum(n * math.log10(count + 1) for n, count, _ in found),
-                    sum(n * weight for n, _, weight in found),
-                    [{"word": w, "uses": n} for w, n in uses.items() if w not in common],
+                    sum(n * log_p for n, _, log_p in found),
+                    [{"word": w, "uses": n} for w, n in uses.items() if (lang, w) not in common],
                 )
             )
-        return pd.DataFrame(rows, columns=["n_words", "n_known", "log_counts", "log_weights", "others"])
+        return pd.DataFrame(rows, columns=["n_words", "n_known", "log_counts", "log_p", "others"])
 
-    return of_batch(text.cast("binary"))
+    return of_batch(F.col("text").cast("binary"), F.col("lang"))
 
 
 def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """Return (doc_id, learned, n_tokens, n_known, train_tokens, base_score, score) for each row of `docs`.
 
-    `docs` has (doc_id, text, learned); the model learns from the rows whose `learned` is true. `score` is the
-    log10 probability of a text's words, in lower case, and its end. A word's probability is summed over
-    all ways to write it: as a whole, if it was learned, and in every split into vocabulary pieces. As
-    many uses are set aside for new words as there are words learned from a single use.
-    `base_score` is that of whole words counted on the same rows, with one added to each count. Null
-    texts are empty: only an end. Without rows to learn from, all words are new.
+    `docs` has (doc_id, text, lang, learned); the model learns from the rows whose `learned` is true. `score`
+    is the log10 probability of a text's words, in lower case, and its end, given its language. A
+    word's probability is summed over all ways to write it: as a whole, if it was learned, and in
+    every split into vocabulary pieces. `base_score` is that of whole words counted on the same rows in all
+    languages, with one added to each count. Null texts are empty: only an end. A null language is one
+    of its own. Without rows to learn from, all words are new.
 
     Each text's sums over common words are made where the text is read. Its other words are rare by
     definition, so the join that brings their counts has no heavy key.
     """
+    docs = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("learned", F.lit(False)).alias("learned"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    words = stage(count_words(docs), "word-counts").repartition(parts)  # few bytes, but much work for each word
-    n_texts = docs.where("learned").count()
-    n_words, n_distinct, n_once = words.agg(
-        F.coalesce(F.sum("n_learned"), F.lit(0)), F.count_if(F.col("n_learned") > 0), F.count_if(F.col("n_learned") == 1)
-    ).first()
+    counted = stage(count_words(docs), "word-counts")
+    known = counted.groupBy("word").agg(F.sum("n_learned").alias("n_known"))
+    words = stage(counted.join(known, "word").select("lang", "word", "n", "n_learned", "n_known"), "word-counts")
+    words = words.repartition(parts)  # few bytes, but much work for each word
+    texts = dict(docs.groupBy("lang").agg(F.count_if("learned")).collect())  # one row for each language
+    n_texts = sum(texts.values())
+    n_words, n_distinct = known.agg(F.coalesce(F.sum("n_known"), F.lit(0)), F.count_if(F.col("n_known") > 0)).first()
     train_tokens = n_words + n_texts
     room = math.log10(train_tokens + n_distinct + (n_texts > 0) + 1)
-    new_words = n_once + 1
-    all_uses = math.log(train_tokens + new_words + 1)
 
-    weighed = stage(weigh_words(words, fit_pieces(words, model), new_words), "word-counts")
-    common = weighed.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).select("word", "n_learned", "log_weight").collect()
-    sums = _sums(F.col("text"), {bytes(r.word): (r.n_learned, r.log_weight) for r in common})
+    languages = fit_languages(words, texts, model)
+    weighed = stage(weigh_words(words, languages), "word-counts")
+    common = weighed.orderBy(F.desc("n"), "word", "lang").limit(COMMON_WORDS).select("lang", "word", "n_known", "log_p").collect()
+    sums = _sums({(r.lang, bytes(r.word)): (r.n_known, r.log_p) for r in common})
+    ends = reduce(lambda rest, item: F.when(F.col("lang") == item[0], item[1].log_end()).otherwise(rest), languages.items(), F.lit(0.0))
     read = stage(
-        docs.select("doc_id", "learned", sums.alias("s")).select(
-            F.monotonically_increasing_id().alias("row"), "doc_id", "learned", "s.*"
+        docs.select("doc_id", "lang", "learned", sums.alias("s")).select(
+            F.monotonically_increasing_id().alias("row"), "doc_id", "lang", "learned", ends.alias("log_end"), "s.*"
         ),
         "word-counts",
     )
     others = (
-        read.select("row", F.inline("others"))
-        .join(weighed, "word")
+        read.select("row", "lang", F.inline("others"))
+        .join(weighed, ["lang", "word"])
         .groupBy("row")
         .agg(
-            F.sum(F.when(F.col("n_learned") > 0, F.col("uses")).otherwise(0)).alias("more_known"),
-            F.sum(F.col("uses") * F.log10(F.col("n_learned") + 1.0)).alias("more_counts"),
-            F.sum(F.col("uses") * F.col("log_weight")).alias("more_weights"),
+            F.sum(F.when(F.col("n_known") > 0, F.col("uses")).otherwise(0)).alias("more_known"),
+            F.sum(F.col("uses") * F.log10(F.col("n_known") + 1.0)).alias("more_counts"),
+            F.sum(F.col("uses") * F.col("log_p")).alias("more_p"),
         )
     )
-    both = read.drop("others").join(others, "row", "left").fillna(0, ["more_known", "more_counts", "more_weights"])
+    both = read.drop("others").join(others, "row", "left").fillna(0, ["more_known", "more_counts", "more_p"])
     n_tokens = F.col("n_words") + 1
     return both.select(
         "doc_id",
@@ -191,7 +241,5 @@ def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
         (F.col("n_known") + F.col("more_known") + int(n_texts > 0)).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("log_counts") + F.col("more_counts") + math.log10(n_texts + 1) - n_tokens * room).alias("base_score"),
-        (
-            (F.col("log_weights") + F.col("more_weights") + math.log(n_texts + 1) - n_tokens * all_uses) / math.log(10)
-        ).alias("score"),
+        ((F.col("log_p") + F.col("more_p") + F.col("log_end")) / math.log(10)).alias("score"),
     )

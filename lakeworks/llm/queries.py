@@ -60,7 +60,7 @@ def group_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
 def score_documents(spark: SparkSession, base: str, model: str = "piece_bpe_32k.model") -> DataFrame:
     """Log10 probability of all documents; one in seven, by a hash of the id, is held out from learning."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    docs = documents(spark, base).select("doc_id", "text", (~F.coalesce(held_out, F.lit(False))).alias("learned"))
+    docs = documents(spark, base).select("doc_id", "text", "lang", (~F.coalesce(held_out, F.lit(False))).alias("learned"))
     scores = lattice_lm.score_texts(docs, read_tokenizer(model))
     return scores.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")
 

@@ -17,6 +17,9 @@ from tokenizers import Regex, Tokenizer, models, normalizers
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
+#: Kinds of pieces that texts are written in.
+NORMAL, USER_DEFINED = spec.ModelProto.SentencePiece.NORMAL, spec.ModelProto.SentencePiece.USER_DEFINED
+
 ENCODED = "token_ids array<int>, same_ids boolean, round_trip boolean"
 
 #: Encoded words that a worker remembers before it starts afresh.
@@ -31,7 +34,7 @@ def rebuild(model: bytes) -> Tokenizer:
     if trained.model_type == spec.TrainerSpec.UNIGRAM:
         tokenizer = Tokenizer(models.Unigram(pieces, trained.unk_id, trained.byte_fallback))
     elif trained.model_type == spec.TrainerSpec.BPE:
-        written = {p.piece: p.score for p in proto.pieces if p.type in (p.NORMAL, p.USER_DEFINED)}
+        written = {p.piece: p.score for p in proto.pieces if p.type in (NORMAL, USER_DEFINED)}
         tokenizer = Tokenizer(
             models.BPE(
                 {piece: i for i, (piece, _) in enumerate(pieces)},
