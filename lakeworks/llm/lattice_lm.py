@@ -6,9 +6,10 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -22,8 +23,9 @@ from lakeworks.llm.staging import stage
 
 SPACE = "▁"
 
-#: The commonest words, which every task holds. All others meet their counts in a join.
-COMMON_WORDS = 200_000
+#: A word with more than this share of all uses is common: every task holds it. There are fewer than one million
+#: such words in any corpus. All others meet their counts in a join.
+COMMON_SHARE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -33,28 +35,37 @@ class PieceModel:
     pieces: dict[str, float]
     octets: tuple[float, ...]
 
-    def __post_init__(self):
-        object.__setattr__(self, "longest", max(map(len, self.pieces), default=1))
+    @cached_property
+    def finder(self) -> ahocorasick.Automaton:
+        found = ahocorasick.Automaton()
+        for piece, log_p in self.pieces.items():
+            found.add_word(piece, (len(piece), log_p))
+        found.make_automaton()
+        return found
+
+    def __getstate__(self) -> dict:
+        return {"pieces": self.pieces, "octets": self.octets}  # each process builds its own finder
 
     def log_probability(self, word: str) -> float:
         """The log of the summed probabilities of all ways to write `word` in pieces.
 
         A character without a piece of its own is written in the pieces of its UTF-8 bytes.
         """
-        pieces, text = self.pieces, SPACE + word
-        reached = [0.0]
-        for end in range(1, len(text) + 1):
-            ways = [
-                reached[start] + pieces[piece]
-                for start in range(max(0, end - self.longest), end)
-                if (piece := text[start:end]) in pieces
-            ]
-            if text[end - 1] not in pieces:
-                ways.append(reached[-1] + sum(self.octets[b] for b in text[end - 1].encode("utf-8", "surrogatepass")))
-            best = max(ways)
-            reached.append(best + math.log(sum([math.exp(w - best) for w in ways])) if len(ways) > 1 else best)
+        text = SPACE + word
+        steps = [(i, 1, self._spelled(c)) for i, c in enumerate(text) if c not in self.pieces]
+        if self.pieces:
+            found = [(last, size, log_p) for last, (size, log_p) in self.finder.iter(text)]
+            steps = sorted(found + steps) if steps else found
+        reached = [0.0] + [-math.inf] * len(text)
+        for last, size, log_p in steps:
+            way, others = reached[last + 1 - size] + log_p, reached[last + 1]
+            high, low = (way, others) if way > others else (others, way)
+            reached[last + 1] = high + math.log1p(math.exp(low - high))
         return reached[-1]
 
+    def _spelled(self, character: str) -> float:
+        return sum(self.octets[b] for b in character.encode("utf-8", "surrogatepass"))
+
 
 def _words(text: bytes | None) -> list[bytes]:
     return text.lower().split() if text else []
@@ -166,7 +177,7 @@ def weigh_words(words: DataFrame, languages: dict[str, Language]) -> DataFrame:
 def _sums(common: dict[tuple[str, bytes], tuple[int, float]]) -> Column:
     """What the common words of each text add, and its other words with their counts."""
 
-    @F.pandas_udf("n_words long, n_known long, log_counts double, log_p double, others array<struct<word:binary,uses:long>>")
+    @F.pandas_udf("n_words long, n_known long, log_counts double, log_p double, words array<binary>, uses array<long>")
     def of_batch(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
         rows = []
         for text, lang in zip(texts, langs, strict=True):
@@ -178,10 +189,11 @@ def _sums(common: dict[tuple[str, bytes], tuple[int, float]]) -> Column:
                     sum(n for n, count, _ in found if count),
                     sum(n * math.log10(count + 1) for n, count, _ in found),
                     sum(n * log_p for n, _, log_p in found),
-                    [{"word": w, "uses": n} for w, n in uses.items() if (lang, w) not in common],
+                    rare := [w for w in uses if (lang, w) not in common],
+                    [uses[w] for w in rare],
                 )
             )
-        return pd.DataFrame(rows, columns=["n_words", "n_known", "log_counts", "log_p", "others"])
+        return pd.DataFrame(rows, columns=["n_words", "n_known", "log_counts", "log_p", "words", "uses"])
 
     return of_batch(F.col("text").cast("binary"), F.col("lang"))
 
@@ -207,13 +219,14 @@ def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
     words = words.repartition(parts)  # few bytes, but much work for each word
     texts = dict(docs.groupBy("lang").agg(F.count_if("learned")).collect())  # one row for each language
     n_texts = sum(texts.values())
+    all_uses = counted.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     n_words, n_distinct = known.agg(F.coalesce(F.sum("n_known"), F.lit(0)), F.count_if(F.col("n_known") > 0)).first()
     train_tokens = n_words + n_texts
     room = math.log10(train_tokens + n_distinct + (n_texts > 0) + 1)
 
     languages = fit_languages(words, texts, model)
     weighed = stage(weigh_words(words, languages), "word-counts")
-    common = weighed.orderBy(F.desc("n"), "word", "lang").limit(COMMON_WORDS).select("lang", "word", "n_known", "log_p").collect()
+    common = weighed.where(F.col("n") > COMMON_SHARE * all_uses).select("lang", "word", "n_known", "log_p").collect()
     sums = _sums({(r.lang, bytes(r.word)): (r.n_known, r.log_p) for r in common})
     ends = reduce(lambda rest, item: F.when(F.col("lang") == item[0], item[1].log_end()).otherwise(rest), languages.items(), F.lit(0.0))
     read = stage(
@@ -223,7 +236,7 @@ def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
         "word-counts",
     )
     others = (
-        read.select("row", "lang", F.inline("others"))
+        read.select("row", "lang", F.inline(F.arrays_zip(F.col("words").alias("word"), "uses")))
         .join(weighed, ["lang", "word"])
         .groupBy("row")
         .agg(
@@ -232,7 +245,7 @@ def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
             F.sum(F.col("uses") * F.col("log_p")).alias("more_p"),
         )
     )
-    both = read.drop("others").join(others, "row", "left").fillna(0, ["more_known", "more_counts", "more_p"])
+    both = read.drop("words", "uses").join(others, "row", "left").fillna(0, ["more_known", "more_counts", "more_p"])
     n_tokens = F.col("n_words") + 1
     return both.select(
         "doc_id",
