@@ -98,7 +98,8 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def spans(length: int) -> Column:
         marked = F.transform(_fingerprints(length), lambda mark, i: F.struct(i.alias("start"), mark.alias("mark")))
-        near = F.filter(marked, lambda m: F.array_contains("wanted", m["mark"]))
+        whole = F.size("words") - length
+        near = F.filter(marked, lambda m: (m["start"] <= whole) & F.array_contains("wanted", m["mark"]))
         return F.transform(
             near, lambda m: F.struct(m["start"].alias("start"), F.lit(length).alias("length"), _span(m["start"], length).alias("span"))
         )
