@@ -74,4 +74,4 @@ def timestamp_literal(value: dt.datetime | str) -> Column:
     """A timestamp literal; naive values and text are read as UTC."""
     if isinstance(value, str):
         return F.to_timestamp(F.lit(value))
-    return F.lit(value)
\ No newline at end of file
+    return F.lit(value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc))
\ No newline at end of file

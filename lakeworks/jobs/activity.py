@@ -29,7 +29,7 @@ def events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _stg(spark, base):
-    return a.stg_activity_events(events(spark, base))
+    return a.stg_activity_events(a.loaded_events(_raw(spark, base), a.MODEL_COLUMNS))
 
 
 def _fct(spark, base):

@@ -20,7 +20,7 @@ from lakeworks.jobs.loading import new_run_id
 from lakeworks.jobs.repositories import AS_OF
 from lakeworks.operators import quality as q
 from lakeworks.operators.dedup import latest_per_key
-from lakeworks.operators.loading import conform_to_schema
+from lakeworks.operators.loading import conform_to_schema, content_hash
 from lakeworks.plans import activity as a
 from lakeworks.plans import glucose as g
 from lakeworks.plans import repositories as r
@@ -57,9 +57,8 @@ def refresh_glucose_marts(
 ) -> DataFrame:
     """Load readings, build the six glucose tables by layer behind blocking suites, publish.
 
-    Reading facts are rebuilt in full (each reading's change depends on its neighbour). Daily
-    metrics are merged by reading_date for the reading days whose readings the load changed,
-    so with a persistent `root` a run recomputes only those days. With `serving_url` (JDBC),
+    Facts and daily metrics are rebuilt from the stored readings, not from what this run loaded,
+    so a run that a gate or an error stopped leaves no day behind for the next one. With `serving_url` (JDBC),
     the gated marts are then dropped and recreated in the serving database. Returns the
     overview mart; empty when a blocking suite failed (nothing downstream of the failing table
     is written then).
@@ -67,25 +66,20 @@ def refresh_glucose_marts(
     use_utc(spark)
     root = root or work_dir(spark, "refresh_glucose_marts")
     raw_table = f"{root}/raw/glucose_entries"
-    load = jg.load_reading_batch(
+    jg.load_reading_batch(
         spark, read_landed(spark, base, "glucose_entries"), raw_table, f"{root}/quarantine/glucose_entries"
     )
     loaded = read_table(spark, raw_table)
 
     write_table(g.stg_glucose_entries(loaded), f"{root}/bronze/stg_glucose_entries")
     stg = read_table(spark, f"{root}/bronze/stg_glucose_entries")
-    # Staged readings are stored, so sizing buckets per device costs only a scan of two columns.
-    write_table(g.fct_glucose_readings(stg, rows_per_bucket=250_000), f"{root}/silver/fct_glucose_readings", ["reading_date"])
+    write_table(g.fct_glucose_readings(stg), f"{root}/silver/fct_glucose_readings", ["reading_date"])
     fct = read_table(spark, f"{root}/silver/fct_glucose_readings")
     daily_t = f"{root}/gold/fct_daily_glucose_metrics"
     overview_shape = g.mrt_glucose_overview(g.fct_daily_glucose_metrics(fct), jg.REPORT_ANCHOR)
     try:
         q.enforce_gate(jq.glucose_readings_suite(fct), "fct_glucose_readings")
-        days = load.partitions
-        if days:
-            recomputed = g.fct_daily_glucose_metrics(fct.where(F.col("reading_date").isin(days)))
-            keys = spark.createDataFrame([(d,) for d in days], "reading_date date")
-            merge_into_table(spark, daily_t, by_month(recomputed, "reading_date"), ["reading_date"], "_month", delete_keys=keys)
+        write_table(by_month(g.fct_daily_glucose_metrics(fct), "reading_date"), daily_t, ["_month"])
         daily = read_table(spark, daily_t).drop("_month")
         q.enforce_gate(jq.glucose_daily_suite(daily), "fct_daily_glucose_metrics")
         marts = f"{root}/marts"
@@ -117,8 +111,9 @@ def backfill_glucose_days(
     """Load the reading days [start, end] in one job; partitions outside the range are untouched.
 
     A reading belongs to the day of its own time, so late deliveries land on their reading
-    day. Every day of the range is rewritten in the readings table and its quarantine (a day
-    left without rows is emptied); with a persistent `root`, other days keep their rows.
+    day. Every day of the range is rewritten in the readings table (a day left without rows is
+    emptied); with a persistent `root`, other days keep their rows. Readings that fail a rule go to the
+    load's quarantine, also those whose time can't be read and which so belong to no day.
     """
     use_utc(spark)
     root = root or work_dir(spark, "backfill_glucose_days")
@@ -126,14 +121,20 @@ def backfill_glucose_days(
     checked = g.checked_readings(g.latest_readings(g.conform_readings(read_landed(spark, base, "glucose_entries"))))
     in_range = F.col("_partition_date").between(F.lit(start), F.lit(end))
     days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
-    overwrite_partitions(spark, g.passed_readings(checked).where(in_range), table, "_partition_date", days)
-    failed = g.quarantined_readings(checked).where(in_range).withColumn("_run_id", F.lit(new_run_id()))
-    overwrite_partitions(spark, failed, quarantine, "_partition_date", days)
+    run_id = F.lit(new_run_id())
+    lineage = {"_record_id": content_hash(jg.RAW_CONTENT), "_run_id": run_id}
+    passed = checked.where(F.size("_failed_rules") == 0).where(in_range).select(
+        *g.LOADED_COLUMNS, *[column.alias(name) for name, column in lineage.items()]
+    )
+    failed = g.quarantined_readings(checked).where(in_range | F.col("_partition_date").isNull())
+    failed = failed.withColumns({"_run_id": run_id, "_load_date": F.to_date("_ingested_at")})
+    overwrite_partitions(spark, passed, table, "_partition_date", days)
+    merge_into_table(spark, quarantine, failed, ["_id"], "_load_date")
     return read_table(spark, table).select(*g.LOADED_COLUMNS)
 
 
 def incremental_daily_glucose_metrics(
-    spark: SparkSession, base: str, cutoff: dt.datetime = dt.datetime(2025, 3, 15)
+    spark: SparkSession, base: str, cutoff: dt.datetime = dt.datetime(2025, 3, 15, tzinfo=dt.timezone.utc)
 ) -> DataFrame:
     """Update stored daily metrics from a new load by recomputing only the days it touches.
 
@@ -197,7 +198,7 @@ def replay_daily_glucose_strict(spark: SparkSession, base: str) -> DataFrame:
     good = (
         versions.where((F.size(g.reading_rule_failures()) == 0) & F.col("sgv").between(lo, hi))
         .withColumn("reading_date", F.to_date("date_string"))
-        .join(F.broadcast(order.select("_load_id", "_k")), "_load_id")  # one row per load
+        .join(order.select("_load_id", "_k"), "_load_id")
     )
     per_load = good.groupBy("_k").agg(F.max("reading_date").alias("_maxday"))
     before = per_load.select(
@@ -221,7 +222,7 @@ def glucose_load_metrics(spark: SparkSession, base: str) -> DataFrame:
     raw = read_landed(spark, base, "glucose_entries")
     order = _load_order(raw)
     per_id = raw.groupBy("_load_id", "_id").agg(F.count(F.lit(1)).alias("_rows"))
-    keyed = per_id.join(F.broadcast(order), "_load_id")  # one row per load
+    keyed = per_id.join(order, "_load_id")
     first = keyed.groupBy("_id").agg(F.min("_k").alias("_first"))
     marked = keyed.join(first, "_id")
     return marked.groupBy("_load_id", "_load_time").agg(
@@ -261,9 +262,11 @@ def conform_readings_to_schema(spark: SparkSession, base: str) -> DataFrame:
 def refresh_activity_marts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Load events, merge staging, facts and daily metrics, check them, then rebuild the marts.
 
-    With a persistent `root`, a run only processes the load dates that received new content:
-    staging and facts of those load dates are merged by event id, and daily metrics are
-    recomputed for the event dates the changed facts touch, then merged by activity date.
+    With a persistent `root`, a run only processes the load dates with content that no finished run
+    has taken up: staging and facts of those load dates are merged by event id, and daily metrics
+    are recomputed for the event dates the changed facts touch, then merged by activity date. Which
+    loads are finished, and which dates still wait, is stored, so a stopped run is made up for by
+    the next. A late file never replaces an event of a later load.
     Row-count parity and daily-total consistency must pass before the marts are written.
     """
     use_utc(spark)
@@ -273,12 +276,23 @@ def refresh_activity_marts(spark: SparkSession, base: str, root: str | None = No
     load_event_batch(spark, read_landed(spark, base, "user_events"), raw_table, run_id)
     events = read_table(spark, raw_table)
     # Load dates are calendar days: a small, bounded set.
-    load_dates = [r[0] for r in events.where(F.col("_run_id") == run_id).select("_partition_date").distinct().collect()]
+    done_t, waiting_t = f"{root}/state/finished_loads", f"{root}/state/waiting_dates"
+    loads = events.select("_run_id", "_partition_date").distinct()
+    done = try_read_table(spark, done_t)
+    if done is not None:
+        loads = loads.join(done, "_run_id", "left_anti")
+    loads = loads.collect()
+    load_dates, runs = sorted({r[1] for r in loads}), sorted({r[0] for r in loads})
     stg_t, fct_t, daily_t = (f"{root}/silver/stg_activity_events", f"{root}/gold/fct_activity_events",
                              f"{root}/gold/fct_daily_activity_metrics")
     if load_dates:
-        # Per id the latest load wins; later load dates only ever replace earlier ones.
         stg_new = a.stg_activity_events(events.where(F.col("_partition_date").isin(load_dates)))
+        stored = try_read_table(spark, stg_t)
+        if stored is not None:
+            later = stored.select("event_id", F.col("_partition_date").alias("_stored_date"))
+            stg_new = stg_new.join(later, "event_id", "left").where(
+                "_stored_date is null or _stored_date <= _partition_date"
+            ).drop("_stored_date")
         merge_into_table(spark, stg_t, stg_new, ["event_id"], "_partition_date")
         stg = read_table(spark, stg_t)
         fct_new = a.fct_activity_events(stg.where(F.col("_partition_date").isin(load_dates)))
@@ -286,12 +300,16 @@ def refresh_activity_marts(spark: SparkSession, base: str, root: str | None = No
         touched = fct_new.select("event_date")
         if old is not None:
             touched = touched.union(old.join(fct_new.select("event_id"), "event_id", "left_semi").select("event_date"))
-        days = [r[0] for r in touched.where(F.col("event_date").isNotNull()).distinct().collect()]
+        touched = touched.where(F.col("event_date").isNotNull()).distinct()
+        write_table(touched, waiting_t, mode="append")  # before the facts change, so that a stop loses none
+        days = [r[0] for r in read_table(spark, waiting_t).distinct().collect()]
         merge_into_table(spark, fct_t, fct_new, ["event_id"], "_partition_date")
         fct = read_table(spark, fct_t)
         daily_new = a.fct_daily_activity_metrics(fct.where(F.col("event_date").isin(days)))
         keys = spark.createDataFrame([(d,) for d in days], "activity_date date")
         merge_into_table(spark, daily_t, by_month(daily_new, "activity_date"), ["activity_date"], "_month", delete_keys=keys)
+        write_table(spark.createDataFrame([(run,) for run in runs], "_run_id string"), done_t, mode="append")
+        write_table(spark.createDataFrame([], "event_date date"), waiting_t)
     stg, fct, daily = read_table(spark, stg_t), read_table(spark, fct_t), read_table(spark, daily_t).drop("_month")
 
     parity = a.event_rowcount_parity(stg, fct).agg(F.count_if(~F.col("passed")).alias("bad")).collect()[0].bad

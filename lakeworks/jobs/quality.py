@@ -24,7 +24,7 @@ from lakeworks.session import use_utc, work_dir
 from lakeworks.sources.landed import LANDED_SCHEMAS, landed_path, read_landed
 from lakeworks.sources.tables import write_table
 
-NOW = dt.datetime(2025, 4, 1)  # UTC instant freshness is measured at
+NOW = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)  # instant freshness is measured at
 RESULT_COLUMNS = ["check_name", "table_name", "failed_count", "total_count", "passed"]
 
 # ---------------------------------------------------------------- suite definitions

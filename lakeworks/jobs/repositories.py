@@ -106,5 +106,5 @@ def mrt_language_distribution(spark, base):
 
 def check_event_repo_relationships(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    ev = a.fct_activity_events(a.stg_activity_events(a.loaded_events(read_landed(spark, base, "user_events"))))
+    ev = a.fct_activity_events(a.stg_activity_events(a.loaded_events(read_landed(spark, base, "user_events"), a.MODEL_COLUMNS)))
     return r.event_repo_orphans(ev, _history(spark, base))

@@ -8,6 +8,7 @@ repository or bot account does not concentrate work in one task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from lakeworks.operators.quality import aggregate_consistency, rowcount_parity
 FLAT_EVENT_CONTENT = ["id", "type", "created_at", "actor__id", "actor__login", "repo__id", "repo__name", "payload"]
 LOAD_ORDER = ["_ingested_at", "_load_id"]
 EVENT_COLUMNS = FLAT_EVENT_CONTENT + ["_load_id", "_ingested_at", "_partition_date"]
+#: What the event models read of a loaded event.
+MODEL_COLUMNS = [c for c in EVENT_COLUMNS if c != "payload"]
 
 # Event types by category (exact, case-sensitive); anything else is `other`.
 EVENT_CATEGORIES = {
@@ -51,19 +54,22 @@ def flatten_events(raw: DataFrame) -> DataFrame:
     return flatten_records(raw).select(*EVENT_COLUMNS)
 
 
-def loaded_events(raw: DataFrame) -> DataFrame:
-    """Rows the append-only event load keeps: one per distinct content, first load's lineage."""
+def loaded_events(raw: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
+    """Rows the append-only event load keeps: one per distinct content, first load's lineage.
+
+    Name only the `columns` needed: what is not named, such as long payloads, is hashed but not shuffled.
+    """
     flat = flatten_events(raw).withColumn("_record_id", content_hash(FLAT_EVENT_CONTENT))
-    return first_per_key(flat, ["_record_id"], LOAD_ORDER).select(*EVENT_COLUMNS)
+    return first_per_key(flat.select("_record_id", *columns), ["_record_id"], LOAD_ORDER).select(*columns)
 
 
 def stg_activity_events(events: DataFrame) -> DataFrame:
     """Events with id, type and created_at present; per id the row of the latest load."""
     present = events.where(F.col("id").isNotNull() & F.col("type").isNotNull() & F.col("created_at").isNotNull())
     # Other content only makes the choice between rows of one load repeatable.
-    latest = latest_per_key(
-        present, ["id"], LOAD_ORDER + ["type", "created_at", "actor__login", "repo__name", "payload"]
-    )
+    content = ["type", "created_at", "actor__login", "repo__name"]
+    kept = present.select("id", *content, *LOAD_ORDER, "_partition_date")
+    latest = latest_per_key(kept, ["id"], LOAD_ORDER + content)
     return latest.select(
         F.col("id").alias("event_id"),
         F.col("type").alias("event_type"),

@@ -31,10 +31,13 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def try_read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at `path`, or None if nothing is stored there yet; any other error is raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def for_partitioned_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:

@@ -1,13 +1,7 @@
-"""Shared fixtures: one local Spark session, DuckDB over the landed tables, result comparison.
-
-The folder holding sf0.001, sf0.01, sf0.1 and odd comes from TEST_DATA_DIR.
-"""
+"""One local Spark session for all tests, in UTC."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
 import time
@@ -17,13 +11,6 @@ import pytest
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-LANDED = ["glucose_entries", "user_events", "user_repos", "user_profile", "catalog_pages"]
-
-
-def data_dir(scale: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -42,60 +29,3 @@ def spark():
     if not spark.conf.get("spark.checkpoint.dir", None):
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield spark
-
-
-_duck_cache: dict = {}
-
-
-def duck(scale: str):
-    """A DuckDB connection in UTC with the landed tables of one scale as views."""
-    if scale in _duck_cache:
-        return _duck_cache[scale]
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in LANDED:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir(scale)}/{t}.parquet')")
-    _duck_cache[scale] = con
-    return con
-
-
-def _norm(v):
-    if isinstance(v, decimal.Decimal):
-        return float(v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
-    if isinstance(v, dt.datetime) and v.tzinfo is not None:
-        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x).__name__), x if x is not None else 0) for x in row)
-
-
-def rows_of_spark(df, columns):
-    return sorted([tuple(_norm(r[c]) for c in columns) for r in df.select(*columns).collect()], key=_key)
-
-
-def rows_of_duck(scale, sql, columns):
-    con = duck(scale)
-    rel = con.sql(sql)
-    names = rel.columns
-    out = []
-    for r in rel.fetchall():
-        d = dict(zip(names, r))
-        out.append(tuple(_norm(d[c]) for c in columns))
-    return sorted(out, key=_key)
-
-
-def assert_same_rows(df, scale, sql, columns=None):
-    columns = columns or df.columns
-    got = rows_of_spark(df, columns)
-    want = rows_of_duck(scale, sql, columns)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
-    assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"

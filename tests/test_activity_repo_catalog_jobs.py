@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir
+from lake_compare import assert_same_rows, data_dir
 from lakeworks.jobs import activity as A
 from lakeworks.jobs import activity_duckdb as AS
 from lakeworks.jobs import catalog as C

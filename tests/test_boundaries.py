@@ -47,7 +47,7 @@ def test_gaps_cross_midnight_ties_and_null_devices(spark):
         ("n2", 95, T0 + dt.timedelta(hours=3), None),  # NULL devices form one series
         ("x1", 80, T0 + dt.timedelta(minutes=1), "other"),
     ]
-    fct = g.fct_glucose_readings(_stg(spark, rows), rows_per_bucket=1)
+    fct = g.fct_glucose_readings(_stg(spark, rows), bucket_minutes=1)
     got = {row.entry_id: (row.glucose_change_mg_dl, row.minutes_since_last_reading, row.reading_date) for row in fct.collect()}
     assert got["a1"] == (None, None, dt.date(2024, 1, 15))
     assert got["a2"] == (10, 4, dt.date(2024, 1, 16))
@@ -63,9 +63,7 @@ def test_bucket_width_does_not_change_the_previous_reading(spark):
     cols = ["entry_id", "glucose_change_mg_dl", "minutes_since_last_reading"]
     fixed_fine = sorted(tuple(x) for x in g.fct_glucose_readings(stg, bucket_minutes=5).select(*cols).collect())
     fixed_coarse = sorted(tuple(x) for x in g.fct_glucose_readings(stg, bucket_minutes=10**6).select(*cols).collect())
-    sized = sorted(tuple(x) for x in g.fct_glucose_readings(stg, bucket_minutes=1, rows_per_bucket=3).select(*cols).collect())
-    one_bucket = sorted(tuple(x) for x in g.fct_glucose_readings(stg, rows_per_bucket=10**9).select(*cols).collect())
-    assert fixed_fine == fixed_coarse == sized == one_bucket
+    assert fixed_fine == fixed_coarse
 
 
 def test_calendar_parts(spark):

@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from lake_compare import assert_same_rows, data_dir, duck
 from lakeworks.jobs import glucose as J
 from lakeworks.jobs import glucose_duckdb as S
 

@@ -13,136 +13,101 @@ from lakeworks.operators.dedup import first_per_key, latest_per_key
 from lakeworks.operators.loading import conform_to_schema, evolve_union, flatten_records, sync_columns, upsert
 from lakeworks.sources.tables import merge_into_table, read_table
 
-SCHEMA = "seq int, id string, value int, name string, _partition_date date"
-DAY = dt.date(2024, 1, 15)
-DUP = [(0, "1", 100, "first", DAY), (1, "2", 200, "second", DAY), (2, "1", 150, "duplicate", DAY), (3, "3", 300, "third", DAY)]
-CLEAN = [DUP[0], DUP[1], DUP[3]]
+# Water-gauge reports, made up for these tests: `turn` is the order of arrival.
+SCHEMA = "turn int, gauge string, level int, _partition_date date"
+MONDAY, TUESDAY = dt.date(2023, 5, 1), dt.date(2023, 5, 2)
 
 
 def _folder():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-def test_first_and_last_per_key(spark):
-    df = spark.createDataFrame(DUP, SCHEMA)
-    first = {r.id: (r.value, r.name) for r in first_per_key(df, ["id"], ["seq"]).collect()}
-    last = {r.id: (r.value, r.name) for r in latest_per_key(df, ["id"], ["seq"]).collect()}
-    assert len(first) == 3 and first["1"] == (100, "first")
-    assert len(last) == 3 and last["1"] == (150, "duplicate")
+def _stored(spark, table):
+    rows = [(r.gauge, r.level, r._partition_date) for r in read_table(spark, table).collect()]
+    return sorted(rows, key=str)
 
 
-def test_content_dedup_keeps_same_key_with_other_content(spark):
-    df = spark.createDataFrame(DUP, SCHEMA).withColumn("_ingested_at", F.lit(dt.datetime(2024, 1, 15))).withColumn(
-        "_load_id", F.lit("l1")
-    )
-    table = f"{_folder()}/t"
-    n = append_new_content(
-        spark, df.drop("seq"), table=table, content_columns=["id", "value", "name"],
-        order=["_ingested_at", "_load_id"], partition_col="_partition_date",
-    )
-    assert n == 4
-    # A replay adds nothing.
-    assert append_new_content(
-        spark, df.drop("seq"), table=table, content_columns=["id", "value", "name"],
-        order=["_ingested_at", "_load_id"], partition_col="_partition_date",
-    ) == 0
-    assert read_table(spark, table).count() == 4
-
-
-def test_content_dedup_treats_null_as_equal(spark):
-    rows = [("1", None, "a", DAY), ("1", None, "a", DAY), ("1", 5, None, DAY)]
-    df = spark.createDataFrame(rows, "id string, value int, name string, _partition_date date").withColumns(
-        {"_ingested_at": F.lit(dt.datetime(2024, 1, 15)), "_load_id": F.lit("l1")}
-    )
-    table = f"{_folder()}/t"
-    kw = dict(table=table, content_columns=["id", "value", "name"], order=["_ingested_at", "_load_id"],
-              partition_col="_partition_date")
-    assert append_new_content(spark, df, **kw) == 2
-    assert append_new_content(spark, df, **kw) == 0
+def test_one_row_per_key_with_ties_and_null_keys(spark):
+    rows = [(2, "north", 31, MONDAY), (2, "north", 30, MONDAY), (None, "north", 5, MONDAY), (1, None, 7, MONDAY), (4, None, None, TUESDAY)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    last = {r.gauge: r.level for r in latest_per_key(df, ["gauge"], ["turn", "level"]).collect()}
+    first = {r.gauge: r.level for r in first_per_key(df, ["gauge"], ["turn", "level"]).collect()}
+    assert last == {"north": 31, None: None}  # a tie goes to the greater level; null keys are one key
+    assert first == {"north": 5, None: 7}  # a null turn ranks lowest
 
 
-def test_append_all_is_not_idempotent(spark):
-    df = spark.createDataFrame(DUP, SCHEMA)
+def test_late_delivery_of_known_content_adds_nothing(spark):
     table = f"{_folder()}/t"
-    assert append_all(spark, df, table=table, partition_col="_partition_date") == 4
-    append_all(spark, df, table=table, partition_col="_partition_date")
-    assert read_table(spark, table).count() == 8
+
+    def append(rows):
+        batch = spark.createDataFrame(rows, SCHEMA).withColumn("_ingested_at", F.lit(dt.datetime(2023, 5, 3)))
+        return append_new_content(
+            spark, batch, table=table, content_columns=["gauge", "level"], order=["turn"], partition_col="_partition_date"
+        )
+
+    assert append([(5, "south", 12, TUESDAY), (6, "south", None, TUESDAY), (7, "south", None, TUESDAY)]) == 2
+    assert append([(1, "south", 12, MONDAY), (2, None, 12, MONDAY)]) == 1
+    assert _stored(spark, table) == [("south", 12, TUESDAY), ("south", None, TUESDAY), (None, 12, MONDAY)]
+
+
+def test_append_all_keeps_every_repeat(spark):
+    table, batch = f"{_folder()}/t", spark.createDataFrame([(1, "east", 3, MONDAY)] * 3, SCHEMA)
+    assert [append_all(spark, batch, table=table, partition_col="_partition_date") for _ in range(2)] == [3, 3]
+    assert _stored(spark, table) == [("east", 3, MONDAY)] * 6
 
 
-def test_upsert_replay_and_update(spark):
+def test_merge_counts_and_deletes_keys_without_new_rows(spark):
     table = f"{_folder()}/t"
-    clean = spark.createDataFrame(CLEAN, SCHEMA).drop("seq")
-    first = merge_into_table(spark, table, clean, ["id"], "_partition_date")
-    assert first.rows_inserted == 3 and first.rows_deleted == 0
-    replay = merge_into_table(spark, table, clean, ["id"], "_partition_date")
-    assert replay.rows_inserted == 3 and replay.rows_deleted == 3
-    assert read_table(spark, table).count() == 3
-    update = spark.createDataFrame([("1", 999, "updated", DAY)], "id string, value int, name string, _partition_date date")
-    res = merge_into_table(spark, table, update, ["id"], "_partition_date")
-    assert res.rows_inserted == 1 and res.rows_deleted >= 1
-    got = {r.id: (r.value, r.name) for r in read_table(spark, table).collect()}
-    assert got == {"1": (999, "updated"), "2": (200, "second"), "3": (300, "third")}
+    start = spark.createDataFrame([(1, "east", 3, MONDAY), (1, "west", 4, TUESDAY), (1, "north", 5, TUESDAY)], SCHEMA)
+    assert merge_into_table(spark, table, start, ["gauge"], "_partition_date").rows_inserted == 3
+    keys = spark.createDataFrame([("east",), ("west",), ("unknown",)], "gauge string")
+    result = merge_into_table(spark, table, start.where("gauge = 'west'").withColumn("level", F.lit(9)), ["gauge"], "_partition_date", keys)
+    assert (result.rows_inserted, result.rows_deleted) == (1, 2)
+    assert _stored(spark, table) == [("north", 5, TUESDAY), ("west", 9, TUESDAY)]
 
 
 def test_upsert_moves_a_key_and_empties_its_old_partition(spark):
     table = f"{_folder()}/t"
-    other = dt.date(2024, 1, 16)
-    merge_into_table(spark, table, spark.createDataFrame([("1", 1, "a", DAY)], "id string, value int, name string, _partition_date date"), ["id"], "_partition_date")
-    moved = spark.createDataFrame([("1", 2, "b", other)], "id string, value int, name string, _partition_date date")
-    merge_into_table(spark, table, moved, ["id"], "_partition_date")
-    rows = read_table(spark, table).collect()
-    assert [(r.id, r.value, r._partition_date) for r in rows] == [("1", 2, other)]
+    for day, level in ((MONDAY, 1), (TUESDAY, 2)):
+        merge_into_table(spark, table, spark.createDataFrame([(1, "east", level, day)], SCHEMA), ["gauge"], "_partition_date")
+    assert _stored(spark, table) == [("east", 2, TUESDAY)]
 
 
-def test_pure_upsert(spark):
-    stored = spark.createDataFrame(CLEAN, SCHEMA)
-    batch = spark.createDataFrame([(9, "1", 999, "updated", DAY)], SCHEMA)
-    got = {r.id: r.value for r in upsert(stored, batch, ["id"]).collect()}
-    assert got == {"1": 999, "2": 200, "3": 300}
+def test_pure_upsert_replaces_whole_rows(spark):
+    stored = spark.createDataFrame([(1, "east", 3, MONDAY), (1, "west", 4, MONDAY)], SCHEMA)
+    batch = spark.createDataFrame([(2, "west", None, TUESDAY), (2, "south", 8, TUESDAY)], SCHEMA)
+    assert {(r.gauge, r.level) for r in upsert(stored, batch, ["gauge"]).collect()} == {("east", 3), ("west", None), ("south", 8)}
 
 
-def _value_rules():
-    return F.filter(F.array(F.when(F.col("value") < 0, F.lit("value_range"))), lambda x: x.isNotNull())
+def test_a_failing_correction_removes_its_reading_for_good(spark):
+    folder = _folder()
+    table, quarantine = f"{folder}/t", f"{folder}/q"
 
+    def load(*rows):
+        return load_latest_wins(
+            spark, spark.createDataFrame(rows, SCHEMA).withColumn("_ingested_at", F.lit(dt.datetime(2023, 5, 3))),
+            table=table, quarantine=quarantine, keys=["gauge"], order=["turn"],
+            failures=lambda: F.filter(F.array(F.when(F.col("level") > 90, F.lit("too high"))), lambda rule: rule.isNotNull()),
+            partition_col="_partition_date", output_columns=["gauge", "level", "_partition_date", "turn"], content_columns=["gauge", "level"],
+        )
 
-def _latest_wins(spark, batch, table, quarantine):
-    rules = _value_rules
-    return load_latest_wins(
-        spark, batch, table=table, quarantine=quarantine, keys=["id"], order=["seq"], failures=rules,
-        partition_col="_partition_date", output_columns=["id", "value", "name", "_partition_date", "seq"],
-        content_columns=["id", "value", "name"],
-    )
+    load((3, "east", 50, TUESDAY), (3, "west", 60, TUESDAY))
+    assert load((4, "west", 99, TUESDAY)).rows_quarantined == 1
+    load((1, "west", 10, MONDAY), (1, "east", 11, MONDAY))  # delivered late: older than what is known
+    assert _stored(spark, table) == [("east", 50, TUESDAY)]
+    assert [(r.gauge, r._failed_rules) for r in read_table(spark, quarantine).collect()] == [("west", ["too high"])]
 
 
-def test_latest_wins_quarantines_and_survives_out_of_order_replay(spark):
-    folder = _folder()
-    table, quarantine = f"{folder}/t", f"{folder}/q"
-    batch1 = spark.createDataFrame(CLEAN, SCHEMA).withColumn("_ingested_at", F.lit(dt.datetime(2024, 1, 15)))
-    bad = spark.createDataFrame([(5, "2", -1, "broken", DAY)], SCHEMA).withColumn("_ingested_at", F.lit(dt.datetime(2024, 1, 16)))
-    _latest_wins(spark, batch1, table, quarantine)
-    res = _latest_wins(spark, bad, table, quarantine)
-    assert res.rows_quarantined == 1
-    assert sorted(r.id for r in read_table(spark, table).collect()) == ["1", "3"]
-    # Replaying the older batch does not bring the quarantined id back.
-    _latest_wins(spark, batch1, table, quarantine)
-    assert sorted(r.id for r in read_table(spark, table).collect()) == ["1", "3"]
-    assert [r.id for r in read_table(spark, quarantine).collect()] == ["2"]
-
-
-def test_evolve_adds_column_and_old_rows_read_null(spark):
-    stored = spark.createDataFrame([("1", 100, "test")], "id string, value int, name string")
-    batch = stored.withColumn("new_field", F.lit("extra"))
-    rows = evolve_union(stored, batch).orderBy("new_field").collect()
-    assert [r.new_field for r in rows] == [None, "extra"]
-
-
-def test_conform_fills_missing_and_drops_undeclared(spark):
-    declared = T.StructType([T.StructField("id", T.StringType()), T.StructField("value", T.IntegerType()),
-                             T.StructField("name", T.StringType()), T.StructField("extra_col", T.StringType())])
-    batch = spark.createDataFrame([("1", 100, "test", "x")], "id string, value int, name string, junkField string")
-    out = conform_to_schema(batch, declared)
-    assert out.columns == ["id", "value", "name", "extra_col"]
-    assert out.collect()[0].extra_col is None
+def test_a_new_column_is_null_in_older_rows(spark):
+    stored = spark.createDataFrame([(1, "east", 3, MONDAY)], SCHEMA)
+    wider = spark.createDataFrame([(2, "west", 0.5)], "turn int, gauge string, flow double")
+    assert {(r.gauge, r.flow) for r in evolve_union(stored, wider).collect()} == {("east", None), ("west", 0.5)}
+
+
+def test_conform_fills_declared_and_drops_other_columns(spark):
+    declared = T.StructType([T.StructField("level", T.LongType()), T.StructField("river_name", T.StringType())])
+    out = conform_to_schema(spark.createDataFrame([("17", 1), ("deep", 2)], "level string, gaugeNo int"), declared)
+    assert out.columns == ["level", "river_name"] and {tuple(r) for r in out.collect()} == {(17, None), (None, None)}
 
 
 def test_conform_parses_text_to_timestamp_and_snake_cases(spark):
@@ -162,7 +127,7 @@ def test_sync_columns_adds_drops_and_retypes(spark):
 
 def test_flatten_nested_and_null_struct(spark):
     df = spark.createDataFrame(
-        [(1, {"id": 5, "login": "octocat"}), (2, None)], "id bigint, actor struct<id: bigint, login: string>"
+        [(1, {"id": 5, "login": "ada"}), (2, None)], "id bigint, actor struct<id: bigint, login: string>"
     )
     rows = flatten_records(df).orderBy("id").collect()
     assert flatten_records(df).columns == ["id", "actor__id", "actor__login"]
@@ -170,7 +135,7 @@ def test_flatten_nested_and_null_struct(spark):
 
 
 def test_stored_snapshot_loads_equal_their_pure_form(spark):
-    from conftest import data_dir
+    from lake_compare import data_dir
     from lakeworks.jobs import repositories as R
     from lakeworks.plans import repositories as r
     from lakeworks.sources.landed import read_landed
@@ -202,38 +167,24 @@ def test_rows_after_stored_max_variants(spark):
     assert days(rows_after_stored_max(source, None, "day")) == [1, 2, 3]
 
 
-def test_event_validation_cases(spark):
+def test_an_event_fetched_again_with_other_content_fails_uniqueness(spark):
     from lakeworks.jobs.activity import load_event_batch
     from lakeworks.jobs.quality import RAW_EVENTS_SUITE
     from lakeworks.operators import quality as q
+    from lakeworks.sources.landed import LANDED_SCHEMAS
+
+    def event(number, kind, payload, load):
+        return (number, kind, "2023-05-01 08:00:00", None, None, payload, load, dt.datetime(2023, 5, 1, 9), MONDAY)
 
-    schema = ("id bigint, type string, created_at string, actor struct<id: bigint, login: string>, "
-              "repo struct<id: bigint, name: string>, payload string, _load_id string, _ingested_at timestamp, "
-              "_partition_date date")
-    t = dt.datetime(2024, 1, 15, 12)
-    actor, repo = (1, "octocat"), (2, "octocat/hello-world")
-    good = [
-        (1, "PushEvent", "2024-01-15T10:30:00Z", actor, repo, None, "l1", t, DAY),
-        (2, "PullRequestEvent", "2024-01-15T11:00:00Z", actor, repo, None, "l1", t, DAY),
-        (3, "IssuesEvent", "2024-01-15T12:00:00Z", None, None, None, "l1", t, DAY),  # no actor, no repo
-    ]
-    clashing = [(4, "PushEvent", "2024-01-15T10:30:00Z", actor, repo, '{"a": 1}', "l1", t, DAY),
-                (4, "PushEvent", "2024-01-15T10:30:00Z", actor, repo, '{"a": 2}', "l1", t, DAY)]
-
-    def unique_failures(rows):
-        table = f"{_folder()}/events"
-        load_event_batch(spark, spark.createDataFrame(rows, schema), table)
-        stored = read_table(spark, table)
-        res = {r.check_name: r for r in q.run_suite(stored, "user_events", RAW_EVENTS_SUITE).collect()}
-        return stored.count(), res["unique_id"].failed_count, res["not_null_type"].passed
-
-    assert unique_failures(good) == (3, 0, True)
-    # One id with two contents: both rows are kept (content differs), and the unique rule flags them.
-    assert unique_failures(good + clashing) == (5, 2, True)
+    table = f"{_folder()}/events"
+    for load, rows in {"a": [(70, "ForkEvent", "{}"), (71, None, None)], "b": [(70, "ForkEvent", "{}"), (70, "ForkEvent", "{1}")]}.items():
+        load_event_batch(spark, spark.createDataFrame([event(*r, load) for r in rows], LANDED_SCHEMAS["user_events"]), table)
+    results = {r.check_name: r.failed_count for r in q.run_suite(read_table(spark, table), "user_events", RAW_EVENTS_SUITE).collect()}
+    assert (results["unique_id"], results["not_null_type"], results["not_null_id"]) == (2, 1, 0)
 
 
 def test_command_line_runner_writes_a_job_result(spark):
-    from conftest import data_dir
+    from lake_compare import data_dir
     from lakeworks.__main__ import main
 
     out = f"{_folder()}/out"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from lake_compare import data_dir
 from lakeworks.jobs import activity as A
 from lakeworks.jobs import glucose as G
 from lakeworks.jobs import quality as Q

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, duck
+from lake_compare import data_dir, duck
 from lakeworks.jobs import quality as Q
 from lakeworks.jobs import repositories_duckdb as RS
 from lakeworks.operators import quality as q

@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import types as T
 
-from conftest import data_dir, duck
+from lake_compare import data_dir, duck
 from lakeworks.jobs import quality as Q
 from lakeworks.operators.dedup import latest_per_key
 from lakeworks.sources.json_pages import read_json_pages

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from lake_compare import data_dir
 from lakeworks.functions.calendar import ISO8601_PATTERN
 from lakeworks.jobs import glucose as JG
 from lakeworks.jobs import pipelines as P
