@@ -47,8 +47,8 @@ def drop_page_boilerplate(spark: SparkSession, base: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, base: str, model: str = "piece_bpe_32k.model") -> DataFrame:
     """Token ids of all documents, and whether SentencePiece agrees and decoding restores the text."""
-    found = sentencepiece_codec.encoded(F.col("text"), read_tokenizer(model))
-    return documents(spark, base).select("doc_id", found.alias("e")).select("doc_id", F.size("e.token_ids").alias("n_tokens"), "e.*")
+    found = sentencepiece_codec.encode_texts(documents(spark, base).select("doc_id", "text"), read_tokenizer(model))
+    return found.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "same_ids", "round_trip")
 
 
 def group_near_duplicates(spark: SparkSession, base: str) -> DataFrame:

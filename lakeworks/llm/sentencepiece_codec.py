@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2 as spec
 from tokenizers import Regex, Tokenizer, models, normalizers
 
@@ -23,7 +24,8 @@ NORMAL, USER_DEFINED = spec.ModelProto.SentencePiece.NORMAL, spec.ModelProto.Sen
 ENCODED = "token_ids array<int>, same_ids boolean, round_trip boolean"
 
 #: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
+TEXTS_AT_ONCE = 128
 
 
 def rebuild(model: bytes) -> Tokenizer:
@@ -119,21 +121,27 @@ def codec(model: bytes) -> Codec:
     return Codec(model)
 
 
-def encoded(text: Column, model: bytes) -> Column:
-    """Encode each text and decode it again: (token_ids, same_ids, round_trip).
+def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
+    """Encode each `text` and decode it again; adds `token_ids`, `same_ids` and `round_trip` to `docs`.
 
     `same_ids` tells whether SentencePiece gives the same ids, and `round_trip` whether decoding gives the text
-    back, which a model that normalises texts doesn't promise. Null and empty texts have no tokens. The
-    serialised `model` travels with the job, so executors need no file of it. Words are encoded
-    in batches by as many threads as the tokenizers library is allowed.
+    back, which a model that normalises texts doesn't promise. Null and empty texts have no tokens. Columns
+    of `docs` with these names are replaced. The serialised `model` travels with the job, so executors
+    need no file of it. Words are encoded in batches by as many threads as the tokenizers library may
+    use, for a few texts at a time, so that memory holds few tokens.
     """
+    rows = docs.drop("token_ids", "same_ids", "round_trip")
 
-    @F.pandas_udf(ENCODED)
-    def of_batch(texts: pd.Series) -> pd.DataFrame:
-        texts = texts.fillna("").tolist()
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = codec(model)
-        ids, same = made.encode(texts)
-        back = [made.decode(i) == t for i, t in zip(ids, texts, strict=True)]
-        return pd.DataFrame({"token_ids": ids, "same_ids": same, "round_trip": back})
-
-    return of_batch(text)
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                texts = [t or "" for t in part.column("text").to_pylist()]
+                ids, same = made.encode(texts)
+                back = [made.decode(i) == t for i, t in zip(ids, texts, strict=True)]
+                added = [pa.array(ids, pa.list_(pa.int32())), pa.array(same), pa.array(back)]
+                yield pa.RecordBatch.from_arrays([*part.columns, *added], [*part.schema.names, "token_ids", "same_ids", "round_trip"])
+
+    schema = T.StructType(rows.schema.fields + T.StructType.fromDDL(ENCODED).fields)
+    return rows.mapInArrow(encode, schema)

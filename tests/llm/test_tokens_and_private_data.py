@@ -46,7 +46,7 @@ def unigram_model() -> bytes:
 
 def test_codec_equals_sentencepiece(spark, model):
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "i int, text string")
-    rows = frame.select("i", sentencepiece_codec.encoded(F.col("text"), model).alias("e")).select("i", "e.*").collect()
+    rows = sentencepiece_codec.encode_texts(frame.withColumn("same_ids", F.lit("clash")), model).collect()
     original = sentencepiece.SentencePieceProcessor(model_proto=model)
     assert {r.i: r.token_ids for r in rows} == {i: original.encode(t or "") for i, t in enumerate(TEXTS)}
     assert all(r.same_ids and r.round_trip for r in rows)
