@@ -41,8 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add token ids, whether SentencePiece gives the same, and whether decoding restores the text."""
-    found = sentencepiece_codec.encoded(F.col("text"), read_tokenizer("piece_bpe_32k.model"))
-    return docs.select("*", found.alias("encoded")).select(*docs.columns, "encoded.*")
+    return sentencepiece_codec.encode_texts(docs, read_tokenizer("piece_bpe_32k.model"))
 
 
 STAGES = [
