@@ -170,3 +170,8 @@ def incremental_activity_partition(spark: SparkSession, base: str, day: dt.date
     todays = a.fct_activity_events(a.stg_activity_events(ev.where(F.col("_partition_date") == day)))
     merge_into_table(spark, table, todays, ["event_id"], "_partition_date")
     return read_table(spark, table).select("event_id", "event_type", "event_date", "event_category", "_partition_date")
+
+
+def contributor_activity_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Who, or what, is active: events by category per contributor and load date."""
+    return a.contributor_activity(_fct(spark, base))

@@ -138,6 +138,11 @@ def device_reading_gaps(spark: SparkSession, base: str) -> DataFrame:
     return g.device_reading_gaps(facts)
 
 
+def device_outage_daily_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Sensor outages per device and reading day."""
+    return g.device_outages_by_day(_fct(spark, base))
+
+
 def check_reading_rule_violations(spark: SparkSession, base: str) -> DataFrame:
     return g.reading_rule_violations(_fct(spark, base))
 

@@ -250,3 +250,20 @@ def daily_activity_consistency(daily: DataFrame, fct: DataFrame) -> DataFrame:
     return aggregate_consistency(
         daily, "activity_date", "total_events", fct, "event_date", F.count(F.lit(1)), key="activity_date"
     )
+
+
+def contributor_activity(fct: DataFrame) -> DataFrame:
+    """Events by category per contributor and load date, and the share of bots among that date's accounts.
+
+    A bot's name ends in `[bot]`. Events without a name are one group and no account.
+    """
+    categories = [*EVENT_CATEGORIES, "other"]
+    people = fct.groupBy("actor_username", "_partition_date").agg(
+        F.count(F.lit(1)).alias("total_events"),
+        *[F.count_if(F.col("event_category") == c).alias(f"{c}_events") for c in categories],
+    )
+    people = people.withColumn("is_bot", F.col("actor_username").endswith("[bot]"))
+    shares = people.groupBy("_partition_date").agg(F.avg(F.col("is_bot").cast("int")).alias("bot_account_share"))
+    return people.join(shares, "_partition_date").select(
+        "actor_username", "_partition_date", "is_bot", "total_events", *[f"{c}_events" for c in categories], "bot_account_share"
+    )

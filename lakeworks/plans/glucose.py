@@ -525,6 +525,17 @@ def device_reading_gaps(facts: DataFrame, minutes: int = 15) -> DataFrame:
     )
 
 
+def device_outages_by_day(fct: DataFrame, minutes: int = 15) -> DataFrame:
+    """Gaps of more than `minutes` before each device's readings of a day, and their total minutes.
+
+    A gap counts in full on the day of the reading that ends it. Days without gaps have zeros.
+    """
+    gap = F.when(F.col("minutes_since_last_reading") > minutes, F.col("minutes_since_last_reading"))
+    return fct.groupBy("device", "reading_date").agg(
+        F.count(gap).alias("gap_count"), F.coalesce(F.sum(gap), F.lit(0)).cast("long").alias("gap_minutes")
+    )
+
+
 def reading_rule_violations(fct: DataFrame, jump: int = 100, within_minutes: int = 5) -> DataFrame:
     """Readings that jump more than `jump` mg/dL within `within_minutes` of the previous one."""
     c, m = F.col("glucose_change_mg_dl"), F.col("minutes_since_last_reading")
