@@ -18,6 +18,7 @@ from lakeworks.llm import (
     weak_rules,
     winnowing,
 )
+from lakeworks.llm.staging import stage
 
 BASE_SECRETS = ["assign", "access", "hex"]
 
@@ -42,7 +43,8 @@ def drop_page_boilerplate(spark: SparkSession, base: str) -> DataFrame:
     pages = spark.read.parquet(f"{base}/pages.parquet").select(
         "page_id", F.lower(F.regexp_extract("url", r"^\w+://(?:[^/@]*@)?([^/:?#]+)", 1)).alias("host"), site_lines.html_lines(F.col("html")).alias("text")
     )
-    return site_lines.drop_site_boilerplate(pages.withColumn("host", F.nullif("host", F.lit(""))), "host")
+    pages = stage(pages.withColumn("host", F.nullif("host", F.lit(""))), "page-text")  # read twice, extracted once
+    return site_lines.drop_site_boilerplate(pages, "host")
 
 
 def encode_documents(spark: SparkSession, base: str, model: str = "piece_bpe_32k.model") -> DataFrame:
