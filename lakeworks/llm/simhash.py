@@ -73,14 +73,17 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """Return (doc_id, fingerprint, component_id) for each row of `docs` (doc_id, text).
+    """Return (doc_id, fingerprint, component_id, group, text_hash) for each row of `docs` (doc_id, text).
 
     Documents are linked if their fingerprints differ in at most `max_bits` bits; component_id is the
     smallest doc_id that links reach, the document itself included. Copies share a fingerprint, so
     only distinct fingerprints are compared. Null and empty texts have fingerprint zero and are
-    linked like any others; repeated rows stay repeated; other columns are ignored.
+    linked like any others; repeated rows stay repeated; other columns are ignored. `group` is a number that
+    only the group's documents have, also where none of them has an id, and `text_hash` tells apart texts
+    with the same id.
     """
-    marked = stage(docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("fingerprint")), "simhash")
+    prints = fingerprints(F.col("text"), shingle_words).alias("fingerprint")
+    marked = stage(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), prints), "simhash")
     first = stage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash")
     roots = connected_components(close_pairs(first.select("fingerprint"), max_bits))
     rooted = stage(
@@ -90,9 +93,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
         "simhash",
     )
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return marked.join(rooted.join(groups, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
-    )
+    named = rooted.join(groups, "root").select("fingerprint", "component_id", F.col("root").alias("group"))
+    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", "group", "text_hash")
 
 
 def _signed(number: int) -> int:

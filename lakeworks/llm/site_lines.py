@@ -23,12 +23,16 @@ def html_lines(html: Column) -> Column:
     )
 
 
-def drop_site_boilerplate(pages: DataFrame, site: str, max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def drop_site_boilerplate(
+    pages: DataFrame, site: str, max_ratio: float = 0.1, min_pages: int = 5, max_cut: float = 1.0
+) -> DataFrame:
     """Drop from `text` the lines that over `max_ratio` of the pages of the same `site` carry.
 
     A line counts once for each page, and only from `min_pages` pages on, so that a site of few pages
     keeps its text. Blank lines stay. Returns all rows and columns of `pages`, with `text`
     shortened; a null text or a page without a site stays as it is. Lines are compared by 64-bit hash.
+    A page that would lose over `max_cut` of its characters stays whole: set it below 1 where many pages
+    are copies of one another, whose own lines are then as frequent as boilerplate.
 
     A site has at most (mean lines of a page) / `max_ratio` such lines, however many pages it has, so they
     travel as one short array for each site, and pages are only read, never regrouped by line.
@@ -54,5 +58,7 @@ def drop_site_boilerplate(pages: DataFrame, site: str, max_ratio: float = 0.1, m
         ),
         "\n",
     )
-    text = F.when(F.col("dropped").isNull(), F.col("page.text")).otherwise(kept)
+    rows = rows.select("page", F.when(F.col("dropped").isNull(), F.col("page.text")).otherwise(kept).alias("kept"))
+    too_short = F.length("kept") < (1 - max_cut) * F.length("page.text")
+    text = F.when(too_short, F.col("page.text")).otherwise(F.col("kept")) if max_cut < 1 else F.col("kept")
     return rows.select(*[text.alias(c) if c == "text" else F.col("page")[c].alias(c) for c in pages.columns])
