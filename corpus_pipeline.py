@@ -6,7 +6,7 @@ doc_id, text, lang, source and n_chars, and at the end the token ids as well.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.llm import sentencepiece_codec, simhash, site_lines, weak_rules, winnowing
@@ -20,23 +20,35 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that over a tenth of a source's documents carry; every document stays."""
-    return site_lines.drop_site_boilerplate(docs, "source").withColumn("n_chars", F.length("text").cast("long"))
+    """Cut lines that over a tenth of a source's documents carry; every document stays.
+
+    A document that would lose over half of its text is one of many copies, and is left to the next stage.
+    """
+    cut = site_lines.drop_site_boilerplate(docs, "source", max_cut=0.5)
+    return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, and one of repeated rows."""
+    """Keep the document with the smallest id of each near-duplicate group, and one of repeated rows.
+
+    A document without an id stays only where its group has no other.
+    """
     groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_bits=2)
-    first = stage(groups.where("doc_id = component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first")
+    first = stage(groups.groupBy("group").agg(least).select("first.doc_id", "first.text_hash"), "near-duplicates")
+    return docs.join(first, _same_document(docs, first), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat ten words in a row, or a whole shorter item, of the benchmark."""
     found = winnowing.contaminated_words(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    leaks = stage(found.where("n_hit > 0").select(F.col("doc_id").alias("leak_id"), "text_hash").distinct(), "benchmark-leaks")
-    same = docs["doc_id"].eqNullSafe(leaks["leak_id"]) & (F.xxhash64(docs["text"]) == leaks["text_hash"])
-    return docs.join(leaks, same, "left_anti")
+    leaks = stage(found.where("n_hit > 0").select("doc_id", "text_hash").distinct(), "benchmark-leaks")
+    return docs.join(leaks, _same_document(docs, leaks), "left_anti")
+
+
+def _same_document(docs: DataFrame, marked: DataFrame) -> Column:
+    """True where a row of `marked` (doc_id, text_hash) means the document; ids may be null or repeated."""
+    return docs["doc_id"].eqNullSafe(marked["doc_id"]) & (F.xxhash64(docs["text"]) == marked["text_hash"])
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
