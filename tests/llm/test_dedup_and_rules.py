@@ -129,6 +129,13 @@ def test_site_lines(spark):
     assert site_lines.drop_site_boilerplate(pages.limit(0), "host").columns == pages.columns
 
 
+def test_copied_pages_can_stay_whole(spark):
+    rows = ["menu\na story told by many pages"] * 6 + [f"menu\nstory {i} of its own" for i in range(6)]
+    pages = spark.createDataFrame([(i, "a", t) for i, t in enumerate(rows)], "page int, host string, text string")
+    kept = {r.page: r.text for r in site_lines.drop_site_boilerplate(pages, "host", max_cut=0.5).collect()}
+    assert kept == {i: t if i < 6 else t.removeprefix("menu\n") for i, t in enumerate(rows)}
+
+
 def test_html_lines(spark):
     html = "<html><style>p{}</style><p>One <b>bold</b> word</p><!-- <p>no</p> --><div>two<br>three</div><script>x('<p>')</script>"
     frame = spark.createDataFrame([(html,), (None,)], "html string").select(site_lines.html_lines("html").alias("t"))
