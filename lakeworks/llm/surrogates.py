@@ -20,9 +20,12 @@ GIVEN_NAMES = {
     ("cyrillic", "female"): "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана".split(),
 }
 TITLES = {
-    "male": "Mr Herr Herrn Monsieur Señor Господин".split(),
-    "female": "Mrs Ms Miss Frau Madame Mademoiselle Señora Señorita Госпожа".split(),
+    "male": "Mr Sir Herr Herrn Monsieur Señor Sr Господин".split(),
+    "female": "Mrs Ms Miss Lady Dame Frau Madame Mme Mademoiselle Mlle Señora Sra Señorita Госпожа".split(),
+    "either": "Dr Doctor Doktor Docteur Doctora Prof Professor Professeur Profesor Profesora Доктор Профессор".split(),
 }
+#: Words in lower case that may stand before a surname; the last four only after another one.
+PARTICLES = "de del della di da dos das du la le van von bin ibn bint las los der den".split()
 #: One syllable for each hexadecimal digit, to build surnames that no list has to hold.
 SYLLABLES = {
     "latin": "ba co di fa go he ki lo ma ne po ra su ti vo ze".split(),
@@ -31,12 +34,17 @@ SYLLABLES = {
 
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _TITLE = "|".join(title for titles in TITLES.values() for title in titles)
-_CAPITALISED = r"\p{Lu}[\p{L}'’-]*\p{L}"
+_INITIALS = r"(?:\p{Lu}\.)+|\p{Lu}"
+#: A word of two letters or more, without the 's of a genitive.
+_CAPITALISED = r"\p{Lu}(?:(?!['’]s(?!\p{L}))['’-]?\p{L})++"
+_SURNAME = rf"(?:(?:{'|'.join(PARTICLES[:-4])}) (?:(?:la|las|los|der|den) )?)?(?:d['’]|al-|el-)?{_CAPITALISED}"
+#: Given names and initials, then up to three more names, of which none starts another person's name.
+_FULL_NAME = rf"(?:(?:{_GIVEN}|{_INITIALS}) ){{0,4}}{_SURNAME}(?: (?!(?:{_GIVEN}|{_TITLE})(?!\p{{L}}))(?:(?:{_INITIALS}) ){{0,3}}{_SURNAME}){{0,2}}"
 
 #: Patterns of each kind of personal data; where two match at the same place, the first counts. Each starts
 #: with a test of one character, since most places in a text start none of them.
 PATTERNS = {
-    "name": rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:{_TITLE})\.? (?:{_CAPITALISED} )?|(?:{_GIVEN}) ){_CAPITALISED}",
+    "name": rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:(?:{_TITLE})\.? )+|(?:{_GIVEN}) ){_FULL_NAME}",
     "email": r"(?=[\w.%+-])(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)++",
     "ip": r"(?=\d)(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "card": r"(?=\d)(?<![\d+])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
@@ -58,11 +66,50 @@ def has_personal_data(text: Column) -> Column:
     return F.coalesce(found, F.lit(False))
 
 
+def pattern_of(text: Column) -> Column:
+    """The pattern of all personal data in `text`: `ANY`, and the surnames found in it where they stand alone."""
+    names = F.regexp_extract_all(text, F.lit(PATTERNS["name"]), F.lit(0))
+    surnames = F.flatten(F.transform(names, lambda name: F.filter(_words(name), lambda w: w["role"] == "surname")["value"]))
+    spellings = F.array_distinct(F.flatten(F.transform(surnames, lambda s: F.array(s, F.upper(s), F.initcap(s)))))
+    alone = F.concat(F.lit(r"|(?<!\p{L})(?:"), F.array_join(spellings, "|"), F.lit(r")(?!\p{L})"))
+    return F.concat(F.lit(ANY), F.when(F.size(spellings) > 0, alone).otherwise(""))
+
+
+def _words(name: Column) -> Column:
+    """The words of a name as (value, role, gender): title, particle, initial, given or surname.
+
+    Only a given name has a gender, that of the title before it, or null.
+    """
+    words = F.split(name, " ")
+
+    def is_title(word: Column, *genders: str) -> Column:
+        return F.rtrim(word, F.lit(".")).isin([title for g in genders or TITLES for title in TITLES[g]])
+
+    listed = [given for names in GIVEN_NAMES.values() for given in names]
+    gender = F.when(F.exists(words, lambda w: is_title(w, "female")), "female").when(
+        F.exists(words, lambda w: is_title(w, "male")), "male"
+    )
+
+    def described(word: Column, place: Column) -> Column:
+        first = (place == 0) | is_title(F.get(words, place - 1))
+        role = (
+            F.when(place == F.size(words) - 1, "surname")
+            .when(is_title(word), "title")
+            .when(word.isin(PARTICLES), "particle")
+            .when(word.rlike(f"^(?:{_INITIALS})$"), "initial")
+            .when(first & ~F.get(words, place + 1).isin(PARTICLES) | F.initcap(word).isin(listed), "given")
+            .otherwise("surname")
+        )
+        return F.struct(word.alias("value"), role.alias("role"), F.when(role == "given", gender).alias("gender"))
+
+    return F.transform(words, described)
+
+
 def identified(mentions: DataFrame) -> DataFrame:
     """Add to each mention (`value`) its `kind` and its `identity`, which all mentions of an entity share.
 
-    That is the address in lower case, the last ten digits of a phone number, the digits of other numbers, or
-    the surname. `script` tells how a surname is written.
+    That is the address in lower case, the last ten digits of a phone number, or the digits of other numbers.
+    A name becomes a row for each of its words, numbered by `part`, with the word in lower case as its identity.
     """
     value, digits = F.col("value"), F.regexp_replace("value", r"\D", "")
     kind = (
@@ -74,12 +121,16 @@ def identified(mentions: DataFrame) -> DataFrame:
         .otherwise("card")
     )
     identity = (
-        F.when(F.col("kind").isin("email", "ip"), F.lower(value))
-        .when(F.col("kind") == "name", F.lower(F.substring_index(value, " ", -1)))
+        F.when(F.col("kind").isin("email", "ip", "name"), F.lower(value))
         .when(F.col("kind") == "phone", F.right(digits, F.lit(10)))
         .otherwise(digits)
     )
-    return mentions.withColumn("kind", kind).withColumn("identity", identity)
+    none = F.lit(None).cast("string")
+    whole = F.array(F.struct(value.alias("value"), none.alias("role"), none.alias("gender")))
+    others = [c for c in mentions.columns if c != "value"]
+    parts = F.when(F.col("kind") == "name", _words(value)).otherwise(whole)
+    split = mentions.withColumn("kind", kind).select(*others, "kind", F.posexplode(parts).alias("part", "word"))
+    return split.select(*others, "kind", "part", "word.*").withColumn("identity", identity)
 
 
 def _is_cyrillic(value: str) -> Column:
@@ -147,53 +198,61 @@ def _in_format_of_number() -> Column:
     )
 
 
+def _step(key: str, use: str, size: int) -> int:
+    """A keyed number from 1 to `size` - 1, by which a list of `size` entries is turned."""
+    return 1 + int.from_bytes(hashlib.sha256(f"{key}|{use}".encode()).digest()[:4]) % (size - 1)
+
+
 def _given_name(key: str) -> Column:
-    """A given name for the column `given`, of the same gender and script; null stays null.
+    """A given name for the given name `value`, of the same gender and script.
 
-    Each list is turned by a keyed step, so different names stay different. The gender of a name in no list
-    is that of the title before it.
+    Each list is turned by a keyed step, so different names stay different.
     """
-    step = int.from_bytes(hashlib.sha256(f"{key}|given".encode()).digest()[:4])
-    female = F.col("title").isin(TITLES["female"])
+    female = F.coalesce("gender", "usual_gender") == "female"
     known, unknown = F.lit(None).cast("string"), F.lit(None).cast("string")
     for (script, gender), names in GIVEN_NAMES.items():
-        turn = 1 + step % (len(names) - 1)
+        turn = _step(key, "given", len(names))
         turned = F.array(*[F.lit(name) for name in names[turn:] + names[:turn]])
-        place = F.array_position(F.array(*map(F.lit, names)), F.col("given")).cast("int")
-        known = F.when(F.col("given").isin(names), F.get(turned, place - 1)).otherwise(known)
-        alike = (_is_cyrillic("given") == F.lit(script == "cyrillic")) & (female == F.lit(gender == "female"))
-        place = F.pmod(F.xxhash64(F.lit(key), "given"), F.lit(len(names))).cast("int")
+        place = F.array_position(F.array(*map(F.lit, names)), F.initcap("value")).cast("int")
+        known = F.when(place > 0, F.get(turned, place - 1)).otherwise(known)
+        alike = (_is_cyrillic("value") == F.lit(script == "cyrillic")) & (F.coalesce(female, F.lit(False)) == F.lit(gender == "female"))
+        place = F.pmod(F.xxhash64(F.lit(key), "identity"), F.lit(len(names))).cast("int")
         unknown = F.when(alike, F.get(turned, place)).otherwise(unknown)
     return F.coalesce(known, unknown)
 
 
+def _initials(key: str) -> Column:
+    """The initials `value` with each letter moved on by a keyed step in its alphabet."""
+    moved = F.col("value")
+    for letters in ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ"):
+        turn = _step(key, "initial", len(letters))
+        moved = F.translate(moved, letters, letters[turn:] + letters[:turn])
+    return moved
+
+
 def rendered(mentions: DataFrame, key: str) -> DataFrame:
     """Add `new`, the replacement `drawn` in the format of the mention `value`.
 
-    Numbers keep their spaces, signs and country code. Names keep their title and use of capitals.
+    Numbers keep their spaces, signs and country code. Names keep their titles, particles and use of capitals.
     """
-    tokens = F.split("value", " ")
-    titles = [title for names in TITLES.values() for title in names]
-    first, last = F.get(tokens, F.lit(0)), F.element_at(tokens, -1)
-    title = F.regexp_replace(first, r"\.$", "")
-    parts = mentions.withColumn("title", F.when(title.isin(titles), title)).withColumn(
-        "given", F.when(F.col("title").isNull(), first).when(F.size(tokens) > 2, F.get(tokens, F.lit(1)))
-    )
-    surname = F.when(F.upper(last) == last, F.upper("drawn")).otherwise(F.initcap("drawn"))
-    name = F.concat_ws(" ", F.when(F.col("title").isNotNull(), first), _given_name(key), surname)
+    value, role = F.col("value"), F.col("role")
+    word = F.when(role == "given", _given_name(key)).otherwise(F.initcap("drawn"))
     new = (
-        F.when(F.col("kind") == "name", name)
+        F.when(role.isin("title", "particle"), value)
+        .when(role == "initial", _initials(key))
+        .when(F.col("kind") == "name", F.when(F.upper(value) == value, F.upper(word)).otherwise(word))
         .when(F.col("kind").isin("email", "ip"), F.col("drawn"))
         .otherwise(_in_format_of_number())
     )
-    return parts.withColumn("new", new)
+    return mentions.withColumn("new", new)
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Replace personal data in `text`; all rows and other columns of `docs` (doc_id, text, ...) stay.
 
     Found are e-mail and IP addresses, card, phone and identity numbers, and names after a title or
-    a known given name. Under one `key`, an entity has the same replacement in every document and format, and
+    a known given name, with middle names, initials and particles. The surnames of such names are also replaced
+    where they stand alone in the same text. Under one `key`, an entity has the same replacement in every document and format, and
     different entities have different ones. Without the key, replacements can't be traced back. Null
     and empty texts, and texts without personal data, stay as they are.
 
@@ -203,18 +262,22 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     has_data = has_personal_data(F.col("text"))
     mentions = docs.where(has_data).select(
         *[column.alias(name) for name, column in ids.items()],
-        F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("place", "value"),
+        F.posexplode(F.regexp_extract_all("text", pattern_of(F.col("text")), F.lit(0))).alias("place", "value"),
     )
     mentions = stage(identified(mentions.distinct()), "surrogates")
-    entities = stage(mentions.select("kind", "identity").distinct(), "surrogates")
-    replaced = rendered(mentions.join(distinct_replacements(entities, key), ["kind", "identity"]), key)
-    news = replaced.groupBy(*ids).agg(F.sort_array(F.collect_list(F.struct("place", "new")))["new"].alias("news"))
-    news = stage(news.select(F.struct(*ids).alias("id"), "news"), "surrogates")
+    entities = stage(mentions.groupBy("kind", "identity").agg(F.max("gender").alias("usual_gender")), "surrogates")
+    drawn = distinct_replacements(entities.select("kind", "identity"), key).join(entities, ["kind", "identity"])
+    replaced = rendered(mentions.join(drawn, ["kind", "identity"]), key)
+    # No mention holds a line break, so one can stand before each.
+    piece = F.concat(F.when(F.col("part") == 0, "\n").otherwise(" "), "new").alias("piece")
+    pieces = F.sort_array(F.collect_list(F.struct("place", "part", piece)))["piece"]
+    news = replaced.groupBy("doc_id", "text_hash").agg(F.split(F.array_join(pieces, ""), "\n").alias("news"))
+    news = stage(news.select(F.struct("doc_id", "text_hash").alias("id"), F.slice("news", 2, F.size("news")).alias("news")), "surrogates")
 
     touched = docs.where(has_data).select(
         F.struct("*").alias("document"), F.struct(*[c.alias(n) for n, c in ids.items()]).alias("id")
     )
-    between = F.split("document.text", ANY)
+    between = F.split("document.text", pattern_of(F.col("document.text")))
     text = F.array_join(F.zip_with(between, "news", lambda old, new: F.concat(old, F.coalesce(new, F.lit("")))), "")
     joined = touched.join(news, touched["id"].eqNullSafe(news["id"]))
     changed = joined.select(*[text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])

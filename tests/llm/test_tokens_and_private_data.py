@@ -169,6 +169,22 @@ def test_surrogates_keep_format_identity_and_difference(spark):
     assert surrogates.replace_personal_data(docs.limit(0), "a key").count() == 0
 
 
+def test_full_names_and_later_surnames_are_replaced(spark):
+    rows = [
+        "John Fitzgerald Kennedy spoke. Kennedy said so; KENNEDY left, and Kennedy's car too.",
+        "John F. Kennedy and Carlos de la Cruz met Prof. Dr. Weber. Cruz and Weber agreed.",
+        "Kennedy is a name that nobody bears in this text.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "a key").collect()}
+    first = re.fullmatch(r"(\w+) (\w+) (\w+) spoke\. (\w+) said so; (\w+) left, and (\w+)'s car too\.", texts[0])
+    second = re.fullmatch(r"(\w+) (\w)\. (\w+) and (\w+) de la (\w+) met Prof\. Dr\. (\w+)\. (\w+) and (\w+) agreed\.", texts[1])
+    assert first[3] == first[4] == first[5].capitalize() == first[6] == second[3]
+    assert first[1] == second[1] != "John" and second[2] != "F" and second[4] != "Carlos"
+    assert second[5] == second[7] and second[6] == second[8] and texts[2] == rows[2]
+    assert not re.search("(?i)kennedy|fitzgerald|cruz|weber", texts[0] + texts[1])
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     numbers = spark.createDataFrame([("card", f"{i:03d}") for i in range(0, 1000, 3)], "kind string, identity string")
     rows = surrogates.distinct_replacements(numbers, "a key").collect()
