@@ -206,19 +206,18 @@ def _step(key: str, use: str, size: int) -> int:
 def _given_name(key: str) -> Column:
     """A given name for the given name `value`, of the same gender and script.
 
-    Each list is turned by a keyed step, so different names stay different.
+    Each list is turned by a keyed step, so different names stay different. A name
+    in no list is `drawn`, which no other name shares, with an ending of its gender.
     """
     female = F.coalesce("gender", "usual_gender") == "female"
-    known, unknown = F.lit(None).cast("string"), F.lit(None).cast("string")
-    for (script, gender), names in GIVEN_NAMES.items():
+    latin = F.when(female, "ia").otherwise("us")
+    given = F.initcap(F.concat("drawn", F.when(_is_cyrillic("value"), F.when(female, "мила").otherwise("мир")).otherwise(latin)))
+    for names in GIVEN_NAMES.values():
         turn = _step(key, "given", len(names))
         turned = F.array(*[F.lit(name) for name in names[turn:] + names[:turn]])
         place = F.array_position(F.array(*map(F.lit, names)), F.initcap("value")).cast("int")
-        known = F.when(place > 0, F.get(turned, place - 1)).otherwise(known)
-        alike = (_is_cyrillic("value") == F.lit(script == "cyrillic")) & (F.coalesce(female, F.lit(False)) == F.lit(gender == "female"))
-        place = F.pmod(F.xxhash64(F.lit(key), "identity"), F.lit(len(names))).cast("int")
-        unknown = F.when(alike, F.get(turned, place)).otherwise(unknown)
-    return F.coalesce(known, unknown)
+        given = F.when(place > 0, F.get(turned, place - 1)).otherwise(given)
+    return given
 
 
 def _initials(key: str) -> Column:

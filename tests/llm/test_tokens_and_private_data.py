@@ -185,6 +185,16 @@ def test_full_names_and_later_surnames_are_replaced(spark):
     assert not re.search("(?i)kennedy|fitzgerald|cruz|weber", texts[0] + texts[1])
 
 
+def test_unlisted_given_names_stay_distinct(spark):
+    names = [a + b + c for a in ("Ah", "Bil", "Far", "Tar") for b in ("a", "i", "o", "u") for c in ("med", "lan", "rik", "son")]
+    rows = [(i, f"Mr {name} Khan") for i, name in enumerate(names)] + [(98, "Dr Ahamed Khan"), (99, "Ms Ahamed Khan")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = {r.doc_id: r.text.split()[1:] for r in surrogates.replace_personal_data(docs, "a key").collect()}
+    assert len({tuple(texts[i]) for i in range(len(names))}) == len(names) and len({t[1] for t in texts.values()}) == 1
+    assert not {t[0] for t in texts.values()} & {*names, *sum(surrogates.GIVEN_NAMES.values(), [])}
+    assert texts[98] == texts[0] != texts[99]
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     numbers = spark.createDataFrame([("card", f"{i:03d}") for i in range(0, 1000, 3)], "kind string, identity string")
     rows = surrogates.distinct_replacements(numbers, "a key").collect()
