@@ -22,9 +22,9 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that over a tenth of a source's documents carry; every document stays.
 
-    A document that would lose over half of its text is one of many copies, and is left to the next stage.
+    Copies of a document count as one, so their own lines stay for the next stage to compare.
     """
-    cut = site_lines.drop_site_boilerplate(docs, "source", max_cut=0.5)
+    cut = site_lines.drop_site_boilerplate(docs, "source")
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -23,33 +23,27 @@ def html_lines(html: Column) -> Column:
     )
 
 
-def drop_site_boilerplate(
-    pages: DataFrame, site: str, max_ratio: float = 0.1, min_pages: int = 5, max_cut: float = 1.0
-) -> DataFrame:
+def drop_site_boilerplate(pages: DataFrame, site: str, max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
     """Drop from `text` the lines that over `max_ratio` of the pages of the same `site` carry.
 
-    A line counts once for each page, and only from `min_pages` pages on, so that a site of few pages
-    keeps its text. Blank lines stay. Returns all rows and columns of `pages`, with `text`
-    shortened; a null text or a page without a site stays as it is. Lines are compared by 64-bit hash.
-    A page that would lose over `max_cut` of its characters stays whole: set it below 1 where many pages
-    are copies of one another, whose own lines are then as frequent as boilerplate.
+    A line counts once for each distinct text, and only from `min_pages` texts on. Copies of a text, exact or
+    with some words changed, thus don't make its own lines frequent. Blank lines stay. Returns all rows
+    and columns of `pages`, with `text` shortened; a null text or a page without a site stays as it is. Lines are
+    compared by 64-bit hash.
 
     A site has at most (mean lines of a page) / `max_ratio` such lines, however many pages it has, so they
-    travel as one short array for each site, and pages are only read, never regrouped by line.
+    travel as one short array for each site, and whole texts are never regrouped by line.
     """
-    lines = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
-    seen = pages.select(
-        F.col(site).alias("site"), F.explode(F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))).alias("line")
-    )
-    common = seen.where("site is not null").groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-    totals = pages.groupBy(F.col(site).alias("site")).agg(F.count("*").alias("pages"))
-    dropped = stage(
-        common.join(totals, "site")
-        .where(F.col("n") > max_ratio * F.col("pages"))
-        .groupBy("site")
-        .agg(F.collect_list("line").alias("dropped")),
-        "site-lines",
-    )
+    keyed = pages.select(F.col(site).alias("site"), F.xxhash64("text").alias("text_hash"), _lines("text").alias("lines")).where("site is not null")
+    hashes = F.explode(F.transform("lines", lambda line: F.xxhash64(line))).alias("line")
+    seen = stage(keyed.select("site", "text_hash", hashes).distinct(), "site-lines")
+    texts = stage(keyed.select("site", "text_hash").distinct(), "site-lines")
+    dropped = _frequent_lines(seen, texts, max_ratio, min_pages)
+    copies = _changed_copies(keyed, dropped)
+    if not copies.isEmpty():
+        seen, texts = (table.join(copies, ["site", "text_hash"], "left_anti") for table in (seen, texts))
+        dropped = _frequent_lines(seen, texts, max_ratio, min_pages)
+
     rows = pages.select(F.struct("*").alias("page"), F.col(site).alias("site")).join(dropped, "site", "left")
     kept = F.array_join(
         F.filter(
@@ -58,7 +52,45 @@ def drop_site_boilerplate(
         ),
         "\n",
     )
-    rows = rows.select("page", F.when(F.col("dropped").isNull(), F.col("page.text")).otherwise(kept).alias("kept"))
-    too_short = F.length("kept") < (1 - max_cut) * F.length("page.text")
-    text = F.when(too_short, F.col("page.text")).otherwise(F.col("kept")) if max_cut < 1 else F.col("kept")
+    text = F.when(F.col("dropped").isNull(), F.col("page.text")).otherwise(kept)
     return rows.select(*[text.alias(c) if c == "text" else F.col("page")[c].alias(c) for c in pages.columns])
+
+
+def _lines(text: str) -> Column:
+    return F.filter(F.split(text, "\n"), lambda line: F.trim(line) != "")
+
+
+def _frequent_lines(seen: DataFrame, texts: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """Return (site, dropped), the lines that over `max_ratio` of a site's distinct texts carry."""
+    common = seen.groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+    totals = texts.groupBy("site").agg(F.count("*").alias("texts"))
+    frequent = common.join(totals, "site").where(F.col("n") > max_ratio * F.col("texts"))
+    return stage(frequent.groupBy("site").agg(F.collect_list("line").alias("dropped")), "site-lines")
+
+
+def _changed_copies(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Return (site, text_hash) of texts that are copies with some words changed.
+
+    Such a text consists mostly of frequent lines, and its other lines are changed versions of frequent lines: most
+    of their word pairs are found there. What a short page has between menu and footer is not.
+    """
+
+    def pairs(lines: str) -> Column:
+        def of_line(line: Column) -> Column:
+            words = F.split(F.trim(line), r"\s+")
+            return F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))
+
+        return F.explode(F.flatten(F.transform(lines, of_line))).alias("pair")
+
+    def is_frequent(line: Column) -> Column:
+        return F.array_contains("dropped", F.xxhash64(line))
+
+    parts = keyed.join(dropped, "site").select(
+        "site", "text_hash", F.filter("lines", is_frequent).alias("cut"), F.filter("lines", lambda line: ~is_frequent(line)).alias("own")
+    )
+    mostly_cut = F.length(F.array_join("own", "")) < F.length(F.array_join("cut", ""))
+    short = stage(parts.where(mostly_cut), "site-lines")
+    known = short.select("site", pairs("cut")).distinct().withColumn("known", F.lit(1))
+    own = short.select("site", "text_hash", pairs("own")).distinct().join(known, ["site", "pair"], "left")
+    found = own.groupBy("site", "text_hash").agg((2 * F.count("known") > F.count("*")).alias("copied"))
+    return stage(found.where("copied").select("site", "text_hash"), "site-lines")

@@ -129,11 +129,21 @@ def test_site_lines(spark):
     assert site_lines.drop_site_boilerplate(pages.limit(0), "host").columns == pages.columns
 
 
-def test_copied_pages_can_stay_whole(spark):
+def test_copied_pages_lose_only_boilerplate(spark):
     rows = ["menu\na story told by many pages"] * 6 + [f"menu\nstory {i} of its own" for i in range(6)]
     pages = spark.createDataFrame([(i, "a", t) for i, t in enumerate(rows)], "page int, host string, text string")
-    kept = {r.page: r.text for r in site_lines.drop_site_boilerplate(pages, "host", max_cut=0.5).collect()}
-    assert kept == {i: t if i < 6 else t.removeprefix("menu\n") for i, t in enumerate(rows)}
+    kept = {r.page: r.text for r in site_lines.drop_site_boilerplate(pages, "host").collect()}
+    assert kept == {i: t.removeprefix("menu\n") for i, t in enumerate(rows)}
+
+
+def test_changed_copies_and_short_pages_lose_only_boilerplate(spark):
+    story = [[f"w{line}x{i}" for i in range(12)] for line in range(8)]
+    menu = "home news sport weather about contact imprint and privacy"
+    copies = ["\n".join(" ".join(f"new{c}" if (line, i) == (c % 8, 5) else w for i, w in enumerate(ws)) for line, ws in enumerate(story)) for c in range(20)]
+    texts = copies + [f"item{i} costs{i}" for i in range(20)]
+    pages = spark.createDataFrame([(i, "a", f"{menu}\n{t}") for i, t in enumerate(texts)], "page int, host string, text string")
+    kept = {r.page: r.text for r in site_lines.drop_site_boilerplate(pages, "host").collect()}
+    assert kept == dict(enumerate(texts))
 
 
 def test_html_lines(spark):
