@@ -23,11 +23,11 @@ def html_lines(html: Column) -> Column:
     )
 
 
-def drop_site_boilerplate(pages: DataFrame, site: str, max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def drop_site_boilerplate(pages: DataFrame, site: str, max_ratio: float = 0.1) -> DataFrame:
     """Drop from `text` the lines that over `max_ratio` of the pages of the same `site` carry.
 
-    A line counts once for each distinct text, and only from `min_pages` texts on. Copies of a text, exact or
-    with some words changed, thus don't make its own lines frequent. Blank lines stay. Returns all rows
+    A line counts once for each distinct text; one that a single text carries always stays. Copies of a text, exact
+    or with some words changed, thus don't make its own lines frequent. Blank lines stay. Returns all rows
     and columns of `pages`, with `text` shortened; a null text or a page without a site stays as it is. Lines are
     compared by 64-bit hash.
 
@@ -38,11 +38,11 @@ def drop_site_boilerplate(pages: DataFrame, site: str, max_ratio: float = 0.1, m
     hashes = F.explode(F.transform("lines", lambda line: F.xxhash64(line))).alias("line")
     seen = stage(keyed.select("site", "text_hash", hashes).distinct(), "site-lines")
     texts = stage(keyed.select("site", "text_hash").distinct(), "site-lines")
-    dropped = _frequent_lines(seen, texts, max_ratio, min_pages)
+    dropped = _frequent_lines(seen, texts, max_ratio)
     copies = _changed_copies(keyed, dropped)
     if not copies.isEmpty():
         seen, texts = (table.join(copies, ["site", "text_hash"], "left_anti") for table in (seen, texts))
-        dropped = _frequent_lines(seen, texts, max_ratio, min_pages)
+        dropped = _frequent_lines(seen, texts, max_ratio)
 
     rows = pages.select(F.struct("*").alias("page"), F.col(site).alias("site")).join(dropped, "site", "left")
     kept = F.array_join(
@@ -60,9 +60,9 @@ def _lines(text: str) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: F.trim(line) != "")
 
 
-def _frequent_lines(seen: DataFrame, texts: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """Return (site, dropped), the lines that over `max_ratio` of a site's distinct texts carry."""
-    common = seen.groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+def _frequent_lines(seen: DataFrame, texts: DataFrame, max_ratio: float) -> DataFrame:
+    """Return (site, dropped), the lines that two or more, and over `max_ratio`, of a site's distinct texts carry."""
+    common = seen.groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") > 1)
     totals = texts.groupBy("site").agg(F.count("*").alias("texts"))
     frequent = common.join(totals, "site").where(F.col("n") > max_ratio * F.col("texts"))
     return stage(frequent.groupBy("site").agg(F.collect_list("line").alias("dropped")), "site-lines")

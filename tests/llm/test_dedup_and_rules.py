@@ -129,6 +129,13 @@ def test_site_lines(spark):
     assert site_lines.drop_site_boilerplate(pages.limit(0), "host").columns == pages.columns
 
 
+def test_small_sites_lose_boilerplate_too(spark):
+    rows = [("a", f"story {i}\nfooter") for i in range(4)] + [("b", f"story {i}" + "\nseldom" * (i < 3)) for i in range(30)]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page int, host string, text string")
+    kept = {r.page: r.text for r in site_lines.drop_site_boilerplate(pages, "host").collect()}
+    assert kept == {i: t.removesuffix("\nfooter") for i, (_, t) in enumerate(rows)}
+
+
 def test_copied_pages_lose_only_boilerplate(spark):
     rows = ["menu\na story told by many pages"] * 6 + [f"menu\nstory {i} of its own" for i in range(6)]
     pages = spark.createDataFrame([(i, "a", t) for i, t in enumerate(rows)], "page int, host string, text string")
