@@ -103,6 +103,8 @@ class Codec:
         self.known.update((w, np.array(i, np.int32).tobytes()) for w, i in zip(new, ids, strict=True))
         self.differing.update(w for w, a, b in zip(new, ids, self._by_original(new), strict=True) if a != b)
         token_ids = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
+        if not self.only_marks:  # words are normalised already, so only whole texts test the normaliser
+            return token_ids, [a.tolist() == b for a, b in zip(token_ids, self.original.encode(texts), strict=True)]
         return token_ids, [not self.differing or self.differing.isdisjoint(words) for words in split]
 
     def _by_original(self, words: list[str]) -> list[list[int]]:

@@ -60,6 +60,15 @@ def test_codec_rebuilds_unigram_models():
     assert [made.decode(i) for i in ids] == texts
 
 
+def test_parity_covers_the_normaliser():
+    proto = spec.ModelProto.FromString(unigram_model())
+    proto.normalizer_spec.remove_extra_whitespaces = True
+    made = sentencepiece_codec.Codec(proto.SerializeToString())
+    assert made.encode(["ab  abc", " a b "])[1] == [True, True]
+    made.normalizer = sentencepiece_codec.Codec(unigram_model()).normalizer  # keeps all spaces
+    assert made.encode(["ab  abc", "a b"])[1] == [False, True]
+
+
 def test_edited_trees_equal_full_encoding(spark):
     ranks = read_tokenizer("byte_bpe_50k.tiktoken")
     rng = random.Random(1)
