@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.llm import (
+    compression_language,
+    fill_in_middle,
     kd_shards,
     lattice_lm,
+    phrase_mining,
     secret_scan,
     sentencepiece_codec,
     simhash,
@@ -116,3 +119,32 @@ def find_secrets(spark: SparkSession, base: str) -> DataFrame:
 
     base_spans = F.filter("found", lambda s: s["kind"].isin(BASE_SECRETS))
     return found.select("doc_id", *map(count, BASE_SECRETS), F.sha2(places(base_spans), 256).alias("base_sha256"), places(F.col("found")).alias("spans"))
+
+
+def mine_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2000 phrases of each language that hold together most, from exact counts over all documents."""
+    return phrase_mining.collocations(phrase_mining.frequent_phrases(documents(spark, base)))
+
+
+def rearrange_documents(spark: SparkSession, base: str) -> DataFrame:
+    """All documents as fill-in-the-middle samples: their form, lengths, and digests of the sample and the restored text."""
+    made = documents(spark, base).select("doc_id", fill_in_middle.fill_in_middle(F.col("text"), F.col("doc_id")).alias("made"))
+    back = fill_in_middle.restored(F.col("made.output"), F.col("made.form"))
+    return made.select(
+        "doc_id",
+        "made.n",
+        "made.form",
+        "made.prefix_chars",
+        "made.middle_chars",
+        F.sha2("made.output", 256).alias("output_sha256"),
+        F.sha2(back, 256).alias("restored_sha256"),
+    )
+
+
+def identify_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of all documents; one in three, by a hash of the id, is held out from learning."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    docs = documents(spark, base)
+    samples = compression_language.sample_languages(docs.where(~held_out))
+    guessed = docs.select("doc_id", held_out.alias("held_out"), compression_language.language_of(F.col("text"), samples).alias("guess"))
+    return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score", "guess.clear")
