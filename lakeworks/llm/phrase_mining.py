@@ -1,13 +1,14 @@
 """Frequent phrases by Toivonen's method, and the collocations among them.
 
-A sample proposes frequent words and phrases. The full pass then counts, exactly, every phrase whose parts
-are all proposed: the proposed phrases themselves and those on their border. Where a phrase outside the proposal turns out to
-be frequent, another pass counts the longer phrases that this makes possible, until none is left.
+A sample proposes frequent words and phrases. The full pass then counts every phrase whose parts are all
+proposed: the proposed phrases themselves and those on their border. Where a phrase outside the proposal turns out to
+be frequent, another pass counts the longer phrases that this makes possible, until none is left. These passes count
+64-bit hashes, which can't miss a phrase; a last one counts the texts of the frequent phrases, so that all numbers are exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,121 +27,128 @@ FOLD = bytes.maketrans(
     b"abcdefghijklmnopqrstuvwxyz" + BREAK * 9 + b" ",
 )
 BYTES_AT_ONCE = 4 << 20
-#: Turns a sum of hashes into an order-dependent one (the golden ratio in 64 bits, odd).
+#: Makes the hash of a phrase depend on the order of its words (the golden ratio in 64 bits, odd).
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
-COUNTS = "lang string, phrase string, n long"
+LONGEST = np.uint64(1)
 
 
 class PhraseSet:
-    """A set of phrases as one bit per hash, of fixed size however many there are.
+    """A set of phrases as one bit for each hash, of fixed size however many there are.
 
-    Now and then it takes a phrase for a member that is none. Such a phrase is counted without need, and
-    all counts stay exact. With more phrases than bits, everything is counted.
+    Now and then it takes a phrase for a member that is none, which is then counted without need. With more phrases
+    than bits, everything is counted.
     """
 
     def __init__(self, bits: int, words: np.ndarray | None = None):
         self.bits = bits
         self.words = np.zeros(1 << (bits - 6), np.uint64) if words is None else words
 
-    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        place = (hashes * MULTIPLIER) >> np.uint64(64 - self.bits)
-        return (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63))
-
     def has(self, hashes: np.ndarray) -> np.ndarray:
-        word, bit = self._places(hashes)
-        return (self.words[word] & bit) != 0
-
-    def with_phrases(self, phrases: DataFrame) -> PhraseSet:
-        """This set and `phrases` (lang, phrase); only the set's bits reach the driver."""
-        places = PhraseSet(self.bits, np.zeros(0, np.uint64))._places
-
-        def bits_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                hashes = [_phrase_hash(lang, phrase.encode().split(b" ")) for lang, phrase in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
-                word, bit = places(np.array(hashes, np.uint64))
-                yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(bit.view(np.int64))], ["word", "bit"])
-
-        found = phrases.select("lang", "phrase").mapInArrow(bits_of, "word long, bit long").groupBy("word").agg(F.bit_or("bit").alias("bit")).toArrow()
+        place = hashes >> np.uint64(64 - self.bits)
+        return (self.words[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) != 0
+
+    def with_hashes(self, hashes: DataFrame) -> PhraseSet:
+        """This set and the `hash` column; only the set's own bits reach the driver."""
+        place = F.shiftrightunsigned("hash", 64 - self.bits)
+        bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
+        found = hashes.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
         words = self.words.copy()
-        words[found["word"].to_numpy()] |= found["bit"].to_numpy().view(np.uint64)
+        words[found["word"].to_numpy()] |= found["bits"].to_numpy().view(np.uint64)
         return PhraseSet(self.bits, words)
 
 
-def _seed(lang: str) -> int:
-    return xxhash.xxh32_intdigest(lang)
-
+class Piece:
+    """The words of a part of the texts in one language, as numbers and as hashes."""
 
-def _phrase_hash(lang: str, words: list[bytes]) -> int:
-    total = 0
-    for word in words:
-        total = (total * int(MULTIPLIER) + xxhash.xxh64_intdigest(word, _seed(lang))) % (1 << 64)
-    return total
+    def __init__(self, folded: bytes, lang: str):
+        words = pc.split_pattern(pa.array([folded], pa.large_binary()), pattern=b" ").values
+        coded = words.filter(pc.not_equal(words, b"")).dictionary_encode()
+        seed = xxhash.xxh32_intdigest(lang)
+        self.texts, self.codes = coded.dictionary, coded.indices.to_numpy()
+        hashes = (xxhash.xxh64_intdigest(text, seed) for text in self.texts.to_pylist())
+        self.hashes = np.fromiter(hashes, np.uint64, len(self.texts))[self.codes]
+        self.is_word = self.codes != self.texts.index(BREAK).as_py()
 
+    @classmethod
+    def read(cls, texts: list[bytes], lang: str) -> Iterator[Piece]:
+        """Cut the texts where a phrase can't go on, after about BYTES_AT_ONCE."""
+        folded = BREAK.join(texts).translate(FOLD)
+        start = 0
+        while start < len(folded):
+            end = folded.find(BREAK, start + BYTES_AT_ONCE)
+            end = len(folded) if end < 0 else end
+            yield cls(folded[start:end].replace(BREAK, b" . "), lang)
+            start = end
 
-def _pieces(texts: list[bytes]) -> Iterator[list[bytes]]:
-    """The words of the texts, cut where a piece ends after about BYTES_AT_ONCE."""
-    folded = BREAK.join(texts).translate(FOLD)
-    start = 0
-    while start < len(folded):
-        end = folded.find(BREAK, start + BYTES_AT_ONCE)
-        end = len(folded) if end < 0 else end
-        yield folded[start:end].replace(BREAK, b" . ").split()
-        start = end
 
+def _candidates(piece: Piece, max_words: int, proposed: PhraseSet | None, counted: PhraseSet | None) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes, and their counts, of phrases whose parts are all `proposed` but weren't all `counted` before.
 
-def _count(
-    words: list[bytes], lang: str, max_words: int, proposed: PhraseSet | None, counted: PhraseSet | None
-) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Yield (phrases, counts), for each length, of the phrases whose parts are `proposed` but weren't all `counted`.
-
-    Without `proposed` all phrases count. A phrase's parts are the two one word shorter, and so on down to words.
+    A phrase's parts are the two that are a word shorter, and so on down to words. Without `proposed` all phrases
+    count. The lowest bit of a hash is set for phrases of `max_words` words only.
     """
-    distinct = {word: i for i, word in enumerate(set(words))}
-    texts = pa.array(distinct, pa.binary())
-    codes = np.fromiter(map(distinct.__getitem__, words), np.int64, len(words))
-    hashes = np.fromiter((xxhash.xxh64_intdigest(w, _seed(lang)) for w in distinct), np.uint64, len(distinct))[codes]
-    fits = codes != distinct.get(BREAK, -1)
-    done = fits if counted else np.zeros(len(codes), bool)
-    same, total = codes.copy(), hashes
-    if not counted:
-        yield pa.array([b""]), np.array([fits.sum()])
+    fits, hashes = piece.is_word, piece.hashes
+    done = fits if counted else np.zeros(len(fits), bool)
+    chosen = []
     for size in range(1, max_words + 1):
         if size > 1:
-            if proposed:
-                fits = fits & proposed.has(total)
-            if counted:
-                done = done & counted.has(total)
+            fits = fits & proposed.has(hashes) if proposed else fits
+            done = done & counted.has(hashes) if counted else done
             fits, done = fits[:-1] & fits[1:], done[:-1] & done[1:]
-            same = same[:-1] * len(distinct) + codes[size - 1 :]
-            total = total[:-1] * MULTIPLIER + hashes[size - 1 :]
-        at = np.flatnonzero(fits)
-        if not len(at):
-            return
-        _, first, number = np.unique(same[at], return_index=True, return_inverse=True)
-        same[at] = number  # small again, so that the next length can't overflow
-        counts = np.bincount(number[~done[at]], minlength=len(first))
-        new = np.flatnonzero(counts)
-        starts = at[first[new]]
-        yield pc.binary_join_element_wise(*[pc.take(texts, pa.array(codes[starts + i])) for i in range(size)], b" "), counts[new]
-
-
-def count_phrases(docs: DataFrame, max_words: int, proposed: PhraseSet | None = None, counted: PhraseSet | None = None) -> DataFrame:
-    """Return (lang, phrase, n): exact counts of the phrases in `docs` (lang, text) that `_count` selects.
-
-    The empty phrase stands for all words. Counts are added up within each part of a text table first.
-    """
+            hashes = hashes[:-1] * MULTIPLIER + piece.hashes[size - 1 :]
+        new = hashes[fits & ~done]
+        chosen.append(new | LONGEST if size == max_words else new & ~LONGEST)
+    return np.unique(np.concatenate(chosen), return_counts=True)
+
+
+def _members(piece: Piece, max_words: int, frequent: PhraseSet) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """The texts and counts of the phrases in `frequent`; the empty phrase stands for all words."""
+    yield pa.array([b""]), pa.array([piece.is_word.sum()])
+    inside, hashes = piece.is_word, piece.hashes
+    for size in range(1, max_words + 1):
+        if size > 1:
+            inside = inside[:-1] & piece.is_word[size - 1 :]
+            hashes = hashes[:-1] * MULTIPLIER + piece.hashes[size - 1 :]
+        at = np.flatnonzero(inside & frequent.has(hashes))
+        places = [str(i) for i in range(size)]
+        same = pa.table([piece.codes[at + i] for i in range(size)], places).group_by(places, use_threads=False)
+        counts = same.aggregate([([], "count_all")]).combine_chunks()
+        words = [piece.texts.take(counts[place].combine_chunks()) for place in places]
+        yield pc.binary_join_element_wise(*words, pa.scalar(b" ", piece.texts.type)), counts["count_all"].combine_chunks()
+
+
+def _map_pieces(texts: DataFrame, schema: str, count: Callable[[Piece, str], Iterator[list[pa.Array]]]) -> DataFrame:
+    names = [field.split()[0] for field in schema.split(", ")]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in pc.unique(batch["lang"]).to_pylist():
-                texts = pc.filter(batch["text"], pc.equal(batch["lang"], lang)).cast(pa.binary()).to_pylist()
-                for words in _pieces(texts):
-                    for phrases, counts in _count(words, lang, max_words, proposed, counted):
-                        langs = pa.array([lang]).take(pa.array(np.zeros(len(counts), np.int64)))
-                        yield pa.RecordBatch.from_arrays([langs, phrases.cast(pa.string()), pa.array(counts)], ["lang", "phrase", "n"])
+                own = pc.filter(batch["text"], pc.equal(batch["lang"], lang)).cast(pa.binary()).to_pylist()
+                for piece in Piece.read(own, lang):
+                    for columns in count(piece, lang):
+                        yield pa.RecordBatch.from_arrays(columns, names)
+
+    return texts.select("lang", "text").mapInArrow(count_batches, schema)
+
+
+def count_candidates(texts: DataFrame, max_words: int, proposed: PhraseSet | None = None, counted: PhraseSet | None = None) -> DataFrame:
+    """Return (hash, n) of the phrases in `texts` (lang, text) that `_candidates` selects."""
+
+    def count(piece: Piece, lang: str) -> Iterator[list[pa.Array]]:
+        hashes, counts = _candidates(piece, max_words, proposed, counted)
+        yield [pa.array(hashes.view(np.int64)), pa.array(counts)]
+
+    return _map_pieces(texts, "hash long, n long", count).groupBy("hash").agg(F.sum("n").alias("n"))
+
+
+def count_members(texts: DataFrame, max_words: int, frequent: PhraseSet) -> DataFrame:
+    """Return (lang, phrase, n) of the phrases in `texts` (lang, text) that are in `frequent`, and of the empty phrase."""
+
+    def count(piece: Piece, lang: str) -> Iterator[list[pa.Array]]:
+        for phrases, counts in _members(piece, max_words, frequent):
+            yield [pa.repeat(lang, len(phrases)), phrases.cast(pa.string()), counts]
 
-    return docs.select("lang", "text").mapInArrow(count, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return _map_pieces(texts, "lang string, phrase string, n long", count).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10, sample_share: float = 0.2, filter_bits: int = 26) -> DataFrame:
@@ -151,24 +159,21 @@ def frequent_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10, s
     occurrences all count. The empty phrase, always present, has the number of all words.
 
     The sample, `sample_share` of the rows, proposes phrases at three quarters of the count to be expected there. It and the
-    size of the filter decide how much is counted, never the result. There are at most `max_words` full passes.
+    size of the filter decide how much is counted, never the result. There are at most `max_words` passes before the last.
     """
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("*").alias("hash"))
-    sample = texts.where(F.pmod("hash", F.lit(1000)) < int(1000 * sample_share))
-    likely = count_phrases(sample, max_words - 1).where((F.col("n") >= 0.75 * sample_share * min_count) & (F.col("phrase") != ""))
-    proposed, counted = PhraseSet(filter_bits).with_phrases(likely), None
-    found = []
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("*").alias("row"))
+    sample = texts.where(F.pmod("row", F.lit(1000)) < int(1000 * sample_share))
+    likely = count_candidates(sample, max_words - 1).where(F.col("n") >= 0.75 * sample_share * min_count)
+    proposed, counted = PhraseSet(filter_bits).with_hashes(likely), None
+    frequent = PhraseSet(filter_bits)
     while True:
-        counts = count_phrases(texts, max_words, proposed, counted)
-        found.append(stage(counts.where((F.col("n") >= min_count) | (F.col("phrase") == "")), "phrases"))
-        grown = proposed.with_phrases(found[-1].where((F.col("phrase") != "") & (_size("phrase") < max_words)))
+        found = stage(count_candidates(texts, max_words, proposed, counted).where(F.col("n") >= min_count), "phrases")
+        frequent = frequent.with_hashes(found)
+        grown = proposed.with_hashes(found.where(F.col("hash").bitwiseAND(F.lit(1)) == 0))
         if np.array_equal(grown.words, proposed.words):
             break
         proposed, counted = grown, proposed
-    result = found[0]
-    for more in found[1:]:
-        result = result.unionByName(more)
-    return result
+    return stage(count_members(texts, max_words, frequent).where((F.col("n") >= min_count) | (F.col("phrase") == "")), "phrases")
 
 
 def _size(phrase: str) -> Column:
