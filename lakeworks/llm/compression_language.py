@@ -38,8 +38,9 @@ def sample_languages(
     by_hash = Window.partitionBy("lang").orderBy("hash")
     chosen = known.where(F.col("text").rlike(r"\p{L}")).select("lang", "hash").distinct()
     chosen = chosen.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= texts).drop("place")
+    # At most `texts` hashes for each language: small enough to broadcast, so that no text is shuffled.
     part = F.substring(letters(F.col("text")), 1, chars_per_text)
-    parts = known.join(chosen, ["lang", "hash"], "left_semi").groupBy("lang", "hash").agg(F.min(part).alias("part"))
+    parts = known.join(F.broadcast(chosen), ["lang", "hash"], "left_semi").groupBy("lang", "hash").agg(F.min(part).alias("part"))
     before = F.sum(F.octet_length("part") + 1).over(by_hash) - F.octet_length("part") - 1
     kept = parts.withColumn("before", before).where(F.col("before") < dictionary_bytes)
     joined = kept.groupBy("lang").agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("hash", "part"))), lambda p: p["part"]), " ").alias("sample"))
