@@ -20,11 +20,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that over a tenth of a source's documents carry; every document stays.
-
-    Copies of a document count as one, so their own lines stay for the next stage to compare.
-    """
-    cut = site_lines.drop_site_boilerplate(docs, "source")
+    """Cut lines that over a tenth of a source's documents carry from all but one of them; every document stays."""
+    cut = site_lines.drop_site_boilerplate(docs, "source", "doc_id")
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -34,9 +31,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     A document without an id stays only where its group has no other.
     """
     groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_bits=2)
-    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first")
-    first = stage(groups.groupBy("group").agg(least).select("first.doc_id", "first.text_hash"), "near-duplicates")
-    return docs.join(first, _same_document(docs, first), "left_semi").dropDuplicates(["doc_id", "text"])
+    same = groups.groupBy("group", "doc_id", "text_hash").agg(F.count("*").alias("rows"))
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "rows")).alias("first")
+    first = stage(same.groupBy("group").agg(least).select("first.doc_id", "first.text_hash", "first.rows"), "near-duplicates")
+    single, repeated = (first.where(rows) for rows in ("rows = 1", "rows > 1"))
+    once = docs.join(single, _same_document(docs, single), "left_semi")
+    several = docs.join(repeated, _same_document(docs, repeated), "left_semi")
+    return once.unionByName(several.dropDuplicates(["doc_id", "text"]))  # only repeated rows are compared by their texts
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -42,12 +42,12 @@ def replace_personal_data(spark: SparkSession, base: str, key: str = "documents"
 
 
 def drop_page_boilerplate(spark: SparkSession, base: str) -> DataFrame:
-    """The visible text of all web pages without the lines that a tenth of their host's pages share."""
+    """The visible text of all web pages; a line that over a tenth of a host's pages share stays in one of them."""
     pages = spark.read.parquet(f"{base}/pages.parquet").select(
         "page_id", F.lower(F.regexp_extract("url", r"^\w+://(?:[^/@]*@)?([^/:?#]+)", 1)).alias("host"), site_lines.html_lines(F.col("html")).alias("text")
     )
     pages = stage(pages.withColumn("host", F.nullif("host", F.lit(""))), "page-text")  # read twice, extracted once
-    return site_lines.drop_site_boilerplate(pages, "host")
+    return site_lines.drop_site_boilerplate(pages, "host", "page_id")
 
 
 def encode_documents(spark: SparkSession, base: str, model: str = "piece_bpe_32k.model") -> DataFrame:

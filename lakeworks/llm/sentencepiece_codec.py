@@ -23,8 +23,8 @@ NORMAL, USER_DEFINED = spec.ModelProto.SentencePiece.NORMAL, spec.ModelProto.Sen
 
 ENCODED = "token_ids array<int>, same_ids boolean, round_trip boolean"
 
-#: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+#: Encoded words that a task remembers before it starts afresh; about half a kilobyte each.
+REMEMBERED_WORDS = 100_000
 TEXTS_AT_ONCE = 128
 
 
@@ -93,11 +93,14 @@ class Codec:
             return text and SPACE + text.replace(" ", SPACE)
         return self.normalizer.normalize_str(text)
 
+    def forget(self) -> None:
+        self.known, self.differing = {}, set()
+
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
         """Return the token ids of each text, and whether SentencePiece gives the same."""
         split = [WORD.findall(t) if self.by_word else [t] for t in map(self.normalize, texts)]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known, self.differing = {}, set()
+            self.forget()
         new = list(set(chain.from_iterable(split)).difference(self.known))
         ids = [e.ids for e in self.words.encode_batch_fast(new, add_special_tokens=False)]
         self.known.update((w, np.array(i, np.int32).tobytes()) for w, i in zip(new, ids, strict=True))
@@ -144,6 +147,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
                 back = [made.decode(i) == t for i, t in zip(ids, texts, strict=True)]
                 added = [pa.array(ids, pa.list_(pa.int32())), pa.array(same), pa.array(back)]
                 yield pa.RecordBatch.from_arrays([*part.columns, *added], [*part.schema.names, "token_ids", "same_ids", "round_trip"])
+        made.forget()  # the worker lives on, and later stages need its memory
 
     schema = T.StructType(rows.schema.fields + T.StructType.fromDDL(ENCODED).fields)
     return rows.mapInArrow(encode, schema)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeworks.llm.staging import stage
 
@@ -23,74 +24,34 @@ def html_lines(html: Column) -> Column:
     )
 
 
-def drop_site_boilerplate(pages: DataFrame, site: str, max_ratio: float = 0.1) -> DataFrame:
-    """Drop from `text` the lines that over `max_ratio` of the pages of the same `site` carry.
+def drop_site_boilerplate(pages: DataFrame, site: str, page: str, max_ratio: float = 0.1) -> DataFrame:
+    """Drop from `text` the lines that two or more, and over `max_ratio`, of the pages of the same `site` carry.
 
-    A line counts once for each distinct text; one that a single text carries always stays. Copies of a text, exact
-    or with some words changed, thus don't make its own lines frequent. Blank lines stay. Returns all rows
-    and columns of `pages`, with `text` shortened; a null text or a page without a site stays as it is. Lines are
-    compared by 64-bit hash.
+    Each such line stays in the page with the least id, `page`, that carries it, so that no text vanishes: a story whose
+    copies fill a site is left whole in one of them. A hash of the text stands in for a missing id, and rows with
+    equal ids stay alike. A line counts once for each page; blank lines stay. Returns all rows and columns of `pages`, with `text` shortened; a
+    null text or a page without a site stays as it is. Lines are compared by 64-bit hash.
 
     A site has at most (mean lines of a page) / `max_ratio` such lines, however many pages it has, so they
     travel as one short array for each site, and whole texts are never regrouped by line.
     """
-    keyed = pages.select(F.col(site).alias("site"), F.xxhash64("text").alias("text_hash"), _lines("text").alias("lines")).where("site is not null")
-    hashes = F.explode(F.transform("lines", lambda line: F.xxhash64(line))).alias("line")
-    seen = stage(keyed.select("site", "text_hash", hashes).distinct(), "site-lines")
-    texts = stage(keyed.select("site", "text_hash").distinct(), "site-lines")
-    dropped = _frequent_lines(seen, texts, max_ratio)
-    copies = _changed_copies(keyed, dropped)
-    if not copies.isEmpty():
-        seen, texts = (table.join(copies, ["site", "text_hash"], "left_anti") for table in (seen, texts))
-        dropped = _frequent_lines(seen, texts, max_ratio)
-
-    rows = pages.select(F.struct("*").alias("page"), F.col(site).alias("site")).join(dropped, "site", "left")
-    kept = F.array_join(
-        F.filter(
-            F.split("page.text", "\n"),
-            lambda line: (F.trim(line) == "") | ~F.array_contains(F.col("dropped"), F.xxhash64(line)),
-        ),
-        "\n",
-    )
+    kind = "string" if isinstance(pages.schema[page].dataType, T.StringType) else "long"
+    key = F.coalesce(F.col(page).cast(kind), F.xxhash64("text").cast(kind)).alias("key")
+    known = pages.where(F.col(site).isNotNull())
+    totals = known.groupBy(F.col(site).alias("site")).agg(F.count("*").alias("pages"))
+    lines = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda line: F.trim(line) != ""), lambda line: F.xxhash64(line)))
+    seen = known.select(F.col(site).alias("site"), key, F.explode(lines).alias("line"))
+    common = seen.groupBy("site", "line").agg(F.count("*").alias("n"), F.min("key").alias("keeper")).where(F.col("n") > 1)
+    frequent = common.join(totals, "site").where(F.col("n") > max_ratio * F.col("pages"))
+    dropped = frequent.groupBy("site").agg(F.collect_list("line").alias("dropped"), F.collect_list(F.struct("line", "keeper")).alias("keepers"))
+
+    columns = [F.struct("*").alias("page"), F.col(site).alias("site"), key]
+    rows = pages.select(*columns).join(stage(dropped, "site-lines"), "site", "left")
+
+    def stays(line: Column) -> Column:
+        kept_here = F.array_contains("keepers", F.struct(F.xxhash64(line).alias("line"), F.col("key").alias("keeper")))
+        return (F.trim(line) == "") | ~F.array_contains("dropped", F.xxhash64(line)) | kept_here
+
+    kept = F.array_join(F.filter(F.split("page.text", "\n"), stays), "\n")
     text = F.when(F.col("dropped").isNull(), F.col("page.text")).otherwise(kept)
     return rows.select(*[text.alias(c) if c == "text" else F.col("page")[c].alias(c) for c in pages.columns])
-
-
-def _lines(text: str) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: F.trim(line) != "")
-
-
-def _frequent_lines(seen: DataFrame, texts: DataFrame, max_ratio: float) -> DataFrame:
-    """Return (site, dropped), the lines that two or more, and over `max_ratio`, of a site's distinct texts carry."""
-    common = seen.groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    totals = texts.groupBy("site").agg(F.count("*").alias("texts"))
-    frequent = common.join(totals, "site").where(F.col("n") > max_ratio * F.col("texts"))
-    return stage(frequent.groupBy("site").agg(F.collect_list("line").alias("dropped")), "site-lines")
-
-
-def _changed_copies(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Return (site, text_hash) of texts that are copies with some words changed.
-
-    Such a text consists mostly of frequent lines, and its other lines are changed versions of frequent lines: most
-    of their word pairs are found there. What a short page has between menu and footer is not.
-    """
-
-    def pairs(lines: str) -> Column:
-        def of_line(line: Column) -> Column:
-            words = F.split(F.trim(line), r"\s+")
-            return F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))
-
-        return F.explode(F.flatten(F.transform(lines, of_line))).alias("pair")
-
-    def is_frequent(line: Column) -> Column:
-        return F.array_contains("dropped", F.xxhash64(line))
-
-    parts = keyed.join(dropped, "site").select(
-        "site", "text_hash", F.filter("lines", is_frequent).alias("cut"), F.filter("lines", lambda line: ~is_frequent(line)).alias("own")
-    )
-    mostly_cut = F.length(F.array_join("own", "")) < F.length(F.array_join("cut", ""))
-    short = stage(parts.where(mostly_cut), "site-lines")
-    known = short.select("site", pairs("cut")).distinct().withColumn("known", F.lit(1))
-    own = short.select("site", "text_hash", pairs("own")).distinct().join(known, ["site", "pair"], "left")
-    found = own.groupBy("site", "text_hash").agg((2 * F.count("known") > F.count("*")).alias("copied"))
-    return stage(found.where("copied").select("site", "text_hash"), "site-lines")

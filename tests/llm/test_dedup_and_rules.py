@@ -121,36 +121,43 @@ def test_repeated_rows_keep_their_results(spark):
     assert sorted((r.doc_id or 0, r.n_hit) for r in found.collect()) == [(0, 12), (1, 0), (1, 12), (1, 12)]
 
 
-def test_site_lines(spark):
-    rows = [("a", f"menu\n\nstory {i}\nmenu") for i in range(9)] + [("a", None), ("b", "menu\nonly"), (None, "menu"), ("a", "")]
-    pages = spark.createDataFrame([(s, t, i) for i, (s, t) in enumerate(rows)], "host string, text string, site int")
-    kept = {r.site: r.text for r in site_lines.drop_site_boilerplate(pages, "host", max_ratio=0.5).collect()}
-    assert kept == {i: t if s != "a" or not t else f"\nstory {i}" for i, (s, t) in enumerate(rows)}
-    assert site_lines.drop_site_boilerplate(pages.limit(0), "host").columns == pages.columns
-
-
-def test_small_sites_lose_boilerplate_too(spark):
-    rows = [("a", f"story {i}\nfooter") for i in range(4)] + [("b", f"story {i}" + "\nseldom" * (i < 3)) for i in range(30)]
-    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page int, host string, text string")
-    kept = {r.page: r.text for r in site_lines.drop_site_boilerplate(pages, "host").collect()}
-    assert kept == {i: t.removesuffix("\nfooter") for i, (_, t) in enumerate(rows)}
-
-
-def test_copied_pages_lose_only_boilerplate(spark):
-    rows = ["menu\na story told by many pages"] * 6 + [f"menu\nstory {i} of its own" for i in range(6)]
-    pages = spark.createDataFrame([(i, "a", t) for i, t in enumerate(rows)], "page int, host string, text string")
-    kept = {r.page: r.text for r in site_lines.drop_site_boilerplate(pages, "host").collect()}
-    assert kept == {i: t.removeprefix("menu\n") for i, t in enumerate(rows)}
-
-
-def test_changed_copies_and_short_pages_lose_only_boilerplate(spark):
-    story = [[f"w{line}x{i}" for i in range(12)] for line in range(8)]
-    menu = "home news sport weather about contact imprint and privacy"
-    copies = ["\n".join(" ".join(f"new{c}" if (line, i) == (c % 8, 5) else w for i, w in enumerate(ws)) for line, ws in enumerate(story)) for c in range(20)]
-    texts = copies + [f"item{i} costs{i}" for i in range(20)]
-    pages = spark.createDataFrame([(i, "a", f"{menu}\n{t}") for i, t in enumerate(texts)], "page int, host string, text string")
-    kept = {r.page: r.text for r in site_lines.drop_site_boilerplate(pages, "host").collect()}
-    assert kept == dict(enumerate(texts))
+def kept_lines(spark, rows, ratio):
+    """{page: lines} after the cut, of rows (site, text)."""
+    pages = spark.createDataFrame([(s, t, i) for i, (s, t) in enumerate(rows)], "host string, text string, site int").repartition(3)
+    found = site_lines.drop_site_boilerplate(pages, "host", "site", ratio)
+    assert found.columns == pages.columns
+    kept = {r.site: r.text for r in found.collect()}
+    assert len(kept) == len(rows)
+    return kept
+
+
+def test_frequent_lines_stay_in_one_page_of_their_site(spark):
+    rng = random.Random(9)
+    rows = [(rng.choice("ab"), "\n".join(rng.choice(["", " ", "x", "y", "z", f"own {i}", f"rare {i % 40}"]) for _ in range(6))) for i in range(150)]
+    rows += [("c", "menu\nonly"), (None, "menu"), (None, "menu"), ("a", None), ("a", ""), ("d", "two\ntwo"), ("d", "two")]
+    kept = kept_lines(spark, rows, 0.3)
+    for site in "abcd":
+        own = {i: (t or "").split("\n") for i, (s, t) in enumerate(rows) if s == site}
+        carriers = {line: [i for i in own if line in own[i]] for lines in own.values() for line in lines if line.strip()}
+        frequent = {line for line, pages in carriers.items() if len(pages) > max(1, 0.3 * len(own))}
+        for line in frequent:
+            assert [i for i in carriers[line] if line in (kept[i] or "").split("\n")] == carriers[line][:1]
+        for i, lines in own.items():
+            rest = [line for line in (kept[i] or "").split("\n") if line not in frequent]
+            assert "\n".join(rest) == "\n".join(line for line in lines if line not in frequent)
+    assert all(kept[i] == t for i, (s, t) in enumerate(rows) if s in (None, "c") or t is None)
+
+
+def test_a_story_with_changed_copies_survives_whole(spark):
+    story = [f"line {i} of a story told on one site" for i in range(8)]
+    copies = ["\n".join([*story[:c], f"changed in copy {c}", *story[c + 1 :]]) for c in range(4)]
+    rows = [("a", t) for t in copies + [f"page {i}" for i in range(26)]]
+    assert kept_lines(spark, rows, 0.1)[0] == copies[0]
+
+
+def test_sites_of_an_empty_table(spark):
+    pages = spark.createDataFrame([], "host string, text string, page int")
+    assert site_lines.drop_site_boilerplate(pages, "host", "page").count() == 0
 
 
 def test_html_lines(spark):
