@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 
 from lakeworks.operators.dedup import first_per_key, latest_per_key
 from lakeworks.operators.loading import append_new, content_hash
-from lakeworks.sources.tables import MergeResult, Scratch, append_table, merge_into_table, try_read_table
+from lakeworks.sources.tables import (
+    MergeResult,
+    Scratch,
+    append_table,
+    merge_into_table,
+    overwrite_changed_partitions,
+    read_table,
+    try_read_table,
+)
 
 
 @dataclass
@@ -49,21 +57,23 @@ def load_latest_wins(
 ) -> LoadResult:
     """Merge a batch into `table` by `keys`; the newest version by `order` wins.
 
-    `failures()` returns the array of rule names a row breaks; failing winners go to
+    Keys whose newest version is stored already stay untouched, so a replay rewrites nothing. `failures()` returns the array of rule names a row breaks; failing winners go to
     `quarantine` (partitioned by load day) and their keys leave `table`.
     """
     keys, run_id = list(keys), run_id or new_run_id()
-    latest = latest_per_key(batch, keys, order)
-    prior = []
+    incoming = latest_per_key(batch, keys, order)
+    latest = incoming.withColumn("_stored", F.lit(False))
     for path in (table, quarantine):
         stored = try_read_table(spark, path)
         if stored is not None:
             cols = [c for c in batch.columns if c in stored.columns]
-            prior.append(stored.join(latest.select(*keys), keys, "left_semi").select(*cols))
-    for p in prior:
-        latest = latest.unionByName(p, allowMissingColumns=True)
-    if prior:
-        latest = latest_per_key(latest, keys, order)
+            prior = stored.join(incoming.select(*keys), keys, "left_semi").select(*cols, F.lit(True).alias("_stored"))
+            latest = latest.unionByName(prior, allowMissingColumns=True)
+    latest = latest_per_key(latest, keys, [*order, "_stored"]).where(~F.col("_stored")).drop("_stored")
+    latest = latest.withColumn("_record_id", content_hash(content_columns))
+    stored = try_read_table(spark, table)
+    if stored is not None:  # the table lacks fields that are only parsed, so an equal delivery can win above
+        latest = latest.join(stored.select(*keys, "_record_id", "_load_id", "_ingested_at"), [*keys, "_record_id", "_load_id", "_ingested_at"], "left_anti")
 
     rules = failures() if failures is not None else F.array().cast("array<string>")
     with Scratch(spark, "load") as scratch:
@@ -71,10 +81,10 @@ def load_latest_wins(
         checked = scratch.stage(latest.withColumn("_failed_rules", rules))
         passed = checked.where(F.size("_failed_rules") == 0).select(
             *output_columns,
-            content_hash(content_columns).alias("_record_id"),
+            "_record_id",
             F.lit(run_id).alias("_run_id"),
         )
-        failed = checked.where(F.size("_failed_rules") > 0).withColumns(
+        failed = checked.where(F.size("_failed_rules") > 0).drop("_record_id").withColumns(
             {"_run_id": F.lit(run_id), "_load_date": F.to_date("_ingested_at")}
         )
         all_keys = checked.select(*keys)
@@ -84,6 +94,39 @@ def load_latest_wins(
     return LoadResult(batch.count(), main.rows_inserted, main.rows_deleted, n_failed, main.partitions_written)
 
 
+def merge_snapshots(
+    spark: SparkSession,
+    batch: DataFrame,
+    *,
+    versions: str,
+    history: str,
+    model: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    order: Sequence[str],
+    partition_col: str,
+) -> list:
+    """Merge dated snapshots into a stored history that holds, per key, what the newest snapshot says.
+
+    `keys` contain the load date `partition_col`. `versions` stores the newest snapshot of each key, valid or not, so late
+    and repeated batches are compared with what came before, in any order; `history` stores `model` of
+    it. A snapshot that the model rejects thus removes the row that an earlier one had left. Both tables are read and
+    written for the batch's load dates only. Returns these dates.
+    """
+    # Load dates are calendar days: a small, bounded set.
+    dates = sorted(r[0] for r in batch.select(partition_col).distinct().collect())
+    if not dates:
+        return []
+    newest = latest_per_key(batch, keys, order)
+    stored = try_read_table(spark, versions)
+    if stored is not None:
+        known = stored.where(F.col(partition_col).isin(dates)).select(*newest.columns)
+        newest = latest_per_key(known.unionByName(newest), keys, order)
+    overwrite_changed_partitions(spark, newest, versions, partition_col, dates)
+    current = model(read_table(spark, versions).where(F.col(partition_col).isin(dates)))
+    overwrite_changed_partitions(spark, current, history, partition_col, dates)
+    return dates
+
+
 def append_new_content(
     spark: SparkSession,
     batch: DataFrame,

@@ -16,8 +16,8 @@ from lakeworks.jobs import glucose as jg
 from lakeworks.jobs import quality as jq
 from lakeworks.jobs.activity import REPORT_ANCHOR as ACTIVITY_ANCHOR
 from lakeworks.jobs.activity import load_event_batch
-from lakeworks.jobs.loading import new_run_id
-from lakeworks.jobs.repositories import AS_OF
+from lakeworks.jobs.loading import merge_snapshots, new_run_id
+from lakeworks.jobs.repositories import AS_OF, load_snapshot_batch
 from lakeworks.operators import quality as q
 from lakeworks.operators.dedup import latest_per_key
 from lakeworks.operators.loading import conform_to_schema, content_hash
@@ -27,7 +27,14 @@ from lakeworks.plans import repositories as r
 from lakeworks.session import use_utc, work_dir
 from lakeworks.sources.landed import read_landed
 from lakeworks.sources.serving import publish_tables
-from lakeworks.sources.tables import merge_into_table, overwrite_partitions, read_table, try_read_table, write_table
+from lakeworks.sources.tables import (
+    merge_into_table,
+    overwrite_changed_partitions,
+    overwrite_partitions,
+    read_table,
+    try_read_table,
+    write_table,
+)
 
 OVERVIEW_COLUMNS = [
     "reading_date", "reading_count", "avg_glucose_mg_dl", "time_in_range_pct", "estimated_a1c_pct",
@@ -101,6 +108,28 @@ def refresh_glucose_marts(
     return read_table(spark, f"{root}/marts/mrt_glucose_overview").select(*OVERVIEW_COLUMNS)
 
 
+def quality_reading_day_gate(
+    spark: SparkSession, base: str, day: dt.date = dt.date(2025, 1, 15), root: str | None = None
+) -> DataFrame:
+    """Store the reading tables, check the partition of `day`, and publish that day's readings if all checks pass."""
+    use_utc(spark)
+    root = root or work_dir(spark, "quality_reading_day_gate")
+    layers = {"fct_glucose_readings": "silver", "fct_daily_glucose_metrics": "gold", "mrt_glucose_readings": "marts", "mrt_glucose_overview": "marts"}
+    tables = {name: f"{root}/{layer}/{name}" for name, layer in layers.items()}
+    write_table(jg.fct_glucose_readings(spark, base), tables["fct_glucose_readings"], ["reading_date"])
+    fct = read_table(spark, tables["fct_glucose_readings"])
+    write_table(by_month(g.fct_daily_glucose_metrics(fct), "reading_date"), tables["fct_daily_glucose_metrics"], ["_month"])
+    daily = read_table(spark, tables["fct_daily_glucose_metrics"]).drop("_month")
+    write_table(g.mrt_glucose_readings(fct), tables["mrt_glucose_readings"], ["reading_date"])
+    write_table(by_month(g.mrt_glucose_overview(daily, jg.REPORT_ANCHOR), "reading_date"), tables["mrt_glucose_overview"], ["_month"])
+
+    results = jq.check_reading_day(spark, tables, day, f"{root}/quality/{day}")
+    if results.where("not passed").isEmpty():
+        of_day = read_table(spark, tables["mrt_glucose_readings"]).where(F.col("reading_date") == day)
+        overwrite_partitions(spark, of_day, f"{root}/published/mrt_glucose_readings", "reading_date", [day])
+    return results
+
+
 def backfill_glucose_days(
     spark: SparkSession,
     base: str,
@@ -324,11 +353,11 @@ def refresh_activity_marts(spark: SparkSession, base: str, root: str | None = No
 
 
 def refresh_repository_marts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """Check the landed snapshots, then merge history and stats, and refresh the language tables.
+    """Check the landed snapshots, then merge the history, and refresh stats and language tables.
 
-    History and stats are merged by (repository, load date) for the load dates in the landed
-    batch; language facts of those dates are recomputed from the stored stats and replace their
-    partitions; the ranked distribution is rebuilt (its rank spans every load date). The raw
+    The history keeps the newest snapshot of each repository and load date (see `merge_snapshots`). Stats and
+    language facts are recomputed for the load dates in the landed batch, and partitions that stay the
+    same are not rewritten; the ranked distribution is rebuilt (its rank spans every load date). The raw
     suite runs first and its results are stored with the run; landed snapshots repeat ids by
     design, so its uniqueness rule reports rather than blocks here.
     """
@@ -341,19 +370,47 @@ def refresh_repository_marts(spark: SparkSession, base: str, root: str | None =
     )
     hist_t, stats_t = f"{root}/silver/stg_repository_history", f"{root}/gold/fct_repository_stats"
     langs_t, dist_t = f"{root}/gold/fct_repository_languages", f"{root}/marts/mrt_language_distribution"
-    keys = ["repository_id", "_partition_date"]
-    merge_into_table(spark, hist_t, r.stg_repository_history(landed), keys, "_partition_date")
-    # Load dates are calendar days: a small, bounded set.
-    dates = [row[0] for row in landed.select("_partition_date").distinct().collect()]
-    hist = read_table(spark, hist_t)
-    merge_into_table(
-        spark, stats_t, r.fct_repository_stats(hist.where(F.col("_partition_date").isin(dates)), AS_OF), keys, "_partition_date"
-    )
+    dates = _merge_history(spark, landed.select(*r.REPO_COLUMNS), f"{root}/raw/repository_snapshots", hist_t, r.stg_repository_history)
+    of_batch = F.col("_partition_date").isin(dates)
+    stats = r.fct_repository_stats(read_table(spark, hist_t).where(of_batch), AS_OF)
+    overwrite_changed_partitions(spark, stats, stats_t, "_partition_date", dates)
     stats = read_table(spark, stats_t)
-    langs = r.fct_repository_languages(stats.where(F.col("_partition_date").isin(dates)))
-    if try_read_table(spark, langs_t) is None:
-        write_table(langs, langs_t, ["_partition_date"])
-    else:
-        overwrite_partitions(spark, langs, langs_t, "_partition_date", dates)
+    overwrite_changed_partitions(spark, r.fct_repository_languages(stats.where(of_batch)), langs_t, "_partition_date", dates)
     write_table(r.mrt_language_distribution(stats), dist_t)
     return read_table(spark, dist_t).select("primary_language", "_partition_date", "repository_count", "popularity_rank")
+
+
+def _merge_history(spark: SparkSession, snapshots: DataFrame, versions: str, history: str, model) -> list:
+    return merge_snapshots(
+        spark, snapshots, versions=versions, history=history, model=model,
+        keys=["id", "_partition_date"], order=r.LOAD_ORDER, partition_col="_partition_date",
+    )
+
+
+def refresh_profile_history(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Store the landed profile snapshots load date by load date and return the whole stored history.
+
+    Dates can run again or in another order: current profiles and history end the same.
+    """
+    use_utc(spark)
+    root = root or work_dir(spark, "refresh_profile_history")
+    landed = read_landed(spark, base, "user_profile")
+    for day in sorted(row[0] for row in landed.select("_partition_date").distinct().collect()):
+        store_profile_snapshots(spark, landed.where(F.col("_partition_date") == day), root)
+    return read_table(spark, f"{root}/silver/stg_profile_history")
+
+
+def store_profile_snapshots(spark: SparkSession, snapshots: DataFrame, root: str) -> None:
+    """One run of the profile job: update the current profiles, check them, then merge the history.
+
+    Failing profiles wait in the quarantine, so the checks' results are stored and stop no run.
+    """
+    run_id, current_t = new_run_id(), f"{root}/raw/user_profile"
+    load_snapshot_batch(spark, snapshots, current_t, f"{root}/quarantine/user_profile", "profile", run_id)
+    current = try_read_table(spark, current_t)
+    if current is not None:
+        results = q.run_suite(current, "user_profile", jq.RAW_PROFILE_SUITE)
+        jq.record_results(spark, current, results, jq.RAW_PROFILE_SUITE, f"{root}/quality/user_profile/_run_id={run_id}")
+    _merge_history(
+        spark, snapshots.select(*r.PROFILE_COLUMNS), f"{root}/raw/profile_snapshots", f"{root}/silver/stg_profile_history", r.stg_profile_history
+    )

@@ -22,7 +22,7 @@ from lakeworks.plans import glucose as g
 from lakeworks.plans import repositories as r
 from lakeworks.session import use_utc, work_dir
 from lakeworks.sources.landed import LANDED_SCHEMAS, landed_path, read_landed
-from lakeworks.sources.tables import write_table
+from lakeworks.sources.tables import read_table, write_table
 
 NOW = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)  # instant freshness is measured at
 RESULT_COLUMNS = ["check_name", "table_name", "failed_count", "total_count", "passed"]
@@ -98,6 +98,32 @@ def glucose_marts_suite(readings: DataFrame, overview: DataFrame, hourly: DataFr
     )
 
 
+#: Checks of the tables that hold rows for each reading day.
+DAY_SUITES = {
+    "fct_glucose_readings": READINGS_SUITE, "fct_daily_glucose_metrics": DAILY_SUITE,
+    "mrt_glucose_readings": MART_READINGS_SUITE, "mrt_glucose_overview": MART_OVERVIEW_SUITE,
+}
+
+
+def check_reading_day(spark: SparkSession, tables: dict[str, str], day: dt.date, folder: str) -> DataFrame:
+    """Run the suites on one `reading_date` of the stored `tables` (name: path) and store the results in `folder`.
+
+    The day is a filter on the partition column, so no other day's files are read or counted. Readings must be
+    fresh at the end of the day. Tables partitioned by `_month` are cut to the day's month first.
+    """
+    midnight = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    found = None
+    for name, path in tables.items():
+        rows = read_table(spark, path)
+        if "_month" in rows.columns:
+            rows = rows.where(F.col("_month") == day.replace(day=1)).drop("_month")
+        rows = rows.where(F.col("reading_date") == day)
+        results = q.run_suite(rows, name, DAY_SUITES[name], now=F.lit(midnight))
+        results = record_results(spark, rows, results, DAY_SUITES[name], f"{folder}/{name}")
+        found = results if found is None else found.unionByName(results)
+    return found.select("table_name", "check_name", F.lit(day).alias("partition_key"), "failed_count", "total_count", "passed")
+
+
 def quality_glucose_readings_suite(spark, base):
     fct = jg.fct_glucose_readings(spark, base)
     return _suite(spark, fct, "fct_glucose_readings", READINGS_SUITE, "quality_glucose_readings_suite")

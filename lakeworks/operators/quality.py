@@ -154,8 +154,11 @@ def run_suite(df: DataFrame, table_name: str, checks: Sequence[Check], now=None)
 
 
 def failing_samples(df: DataFrame, check: Check, n: int = 10) -> list:
-    """Up to `n` failing values of one row rule (a sample: the limit is the point)."""
+    """Up to `n` failing values of a row rule, or repeated ones of a uniqueness rule (a sample: the limit is the point)."""
     cond = check.failing()
+    if check.kind == "unique":
+        df = df.where(F.col(check.column).isNotNull()).groupBy(check.column).agg(F.count(F.lit(1)).alias("_n"))
+        cond = F.col("_n") > 1
     if cond is None:
         return []
     return [r[0] for r in df.where(cond).select(F.col(check.column).cast("string")).limit(n).collect()]

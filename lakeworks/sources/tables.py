@@ -154,6 +154,30 @@ def overwrite_partitions(
     return sorted(set(written) | set(emptied))
 
 
+def overwrite_changed_partitions(
+    spark: SparkSession, contents: DataFrame, path: str, partition_col: str, partitions: Sequence
+) -> list:
+    """Make the listed partitions hold exactly `contents`; those that already do are left alone.
+
+    Partitions are compared by their row counts and the sum of their rows' hashes. Returns the replaced ones.
+    """
+    stored = try_read_table(spark, path)
+    if stored is not None:
+        columns = contents.columns
+        # Null flags count too: a hash alone skips nulls, so a value that moves to the next column would not show.
+        row = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns]).cast("decimal(20,0)")
+
+        def totals(df: DataFrame) -> DataFrame:
+            listed = df.where(F.col(partition_col).isin(list(partitions)))
+            return listed.groupBy(partition_col).agg(F.count(F.lit(1)).alias("_rows"), F.sum(row).alias("_hashes"))
+
+        same = totals(contents).unionByName(totals(stored)).groupBy(partition_col, "_rows", "_hashes").count()
+        partitions = sorted({r[0] for r in same.where("count = 1").select(partition_col).collect()})
+    if partitions:
+        overwrite_partitions(spark, contents.where(F.col(partition_col).isin(list(partitions))), path, partition_col, partitions)
+    return list(partitions)
+
+
 def merge_into_table(
     spark: SparkSession,
     path: str,
