@@ -73,7 +73,9 @@ def load_latest_wins(
     latest = latest.withColumn("_record_id", content_hash(content_columns))
     stored = try_read_table(spark, table)
     if stored is not None:  # the table lacks fields that are only parsed, so an equal delivery can win above
-        latest = latest.join(stored.select(*keys, "_record_id", "_load_id", "_ingested_at"), [*keys, "_record_id", "_load_id", "_ingested_at"], "left_anti")
+        delivery = [c for c in order if c in output_columns and c not in content_columns and c not in keys]
+        same = [*keys, "_record_id", *delivery]
+        latest = latest.join(stored.select(*same), same, "left_anti")
 
     rules = failures() if failures is not None else F.array().cast("array<string>")
     with Scratch(spark, "load") as scratch:
