@@ -175,3 +175,7 @@ def incremental_activity_partition(spark: SparkSession, base: str, day: dt.date
 def contributor_activity_summary(spark: SparkSession, base: str) -> DataFrame:
     """Who, or what, is active: events by category per contributor and load date."""
     return a.contributor_activity(_fct(spark, base))
+
+
+def contributor_retention_weekly(spark: SparkSession, base: str) -> DataFrame:
+    return a.contributor_retention(_fct(spark, base))

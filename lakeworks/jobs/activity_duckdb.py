@@ -185,3 +185,14 @@ SELECT event_date AS activity_date, arg_max(repository_name, (events, repository
        max(events) AS repository_events, sum(events) AS total_events_with_repository
 FROM c GROUP BY 1
 """
+
+CONTRIBUTOR_RETENTION_WEEKLY_SQL = f"""
+WITH active AS (
+    SELECT DISTINCT actor_username, CAST(date_trunc('week', event_date) AS DATE) AS week
+    FROM ({FCT_ACTIVITY_EVENTS_SQL}) WHERE event_date IS NOT NULL AND actor_username IS NOT NULL),
+firsts AS (SELECT actor_username, min(week) AS cohort_week FROM active GROUP BY ALL),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM firsts GROUP BY ALL)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_since_start, cohort_size,
+    count(*) AS active_contributors, count(*) / cohort_size AS retention_share
+FROM active JOIN firsts USING (actor_username) JOIN sizes USING (cohort_week) GROUP BY cohort_week, week, cohort_size
+"""

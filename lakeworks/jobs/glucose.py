@@ -143,6 +143,11 @@ def device_outage_daily_summary(spark: SparkSession, base: str) -> DataFrame:
     return g.device_outages_by_day(_fct(spark, base))
 
 
+def glucose_excursion_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """Low and high glucose episodes of each device."""
+    return g.excursion_episodes(_fct(spark, base))
+
+
 def check_reading_rule_violations(spark: SparkSession, base: str) -> DataFrame:
     return g.reading_rule_violations(_fct(spark, base))
 

@@ -298,3 +298,18 @@ SELECT hour_of_day, max(n) AS reading_count,
     max(glucose_mg_dl) FILTER (WHERE rk = ceil(0.95 * n)) AS p95_glucose_mg_dl
 FROM ranked GROUP BY hour_of_day
 """
+
+GLUCOSE_EXCURSION_EPISODES_SQL = f"""
+WITH kinds AS (
+    SELECT *, CASE WHEN glucose_mg_dl < 70 THEN 'low' WHEN glucose_mg_dl > 180 THEN 'high' ELSE 'none' END AS kind
+    FROM ({FCT_GLUCOSE_READINGS_SQL})),
+breaks AS (
+    SELECT *, CASE WHEN kind = lag(kind) OVER series AND minutes_since_last_reading <= 15 THEN 0 ELSE 1 END AS is_break
+    FROM kinds WINDOW series AS (PARTITION BY device ORDER BY reading_timestamp, entry_id)),
+runs AS (SELECT *, sum(is_break) OVER (PARTITION BY device ORDER BY reading_timestamp, entry_id) AS run FROM breaks)
+SELECT device, min(reading_timestamp) AS episode_start, max(reading_timestamp) AS episode_end, kind,
+    (epoch_us(max(reading_timestamp)) - epoch_us(min(reading_timestamp))) // 60000000 AS duration_minutes, count(*) AS reading_count,
+    CASE kind WHEN 'low' THEN min(glucose_mg_dl) ELSE max(glucose_mg_dl) END AS extreme_glucose_mg_dl
+FROM runs WHERE kind <> 'none' GROUP BY device, run, kind
+HAVING max(reading_timestamp) - min(reading_timestamp) >= INTERVAL 15 MINUTE
+"""

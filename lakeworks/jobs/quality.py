@@ -18,11 +18,12 @@ from lakeworks.jobs import activity as ja
 from lakeworks.jobs import glucose as jg
 from lakeworks.operators import quality as q
 from lakeworks.operators.dedup import latest_per_key
+from lakeworks.plans import activity as a
 from lakeworks.plans import glucose as g
 from lakeworks.plans import repositories as r
 from lakeworks.session import use_utc, work_dir
 from lakeworks.sources.landed import LANDED_SCHEMAS, landed_path, read_landed
-from lakeworks.sources.tables import read_table, write_table
+from lakeworks.sources.tables import Scratch, read_table, write_table
 
 NOW = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)  # instant freshness is measured at
 RESULT_COLUMNS = ["check_name", "table_name", "failed_count", "total_count", "passed"]
@@ -183,6 +184,111 @@ def quality_gate_rollup(spark, base):
     return q.gate_summary(results)
 
 
+# ---------------------------------------------------------------- tests declared for the glucose models
+
+
+def _tests(not_null: str, unique: str = "", **accepted) -> list[q.Check]:
+    """Checks named "<column> <test>"."""
+    found = [q.not_null(c, f"{c} not_null") for c in not_null.split()] + [q.unique(c, f"{c} unique") for c in unique.split()]
+    return found + [q.accepted(c, values, f"{c} accepted_values") for c, values in accepted.items()]
+
+
+GLUCOSE_MODEL_TESTS = {
+    "stg_glucose_entries": _tests(
+        "entry_id glucose_mg_dl reading_timestamp device reading_type _ingested_at", "entry_id", direction=g.DIRECTIONS
+    ),
+    "fct_glucose_readings": _tests(
+        "entry_id glucose_mg_dl reading_timestamp glucose_category is_in_range reading_date hour_of_day", "entry_id",
+        glucose_category=["hypoglycemia", "in_range", "hyperglycemia_mild", "hyperglycemia_severe"],
+        is_in_range=[0, 1], hour_of_day=range(24),
+    ),
+    "fct_daily_glucose_metrics": _tests(
+        "reading_date day_name day_of_week week_of_year month year reading_count", "reading_date",
+        day_name=["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"],
+        day_of_week=range(1, 8), month=range(1, 13),
+    ),
+    "mrt_glucose_readings": _tests("entry_id glucose_mg_dl reading_timestamp glucose_category is_in_range reading_date", "entry_id"),
+    "mrt_glucose_overview": _tests("reading_date reading_count", "reading_date"),
+    "mrt_glucose_hourly_patterns": _tests("hour_of_day reading_count", hour_of_day=range(24)),
+}
+
+
+def run_glucose_model_tests(spark: SparkSession, base: str) -> DataFrame:
+    """Run every test declared for the glucose models; one row per test.
+
+    Each model is computed once, from the stored one before it, and all its row rules are counted in one pass. The stored results
+    also hold up to ten failing samples per test.
+    """
+    folder = f"{work_dir(spark, 'run_glucose_model_tests')}/quality"
+    with Scratch(spark, "glucose-models") as scratch:
+        models = {"stg_glucose_entries": scratch.stage(g.stg_glucose_entries(jg.loaded_readings(spark, base)))}
+        fct = models["fct_glucose_readings"] = scratch.stage(g.fct_glucose_readings(models["stg_glucose_entries"]))
+        daily = models["fct_daily_glucose_metrics"] = scratch.stage(g.fct_daily_glucose_metrics(fct))
+        mart = models["mrt_glucose_readings"] = g.mrt_glucose_readings(fct)  # the same rows with fewer columns
+        models["mrt_glucose_overview"] = scratch.stage(g.mrt_glucose_overview(daily, jg.REPORT_ANCHOR))
+        models["mrt_glucose_hourly_patterns"] = scratch.stage(g.mrt_glucose_hourly_patterns(mart, jg.REPORT_ANCHOR))
+        return run_model_tests(spark, models, folder)
+
+
+def run_model_tests(spark: SparkSession, models: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Run the declared tests of the given models and store their results, with samples, in `folder`."""
+    found = None
+    for name, rows in models.items():
+        tests = GLUCOSE_MODEL_TESTS[name]
+        results = record_results(spark, rows, q.run_suite(rows, name, tests), tests, f"{folder}/{name}")
+        found = results if found is None else found.unionByName(results)
+    column, test = (F.split_part("check_name", F.lit(" "), F.lit(i)) for i in (1, 2))
+    return found.select(
+        F.col("table_name").alias("model"), column.alias("column_name"), test.alias("test"), "failed_count", "total_count", "passed"
+    )
+
+
+# ---------------------------------------------------------------- declared schemas of the raw activity tables
+
+
+def _declared(texts: str, optional_texts: str, counts: str) -> list[q.DeclaredColumn]:
+    """A unique `id`, texts that may or may not be NULL, and counts of zero or more."""
+    return [
+        q.DeclaredColumn("id", T.LongType(), unique=True),
+        *[q.DeclaredColumn(c, T.StringType()) for c in texts.split()],
+        *[q.DeclaredColumn(c, T.StringType(), nullable=True) for c in optional_texts.split()],
+        *[q.DeclaredColumn(c, T.LongType(), low=0) for c in counts.split()],
+    ]
+
+
+RAW_ACTIVITY_SCHEMAS = {
+    "user_events": _declared("", "type created_at actor__login repo__name", ""),
+    "user_repos": _declared("name full_name created_at updated_at", "language", "stargazers_count forks_count"),
+    "user_profile": _declared("login created_at", "name", "followers following public_repos"),
+}
+
+
+def check_raw_activity_schemas(spark: SparkSession, base: str) -> DataFrame:
+    """Check the loaded events, repositories and profiles column by column; one row per declared column."""
+    use_utc(spark)
+    tables = {
+        "user_events": a.loaded_events(read_landed(spark, base, "user_events"), a.MODEL_COLUMNS),
+        "user_repos": r.loaded_repos(read_landed(spark, base, "user_repos")),
+        "user_profile": r.loaded_profiles(read_landed(spark, base, "user_profile")),
+    }
+    return raw_schema_report(spark, tables, work_dir(spark, "check_raw_activity_schemas"))
+
+
+def raw_schema_report(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
+    """Check tables against `RAW_ACTIVITY_SCHEMAS`; results with up to ten failing samples are stored under `root`."""
+    found = None
+    with Scratch(spark, "raw-schemas") as scratch:
+        for name, table in tables.items():
+            declared = RAW_ACTIVITY_SCHEMAS[name]
+            rows = scratch.stage(table.select(*[d.name for d in declared if d.name in table.columns]))
+            checks = q.column_checks(rows, declared)
+            results = record_results(spark, rows, q.run_suite(rows, name, checks), checks, f"{root}/quality/{name}")
+            write_table(q.column_report(rows, name, declared, results), f"{root}/columns/{name}")
+            report = read_table(spark, f"{root}/columns/{name}")
+            found = report if found is None else found.unionByName(report)
+    return found
+
+
 # ---------------------------------------------------------------- validation reports
 
 

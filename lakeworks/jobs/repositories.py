@@ -104,7 +104,14 @@ def mrt_language_distribution(spark, base):
     return r.mrt_language_distribution(_stats(spark, base))
 
 
-def check_event_repo_relationships(spark: SparkSession, base: str) -> DataFrame:
+def _events(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    ev = a.fct_activity_events(a.stg_activity_events(a.loaded_events(read_landed(spark, base, "user_events"), a.MODEL_COLUMNS)))
-    return r.event_repo_orphans(ev, _history(spark, base))
+    return a.fct_activity_events(a.stg_activity_events(a.loaded_events(read_landed(spark, base, "user_events"), a.MODEL_COLUMNS)))
+
+
+def check_event_repo_relationships(spark: SparkSession, base: str) -> DataFrame:
+    return r.event_repo_orphans(_events(spark, base), _history(spark, base))
+
+
+def language_activity_weekly(spark: SparkSession, base: str) -> DataFrame:
+    return r.language_activity(_events(spark, base), _history(spark, base))

@@ -1,6 +1,7 @@
 """DuckDB statements that state independently what the repository and profile jobs return."""
 
 from lakeworks.functions.calendar import ISO8601_PATTERN
+from lakeworks.jobs.activity_duckdb import FCT_ACTIVITY_EVENTS_SQL
 
 _ISO = ISO8601_PATTERN[1:-1]
 _AS_OF = "TIMESTAMP '2025-04-01 00:00:00'"
@@ -136,3 +137,17 @@ REFRESH_REPOSITORY_MARTS_SQL = f"""
 SELECT primary_language, _partition_date, repository_count, popularity_rank
 FROM ({MRT_LANGUAGE_DISTRIBUTION_SQL})
 """
+
+# The latest snapshot of the event's repository on or before its date, found event by event.
+LANGUAGE_ACTIVITY_WEEKLY_SQL = f"""
+WITH history AS (
+    SELECT repository_full_name AS name, _partition_date AS day, arg_max(coalesce(primary_language, 'Unknown'), repository_id) AS language
+    FROM ({STG_REPOSITORY_HISTORY_SQL}) GROUP BY ALL),
+events AS (
+    SELECT date_trunc('week', event_date)::DATE AS week_start, coalesce(h.language, 'Unknown') AS language, repository_name, actor_username
+    FROM (SELECT * FROM ({FCT_ACTIVITY_EVENTS_SQL}) WHERE event_date IS NOT NULL) e
+    ASOF LEFT JOIN history h ON e.repository_name = h.name AND e.event_date >= h.day)
+SELECT week_start, language, count(*) AS total_events, count(DISTINCT repository_name) AS active_repositories,
+    count(DISTINCT actor_username) AS active_contributors, count(*) / sum(count(*)) OVER (PARTITION BY week_start) AS event_share
+FROM events GROUP BY week_start, language
+"""

@@ -154,8 +154,13 @@ def run_suite(df: DataFrame, table_name: str, checks: Sequence[Check], now=None)
 
 
 def failing_samples(df: DataFrame, check: Check, n: int = 10) -> list:
-    """Up to `n` failing values of a row rule, or repeated ones of a uniqueness rule (a sample: the limit is the point)."""
+    """Up to `n` failing values of a row rule, or repeated ones of a uniqueness rule (a sample: the limit is the point).
+
+    A missing value says nothing, so a not-null rule gives the whole row as JSON.
+    """
     cond = check.failing()
+    if check.kind == "not_null":
+        return [r[0] for r in df.where(cond).select(F.to_json(F.struct("*"))).limit(n).collect()]
     if check.kind == "unique":
         df = df.where(F.col(check.column).isNotNull()).groupBy(check.column).agg(F.count(F.lit(1)).alias("_n"))
         cond = F.col("_n") > 1
@@ -196,6 +201,49 @@ def strict_schema_failures(df: DataFrame, declared: T.StructType) -> int:
     return missing + extra
 
 
+@dataclass(frozen=True)
+class DeclaredColumn:
+    """What a table declares of one column: its type, whether NULL is allowed, and rules on its values."""
+
+    name: str
+    type: T.DataType
+    nullable: bool = False
+    unique: bool = False
+    low: float | None = None
+
+    def checks(self) -> list[Check]:
+        found = [] if self.nullable else [not_null(self.name, f"{self.name} not_null")]
+        if self.unique:
+            found.append(unique(self.name, f"{self.name} unique"))
+        if self.low is not None:
+            found.append(in_range(self.name, self.low, None, f"{self.name} range"))
+        return found
+
+
+def column_checks(df: DataFrame, declared: Sequence[DeclaredColumn]) -> list[Check]:
+    """The value checks of the declared columns that exist; bounds apply only to columns of the declared type."""
+    have = {f.name: f.dataType for f in df.schema.fields}
+    return [c for d in declared if d.name in have for c in d.checks() if c.kind != "range" or have[d.name] == d.type]
+
+
+def column_report(df: DataFrame, table_name: str, declared: Sequence[DeclaredColumn], results: DataFrame) -> DataFrame:
+    """One row per declared column: table_name, column_name, type_ok, failed_count, total_count, passed.
+
+    `results` are those of `column_checks`. Other columns are allowed; a declared one that is missing fails by its type alone.
+    """
+    have = {f.name: f.dataType for f in df.schema.fields}
+    columns = df.sparkSession.createDataFrame(
+        [(table_name, d.name, have.get(d.name) == d.type) for d in declared], "table_name string, column_name string, type_ok boolean"
+    )
+    # No row breaks two rules of a column: NULL is neither a repeated value nor out of bounds, and no key has bounds.
+    failed = results.groupBy(F.split_part("check_name", F.lit(" "), F.lit(1)).alias("column_name")).agg(F.sum("failed_count").alias("_failed"))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    count = F.coalesce("_failed", F.lit(0))
+    return columns.join(failed, "column_name", "left").select(
+        "table_name", "column_name", "type_ok", count.alias("failed_count"), total.alias("total_count"), (F.col("type_ok") & (count == 0)).alias("passed")
+    )
+
+
 def rule_violations(df: DataFrame, violation, columns: Sequence[str]) -> DataFrame:
     """Rows that match a user predicate (a Column or SQL text): a custom rule's failures."""
     cond = F.expr(violation) if isinstance(violation, str) else violation

@@ -267,3 +267,23 @@ def contributor_activity(fct: DataFrame) -> DataFrame:
     return people.join(shares, "_partition_date").select(
         "actor_username", "_partition_date", "is_bot", "total_events", *[f"{c}_events" for c in categories], "bot_account_share"
     )
+
+
+def contributor_retention(fct: DataFrame) -> DataFrame:
+    """How many accounts of each starting week are active again in later weeks.
+
+    Each account is reduced to the set of its active weeks before anything is shuffled, so busy accounts cost no more than others.
+    """
+    week = F.trunc("event_date", "week")
+    accounts = fct.where("event_date is not null and actor_username is not null").groupBy("actor_username").agg(
+        F.min(week).alias("cohort_week"), F.collect_set(week).alias("weeks")
+    )
+    active = accounts.select("cohort_week", F.explode("weeks").alias("week")).groupBy(
+        "cohort_week", F.floor(F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since_start")
+    ).agg(F.count(F.lit(1)).alias("active_contributors"))
+    # Every account is active in its first week, so that week's count is the size of the cohort.
+    size = F.max(F.when(F.col("weeks_since_start") == 0, F.col("active_contributors"))).over(Window.partitionBy("cohort_week"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort_week", "weeks_since_start", "cohort_size", "active_contributors",
+        (F.col("active_contributors") / F.col("cohort_size")).alias("retention_share"),
+    )

@@ -26,7 +26,7 @@ from lakeworks.functions.categorize import bucket_thresholds, flag
 from lakeworks.functions.numeric import ratio_half_up, round_half_up, tenths
 from lakeworks.operators.dedup import first_per_key, latest_per_key
 from lakeworks.operators.quality import rule_violations
-from lakeworks.operators.series import previous_in_series
+from lakeworks.operators.series import latest_mark_in_series, previous_in_series
 
 # Allowed values of the raw `direction` field (exact, case-sensitive).
 DIRECTIONS = ["Flat", "FortyFiveUp", "FortyFiveDown", "SingleUp", "SingleDown", "DoubleUp", "DoubleDown", "NONE"]
@@ -567,3 +567,41 @@ def sustained_variability(daily: DataFrame, above: float = 40.0, min_days: int =
         .where(F.col("days") >= min_days)
         .drop("_run")
     )
+
+
+EXCURSION_MINUTES = 15
+
+
+def excursion_episodes(fct: DataFrame) -> DataFrame:
+    """Runs of low (< 70 mg/dL) or high (> 180) readings of a device that last at least 15 minutes.
+
+    A gap of more than 15 minutes or a reading of another kind ends a run; midnight does not. Readings in range only end
+    runs, and each fact names the change and gap to the reading before it, so they are dropped before the shuffle.
+    """
+    glucose = F.col("glucose_mg_dl")
+
+    def kind_of(value: Column) -> Column:
+        return F.when(value < IN_RANGE[0], "low").when(value > IN_RANGE[1], "high")
+
+    before = kind_of(glucose - F.col("glucose_change_mg_dl"))
+    follows = before.eqNullSafe(kind_of(glucose)) & (F.col("minutes_since_last_reading") <= EXCURSION_MINUTES)
+    outside = fct.select(
+        "device", "reading_timestamp", "entry_id", "glucose_mg_dl", kind_of(glucose).alias("kind"), (~F.coalesce(follows, F.lit(False))).alias("starts")
+    ).where("kind is not null")
+    runs = latest_mark_in_series(outside, ["device"], ["reading_timestamp", "entry_id"], "starts", "reading_timestamp", "run")
+    episodes = runs.groupBy("device", "run", "kind").agg(
+        F.max("reading_timestamp").alias("episode_end"),
+        F.count(F.lit(1)).alias("reading_count"),
+        F.min("glucose_mg_dl").alias("_least"),
+        F.max("glucose_mg_dl").alias("_greatest"),
+    )
+    start = F.col("run.reading_timestamp")
+    return episodes.select(
+        "device",
+        start.alias("episode_start"),
+        "episode_end",
+        "kind",
+        whole_minutes_between(start, "episode_end").alias("duration_minutes"),
+        "reading_count",
+        F.when(F.col("kind") == "low", F.col("_least")).otherwise(F.col("_greatest")).alias("extreme_glucose_mg_dl"),
+    ).where(F.col("duration_minutes") >= EXCURSION_MINUTES)

@@ -233,3 +233,30 @@ def event_repo_orphans(fct_events: DataFrame, history: DataFrame) -> DataFrame:
     return fct_events.where(F.col("repository_name").isNotNull()).join(known, "repository_name", "left_anti").select(
         "event_id", "repository_name"
     )
+
+
+def language_activity(fct: DataFrame, history: DataFrame) -> DataFrame:
+    """Weekly events per language, each event taking the language its repository had on its date.
+
+    Events are counted by repository, date and account first. The latest snapshot up to each date is then found
+    on one row per repository and date, so neither all events nor pairs of events and snapshots are sorted.
+    """
+    counts = fct.where("event_date is not null").groupBy("repository_name", "event_date", "actor_username").agg(
+        F.count(F.lit(1)).alias("events")
+    )
+    snapshots = history.where("repository_full_name is not null").groupBy(
+        F.col("repository_full_name").alias("repository_name"), F.col("_partition_date").alias("event_date")
+    ).agg(F.max_by(F.struct("primary_language"), "repository_id").alias("snapshot"))
+    asked = counts.where("repository_name is not null").select("repository_name", "event_date").distinct()
+    dates = asked.join(snapshots, ["repository_name", "event_date"], "full_outer")
+    so_far = Window.partitionBy("repository_name").orderBy("event_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = dates.select("repository_name", "event_date", F.last("snapshot", ignorenulls=True).over(so_far)["primary_language"].alias("known"))
+    weekly = counts.join(known, ["repository_name", "event_date"], "left").groupBy(
+        F.trunc("event_date", "week").alias("week_start"), F.coalesce("known", F.lit("Unknown")).alias("language")
+    ).agg(
+        F.sum("events").alias("total_events"),
+        F.count_distinct("repository_name").alias("active_repositories"),
+        F.count_distinct("actor_username").alias("active_contributors"),
+    )
+    of_week = F.sum("total_events").over(Window.partitionBy("week_start"))
+    return weekly.withColumn("event_share", F.col("total_events") / of_week)
