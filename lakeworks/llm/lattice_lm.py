@@ -202,7 +202,7 @@ def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """Return (doc_id, learned, n_tokens, n_known, train_tokens, base_score, score) for each row of `docs`.
 
     `docs` has (doc_id, text, lang, learned); the model learns from the rows whose `learned` is true. `score`
-    is the log10 probability of a text's words, in lower case, and its end, given its language. A
+    is the log10 probability of a text: of its language, its words in lower case, and its end. A
     word's probability is summed over all ways to write it: as a whole, if it was learned, and in
     every split into vocabulary pieces. `base_score` is that of whole words counted on the same rows in all
     languages, with one added to each count. Null texts are empty: only an end. A null language is one
@@ -228,7 +228,9 @@ def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
     weighed = stage(weigh_words(words, languages), "word-counts")
     common = weighed.where(F.col("n") > COMMON_SHARE * all_uses).select("lang", "word", "n_known", "log_p").collect()
     sums = _sums({(r.lang, bytes(r.word)): (r.n_known, r.log_p) for r in common})
-    ends = reduce(lambda rest, item: F.when(F.col("lang") == item[0], item[1].log_end()).otherwise(rest), languages.items(), F.lit(0.0))
+    # What a text's language adds: its share of the learned texts, with one more of each, and the end of the text.
+    per_text = {g: l.log_end() + math.log((l.texts + 1) / (n_texts + len(languages))) for g, l in languages.items()}
+    ends = reduce(lambda rest, item: F.when(F.col("lang") == item[0], item[1]).otherwise(rest), per_text.items(), F.lit(0.0))
     read = stage(
         docs.select("doc_id", "lang", "learned", sums.alias("s")).select(
             F.monotonically_increasing_id().alias("row"), "doc_id", "lang", "learned", ends.alias("log_end"), "s.*"

@@ -41,7 +41,7 @@ def has_json_header(token: str) -> bool:
     head = token.partition(".")[0]
     try:
         return "alg" in json.loads(base64.urlsafe_b64decode(head + "=" * (-len(head) % 4)))
-    except (binascii.Error, ValueError, TypeError):
+    except (binascii.Error, ValueError, TypeError, RecursionError):
         return False
 
 
@@ -56,7 +56,12 @@ RULES = {
         ("github", re.compile(r"gh[pousr]_[A-Za-z0-9]{36}(?![A-Za-z0-9])"), lambda m: has_crc32_ending(m[0])),
     ),
     "npm_": ("npm", re.compile(r"npm_[A-Za-z0-9]{36}(?![A-Za-z0-9])"), lambda m: has_crc32_ending(m[0])),
-    "eyj": ("jwt", re.compile(r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+", re.ASCII), lambda m: has_json_header(m[0])),
+    # The later parts are optional, so that a first part without them is covered too, and read only once.
+    "eyj": (
+        "jwt",
+        re.compile(r"eyJ[\w-]++(\.eyJ[\w-]++\.[\w-]++)?", re.ASCII),
+        lambda m: m[1] is not None and has_json_header(m[0]),
+    ),
     "-----begin": (
         "private_key",
         re.compile(r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END (?:[A-Z]+ )*PRIVATE KEY-----"),
@@ -81,14 +86,15 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """Return (kind, start, end) of every secret, in code points, by start and then by kind.
 
     Matches of one kind don't overlap: the leftmost counts, and one that fails its check still
-    covers its span. Long hexadecimal runs have no keyword, so one linear pattern finds them.
+    covers its span. Long hexadecimal runs have no keyword, so one linear pattern finds them. No keyword
+    lies inside another of its kind, so the automaton finds those of a kind in the order of their starts.
     """
     if not text:
         return []
     spans = [("hex", m.start(), m.end()) for m in LONG_HEX.finditer(text)]
-    hits = [(last + 1 - n, kind, *rule) for last, (n, kind, *rule) in keywords().iter(_lower_ascii(text))]
     covered: dict[str, int] = {}
-    for start, kind, pattern, passes in sorted(hits, key=lambda hit: hit[0]):
+    for last, (size, kind, pattern, passes) in keywords().iter(_lower_ascii(text)):
+        start = last + 1 - size
         if start >= covered.get(kind, 0) and (m := pattern.match(text, start)):
             covered[kind] = m.end()
             if passes(m):

@@ -13,9 +13,15 @@ from lakeworks.llm.staging import stage
 #: Given names by script and gender.
 GIVEN_NAMES = {
     ("latin", "male"): "James John Robert Michael William David Richard Thomas Charles Daniel Matthew Peter Hans Klaus "
-    "Jürgen Wolfgang Pierre Jean Jacques François Carlos Miguel José Javier".split(),
+    "Jürgen Wolfgang Pierre Jean Jacques François Carlos Miguel José Javier "
+    "Adam Alexander Andrew Anthony Benjamin Brian Christopher Edward George Henry Jack Jacob Joseph Kevin Mark Oliver Paul "
+    "Samuel Stephen Steven Walter Ahmed Ali Hassan Ibrahim Mohammed Omar Yusuf Amit Arjun Raj Rahul Hiroshi Kenji Takashi "
+    "Chen Wei Luca Marco Giovanni Lars Sven Erik Jan Piotr Diego Luis Pedro João".split(),
     ("latin", "female"): "Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Margaret Emily "
-    "Ursula Sabine Petra Claudia Marie Sophie Camille Amélie María Carmen Lucía Isabel".split(),
+    "Ursula Sabine Petra Claudia Marie Sophie Camille Amélie María Carmen Lucía Isabel "
+    "Alice Amanda Amy Anna Catherine Charlotte Deborah Emma Eva Hannah Helen Julia Laura Lisa Michelle Nancy Nicole Olivia "
+    "Rachel Rebecca Ruth Sandra Sofia Victoria Aisha Fatima Layla Maryam Zainab Anjali Priya Sunita Yuki Keiko Sakura "
+    "Mei Ling Giulia Chiara Francesca Ingrid Astrid Freya Katarzyna Ana Elena Rosa Teresa".split(),
     ("cyrillic", "male"): "Иван Сергей Алексей Дмитрий Николай Михаил Владимир Андрей".split(),
     ("cyrillic", "female"): "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана".split(),
 }
@@ -48,8 +54,12 @@ PATTERNS = {
     "email": r"(?=[\w.%+-])(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)++",
     "ip": r"(?=\d)(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "card": r"(?=\d)(?<![\d+])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
-    "phone": r"(?=[\d+(])(?:(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
-    r"|(?<![\d(])\(\d{3}\) ?\d{3}-\d{4}|(?<![\d-])\d{3}[.-]\d{3}[.-]\d{4})(?!\d)",
+    # With a country code, 8 to 15 digits: in one run, or in groups after the code. Else ten in their usual groups,
+    # or an area code that starts with 0.
+    "phone": r"(?=[\d+(])(?:(?<![\w+])(?=\+[1-9](?:[ .()-]{0,2}\d){7,14}(?!\d))\+(?:\d{8,15}"
+    r"|\d{1,3}(?:[ .-]?\(\d{1,4}\)[ .-]?|[ .-])\d{2,8}(?:[ .-]\d{2,8}){0,4})"
+    r"|(?<![\d(])\(\d{3}\) ?\d{3}-\d{4}|(?<![\d.-])(?:1[.-])?\d{3}[.-]\d{3}[.-]\d{4}"
+    r"|(?<![\w.,+-])0[1-9]\d{1,3}[ /-]\d{6,8})(?!\d)",
     "id": r"(?=\d)(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
 }
 ANY = "|".join(PATTERNS.values())
@@ -165,7 +175,8 @@ def distinct_replacements(identities: DataFrame, key: str) -> DataFrame:
     """Return (kind, identity, drawn) for all distinct `identities`, each with a replacement of its own.
 
     A draw is refused if it is someone's real data, or if another identity holds it or drew it too; the
-    smallest identity then keeps it. Refused identities draw again until none is left.
+    smallest identity then keeps it. Refused identities draw again until none is left. This ends soon, as
+    every kind has far more possible values (a hundred million and up) than a corpus holds.
     """
     waiting, attempt = identities, 0
     taken = identities.select("kind", F.col("identity").alias("drawn"))

@@ -69,6 +69,30 @@ def token_counter(ranks: bytes) -> TokenCounter:
     return TokenCounter(ranks)
 
 
+def _leaf_sums(pre_tokens: list[str], size: int, counter: TokenCounter) -> tuple[np.ndarray, np.ndarray]:
+    """Characters and tokens of each `size` pre-tokens in a row."""
+    if not pre_tokens:
+        return np.zeros(0, np.int32), np.zeros(0, np.int32)
+    firsts = np.arange(0, len(pre_tokens), size)
+    chars, tokens = (
+        np.add.reduceat(np.fromiter(each, np.int32, len(pre_tokens)), firsts)
+        for each in (map(len, pre_tokens), map(counter.__getitem__, pre_tokens))
+    )
+    return chars, tokens
+
+
+def _summed(leaf_sums: np.ndarray) -> np.ndarray:
+    """The nodes of a tree over these leaves, filled up with empty ones to a power of two."""
+    leaves = 1 << max(0, len(leaf_sums) - 1).bit_length()
+    nodes = np.zeros(2 * leaves, np.int32)
+    nodes[leaves : leaves + len(leaf_sums)] = leaf_sums
+    level = leaves
+    while level > 1:
+        nodes[level // 2 : level] = nodes[level : 2 * level].reshape(-1, 2).sum(1)
+        level //= 2
+    return nodes
+
+
 class TokenTree:
     """Characters and tokens of a text: node 1 holds the sums of all, node i those of nodes 2i and 2i + 1.
 
@@ -78,23 +102,11 @@ class TokenTree:
     def __init__(self, chars: np.ndarray, tokens: np.ndarray):
         self.chars, self.tokens = chars, tokens
         self.leaves = len(chars) // 2
+        self.pattern: re.Pattern | None = None  # finds the pre-tokens; chosen at the first edit
 
     @classmethod
     def of_text(cls, text: str, counter: TokenCounter) -> TokenTree:
-        found = splitter(text).findall(text)
-        firsts = np.arange(0, len(found), LEAF_PRE_TOKENS)
-        leaves = 1 << max(0, len(firsts) - 1).bit_length()
-        sums = []
-        for each in (map(len, found), map(counter.__getitem__, found)):
-            nodes = np.zeros(2 * leaves, np.int32)
-            if found:
-                nodes[leaves : leaves + len(firsts)] = np.add.reduceat(np.fromiter(each, np.int32, len(found)), firsts)
-            level = leaves
-            while level > 1:
-                nodes[level // 2 : level] = nodes[level : 2 * level].reshape(-1, 2).sum(1)
-                level //= 2
-            sums.append(nodes)
-        return cls(*sums)
+        return cls(*map(_summed, _leaf_sums(splitter(text).findall(text), LEAF_PRE_TOKENS, counter)))
 
     def leaf_at(self, place: int) -> tuple[int, int]:
         """The leaf that holds character `place`, or else the last, and where that leaf starts."""
@@ -119,7 +131,8 @@ class TokenTree:
         """Replace text[start:end]; return the new text and how many of its characters were encoded again.
 
         Pre-tokens are found anew from the leaf where the edit may first be felt, until one ends where a later
-        leaf starts: from there on, both texts split alike. The leaves between share what was found.
+        leaf starts: from there on, both texts split alike. The leaves between share what was found. If that
+        is too much for them, the tree gets new leaves, which takes sums of the old ones but no encoding.
         """
         start = min(max(start, 0), len(text))
         end = min(max(end, start), len(text))
@@ -127,20 +140,29 @@ class TokenTree:
         longer = len(new) - len(text)
         first, begin = self.leaf_at(max(0, start - LOOKS_AHEAD))
         last, stop = self.leaves, len(text)
-        tokens = 0
+        if self.pattern is None or splitter(replacement) is not _splitter(0xFFFF):
+            self.pattern = splitter(new)
+        pre_tokens = []
         reached = begin
-        for found in splitter(new).finditer(new, begin):
-            tokens += counter[found.group()]
+        for found in self.pattern.finditer(new, begin):
+            pre_tokens.append(found.group())
             reached = found.end()
             if reached - longer >= end and reached < len(new):
                 leaf, leaf_start = self.leaf_at(reached - longer)
                 if leaf_start == reached - longer and leaf > first:
                     last, stop = leaf, leaf_start
                     break
-        for leaf in range(first + 1, last):
-            if self.chars[leaf + self.leaves]:
-                self.put(leaf, 0, 0)
-        self.put(first, stop + longer - begin, tokens)
+        size = max(LEAF_PRE_TOKENS, -(-len(pre_tokens) // (last - first)))
+        if size <= 2 * LEAF_PRE_TOKENS:
+            chars, tokens = _leaf_sums(pre_tokens, size, counter)
+            for i in range(last - first):
+                self.put(first + i, *((chars[i], tokens[i]) if i < len(chars) else (0, 0)))
+        else:
+            old, fresh = (self.chars, self.tokens), _leaf_sums(pre_tokens, LEAF_PRE_TOKENS, counter)
+            before, after = slice(self.leaves, self.leaves + first), slice(self.leaves + last, None)
+            filled = [np.concatenate([nodes[before], sums, nodes[after]]) for nodes, sums in zip(old, fresh, strict=True)]
+            self.chars, self.tokens = (_summed(sums[filled[0] > 0]) for sums in filled)
+            self.leaves = len(self.chars) // 2
         return new, reached - begin
 
 

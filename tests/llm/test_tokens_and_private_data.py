@@ -3,10 +3,12 @@
 All texts, keys, numbers and names here are made up for the tests.
 """
 
+import base64
 import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -93,6 +95,20 @@ def test_edited_trees_equal_full_encoding(spark):
         assert r.doc_id != 901 or r.encoded_chars < 400
 
 
+def test_edits_at_one_place_stay_cheap():
+    counter = token_trees.token_counter(read_tokenizer("byte_bpe_50k.tiktoken"))
+    sentence = "One more sentence is put in here. "
+    for start, place in [("A text of some length. " * 40, 300), ("", None)]:  # in the middle, and a text grown from nothing
+        text, tree = start, token_trees.TokenTree.of_text(start, counter)
+        for _ in range(600):
+            at = len(text) if place is None else place
+            text, encoded = tree.edit(text, at, at, sentence, counter)
+            assert encoded < 400
+        assert tree.tokens[1] == len(counter.encoding.encode_ordinary(text)) and tree.chars[1] == len(text)
+    text, encoded = tree.edit(text, 50, len(text), "🎉", counter)
+    assert tree.tokens[1] == len(counter.encoding.encode_ordinary(text)) and encoded < 400
+
+
 def test_lattice_sums_all_splits():
     pieces = {"▁": 0.1, "a": 0.2, "b": 0.1, "ab": 0.15, "▁a": 0.2, "ba": 0.05}
     made = lattice_lm.PieceModel({p: math.log(v) for p, v in pieces.items()}, (math.log(0.001),) * 256)
@@ -123,6 +139,13 @@ def test_scores_and_base_counts(spark, model):
     assert all(r.score < 0 for r in lattice_lm.score_texts(docs.where("not learned"), model).collect())
 
 
+def test_score_contains_the_share_of_the_language(spark, model):
+    docs = spark.createDataFrame([(i, "", "fi" if i < 2 else "en", True) for i in range(8)], "doc_id int, text string, lang string, learned boolean")
+    scores = {r.doc_id: r.score for r in lattice_lm.score_texts(docs, model).collect()}
+    ends = {n: math.log10((n + 1) / (n + 2)) for n in (2, 6)}  # one more end and one new word are set aside
+    assert math.isclose(scores[0], math.log10(3 / 10) + ends[2]) and math.isclose(scores[7], math.log10(7 / 10) + ends[6])
+
+
 def github_token(body: str) -> str:
     """A made-up token with a valid checksum."""
     value, check = zlib.crc32(body.encode()), ""
@@ -149,6 +172,17 @@ def test_secrets_equal_plain_patterns():
     assert secret_scan.find_secrets(None) == secret_scan.find_secrets("") == []
 
 
+def test_secrets_of_long_texts_take_linear_time():
+    header = "eyJhbGciOiJIUzI1NiJ9"  # {"alg":"HS256"}
+    web_token = f"{header}.eyJzdWIiOiIxIn0.c2lnbmF0dXJl"
+    text = "eyJ" * 1_000_000 + " " + "EYJ" + web_token + " eyJ.eyJ " + "token " * 100_000
+    begin = time.monotonic()
+    assert secret_scan.find_secrets(text) == [("jwt", 3_000_004, 3_000_004 + len(web_token))]
+    assert time.monotonic() - begin < 30
+    nested = base64.urlsafe_b64encode(b'{"a":' + b"[" * 300_000).decode().rstrip("=")
+    assert secret_scan.find_secrets(f"{nested}.eyJh.b") == []
+
+
 def test_surrogates_keep_format_identity_and_difference(spark):
     rows = [
         (1, "Mail a.b@mail.example.com or A.B@mail.example.com, call +1 (132) 555-1352 or 132-555-1352."),
@@ -194,6 +228,16 @@ def test_full_names_and_later_surnames_are_replaced(spark):
     assert not re.search("(?i)kennedy|fitzgerald|cruz|weber", texts[0] + texts[1])
 
 
+def test_only_plausible_phone_numbers_are_replaced(spark):
+    kept = "+10000 points at UTC+0200 2019, +12345 more, 10-20-30, 2019-2020 and 3.141.5926"
+    numbers = ["030 1234567", "1-800-555-1234", "+49 30 1234567", "+4930765432100", "+44 (20) 7946 0958", "(212) 555-0147"]
+    found = "; ".join(numbers) + "; Emma Thompson, Ahmed Khan, Yuki Tanaka"
+    docs = spark.createDataFrame([(1, kept), (2, found)], "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "a key").collect()}
+    assert texts[1] == kept and not [n for n in [*numbers, "Thompson", "Khan", "Tanaka"] if n in texts[2]]
+    assert re.sub(r"\d", "0", texts[2]).split("; ")[:-1] == [re.sub(r"\d", "0", n) for n in numbers]
+
+
 def test_unlisted_given_names_stay_distinct(spark):
     names = [a + b + c for a in ("Ah", "Bil", "Far", "Tar") for b in ("a", "i", "o", "u") for c in ("med", "lan", "rik", "son")]
     rows = [(i, f"Mr {name} Khan") for i, name in enumerate(names)] + [(98, "Dr Ahamed Khan"), (99, "Ms Ahamed Khan")]
