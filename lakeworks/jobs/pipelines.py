@@ -7,6 +7,7 @@ on the stored tables before writing anything downstream of them.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from lakeworks.jobs import glucose as jg
 from lakeworks.jobs import quality as jq
 from lakeworks.jobs.activity import REPORT_ANCHOR as ACTIVITY_ANCHOR
 from lakeworks.jobs.activity import load_event_batch
+from lakeworks.jobs.glucose_refresh import by_month, update_glucose_tables
 from lakeworks.jobs.loading import merge_snapshots, new_run_id
 from lakeworks.jobs.repositories import AS_OF, load_snapshot_batch
 from lakeworks.operators import quality as q
@@ -42,14 +44,10 @@ OVERVIEW_COLUMNS = [
 ]
 
 
-def _empty_like(spark: SparkSession, df: DataFrame, columns: list[str]) -> DataFrame:
-    return spark.createDataFrame([], df.select(*columns).schema)
+GLUCOSE_MARTS = ["mrt_glucose_readings", "mrt_glucose_overview", "mrt_glucose_hourly_patterns"]
 
-
-def by_month(daily: DataFrame, day: str) -> DataFrame:
-    """Add `_month` (first day of the month): daily tables hold one row per day, so they are
-    partitioned by month and a merge rewrites only the months it touches."""
-    return daily.withColumn("_month", F.trunc(day, "month"))
+#: Loads before each instant belong to one run each, and later ones to a last run.
+RUN_ENDS = [dt.datetime(2024, 12, 27, tzinfo=dt.timezone.utc), dt.datetime(2025, 1, 13, tzinfo=dt.timezone.utc)]
 
 
 # ---------------------------------------------------------------- glucose
@@ -62,50 +60,29 @@ def refresh_glucose_marts(
     serving_url: str | None = None,
     serving_properties: dict | None = None,
 ) -> DataFrame:
-    """Load readings, build the six glucose tables by layer behind blocking suites, publish.
+    """Load readings, update the six glucose tables by layer behind blocking suites, publish.
 
-    Facts and daily metrics are rebuilt from the stored readings, not from what this run loaded,
-    so a run that a gate or an error stopped leaves no day behind for the next one. With `serving_url` (JDBC),
+    With a persistent `root`, only days whose stored readings changed since the last finished run are computed
+    again, so a run that a gate or an error stopped leaves no day behind for the next one. With `serving_url` (JDBC),
     the gated marts are then dropped and recreated in the serving database. Returns the
     overview mart; empty when a blocking suite failed (nothing downstream of the failing table
     is written then).
     """
     use_utc(spark)
     root = root or work_dir(spark, "refresh_glucose_marts")
-    raw_table = f"{root}/raw/glucose_entries"
-    jg.load_reading_batch(
-        spark, read_landed(spark, base, "glucose_entries"), raw_table, f"{root}/quarantine/glucose_entries"
-    )
-    loaded = read_table(spark, raw_table)
-
-    write_table(g.stg_glucose_entries(loaded), f"{root}/bronze/stg_glucose_entries")
-    stg = read_table(spark, f"{root}/bronze/stg_glucose_entries")
-    write_table(g.fct_glucose_readings(stg), f"{root}/silver/fct_glucose_readings", ["reading_date"])
-    fct = read_table(spark, f"{root}/silver/fct_glucose_readings")
-    daily_t = f"{root}/gold/fct_daily_glucose_metrics"
-    overview_shape = g.mrt_glucose_overview(g.fct_daily_glucose_metrics(fct), jg.REPORT_ANCHOR)
+    _load_readings(spark, read_landed(spark, base, "glucose_entries"), root)
     try:
-        q.enforce_gate(jq.glucose_readings_suite(fct), "fct_glucose_readings")
-        write_table(by_month(g.fct_daily_glucose_metrics(fct), "reading_date"), daily_t, ["_month"])
-        daily = read_table(spark, daily_t).drop("_month")
-        q.enforce_gate(jq.glucose_daily_suite(daily), "fct_daily_glucose_metrics")
-        marts = f"{root}/marts"
-        write_table(g.mrt_glucose_readings(fct), f"{marts}/mrt_glucose_readings", ["reading_date"])
-        write_table(g.mrt_glucose_overview(daily, jg.REPORT_ANCHOR), f"{marts}/mrt_glucose_overview")
-        mr = read_table(spark, f"{marts}/mrt_glucose_readings")
-        write_table(g.mrt_glucose_hourly_patterns(mr, jg.REPORT_ANCHOR), f"{marts}/mrt_glucose_hourly_patterns")
-        mo = read_table(spark, f"{marts}/mrt_glucose_overview")
-        mh = read_table(spark, f"{marts}/mrt_glucose_hourly_patterns")
-        # The marts are gated before anything downstream of them (the serving copies) is written.
-        q.enforce_gate(jq.glucose_marts_suite(mr, mo, mh), "glucose marts")
+        update_glucose_tables(spark, root)
     except q.QualityGateError:
-        return _empty_like(spark, overview_shape, OVERVIEW_COLUMNS)
+        return spark.createDataFrame([], jg.mrt_glucose_overview(spark, base).select(*OVERVIEW_COLUMNS).schema)
+    marts = {name: read_table(spark, f"{root}/marts/{name}") for name in GLUCOSE_MARTS}
     if serving_url:
-        publish_tables(
-            {"mrt_glucose_readings": mr, "mrt_glucose_overview": mo, "mrt_glucose_hourly_patterns": mh},
-            serving_url, serving_properties,
-        )
-    return read_table(spark, f"{root}/marts/mrt_glucose_overview").select(*OVERVIEW_COLUMNS)
+        publish_tables(marts, serving_url, serving_properties)
+    return marts["mrt_glucose_overview"].select(*OVERVIEW_COLUMNS)
+
+
+def _load_readings(spark: SparkSession, batch: DataFrame, root: str) -> None:
+    jg.load_reading_batch(spark, batch, f"{root}/raw/glucose_entries", f"{root}/quarantine/glucose_entries")
 
 
 def quality_reading_day_gate(
@@ -300,10 +277,19 @@ def refresh_activity_marts(spark: SparkSession, base: str, root: str | None = No
     """
     use_utc(spark)
     root = root or work_dir(spark, "refresh_activity_marts")
-    raw_table = f"{root}/raw/user_events"
-    run_id = new_run_id()
-    load_event_batch(spark, read_landed(spark, base, "user_events"), raw_table, run_id)
-    events = read_table(spark, raw_table)
+    load_event_batch(spark, read_landed(spark, base, "user_events"), f"{root}/raw/user_events")
+    update_activity_tables(spark, root)
+    return read_table(spark, f"{root}/marts/mrt_activity_overview").select(
+        "activity_date", "total_events", "total_events_7d_avg", "streak_length", "activity_level"
+    )
+
+
+def update_activity_tables(spark: SparkSession, root: str, gate: bool = True) -> None:
+    """Bring the activity tables under `root` up to date with its raw events, as `refresh_activity_marts` describes.
+
+    The results of the checks are stored under `quality/`, by run; without `gate` they don't keep the marts from being written.
+    """
+    events = read_table(spark, f"{root}/raw/user_events")
     # Load dates are calendar days: a small, bounded set.
     done_t, waiting_t = f"{root}/state/finished_loads", f"{root}/state/waiting_dates"
     loads = events.select("_run_id", "_partition_date").distinct()
@@ -341,14 +327,47 @@ def refresh_activity_marts(spark: SparkSession, base: str, root: str | None = No
         write_table(spark.createDataFrame([], "event_date date"), waiting_t)
     stg, fct, daily = read_table(spark, stg_t), read_table(spark, fct_t), read_table(spark, daily_t).drop("_month")
 
-    parity = a.event_rowcount_parity(stg, fct).agg(F.count_if(~F.col("passed")).alias("bad")).collect()[0].bad
-    consistency = a.daily_activity_consistency(daily, fct).agg(F.count_if(~F.col("passed")).alias("bad")).collect()[0].bad
-    if parity or consistency:
-        raise q.QualityGateError(f"activity checks failed: parity {parity}, consistency {consistency}")
+    failed = F.count_if(~F.col("passed"))
+    results = [
+        report.agg(
+            F.lit(name).alias("check_name"), F.lit(table).alias("table_name"), failed.alias("failed_count"),
+            F.count(F.lit(1)).alias("total_count"), (failed == 0).alias("passed"), F.lit(rule).alias("rule"),
+        )
+        for name, table, rule, report in (
+            ("rowcount_parity", "fct_activity_events", "as many events as staged on each load date", a.event_rowcount_parity(stg, fct)),
+            ("daily_consistency", "fct_daily_activity_metrics", "daily totals equal the events", a.daily_activity_consistency(daily, fct)),
+        )
+    ]
+    results_t = f"{root}/quality/{new_run_id()}/activity"
+    write_table(results[0].unionByName(results[1]), results_t)
+    if gate:
+        q.enforce_gate(read_table(spark, results_t), "activity tables")
     write_table(a.mrt_contribution_patterns(fct, ACTIVITY_ANCHOR), f"{root}/marts/mrt_contribution_patterns")
     write_table(a.mrt_activity_overview(daily, ACTIVITY_ANCHOR), f"{root}/marts/mrt_activity_overview")
-    return read_table(spark, f"{root}/marts/mrt_activity_overview").select(
-        "activity_date", "total_events", "total_events_7d_avg", "streak_length", "activity_level"
+
+
+def recover_stopped_refreshes(
+    spark: SparkSession, base: str, ends: Sequence[dt.datetime] = RUN_ENDS, stopped: Sequence[int] = (2,), root: str | None = None
+) -> DataFrame:
+    """Daily readings and events after several runs of both refreshes, of which some stop once the raw tables are written.
+
+    Run 1 gets the loads before the first of `ends`, and so on; the last run gets the rest. The next run that
+    isn't `stopped` takes up what the stopped ones loaded. Checks are stored and stop no run.
+    """
+    use_utc(spark)
+    root = root or work_dir(spark, "recover_stopped_refreshes")
+    of_run = F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end <= F.col("_ingested_at"))) + 1
+    readings, events = (read_landed(spark, base, table) for table in ("glucose_entries", "user_events"))
+    for run in range(1, len(ends) + 2):
+        _load_readings(spark, readings.where(of_run == run), root)
+        load_event_batch(spark, events.where(of_run == run), f"{root}/raw/user_events")
+        if run not in stopped:
+            update_glucose_tables(spark, root, gate=False)
+            update_activity_tables(spark, root, gate=False)
+    glucose = read_table(spark, f"{root}/gold/fct_daily_glucose_metrics").withColumnRenamed("reading_date", "day")
+    activity = read_table(spark, f"{root}/gold/fct_daily_activity_metrics").withColumnRenamed("activity_date", "day")
+    return glucose.select("day", "reading_count", "avg_glucose_mg_dl").join(
+        activity.select("day", "total_events", "unique_contributors_count"), "day", "full_outer"
     )
 
 

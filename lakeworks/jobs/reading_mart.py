@@ -43,7 +43,7 @@ def merge_readings(spark: SparkSession, batch: DataFrame, root: str, run: int) -
     with Scratch(spark, "reading-mart") as scratch:
         ids = scratch.stage(batch.select(F.col("_id").alias("entry_id")).distinct())
         mart = try_read_table(spark, mart_t)
-        old_places = None if mart is None else scratch.stage(_places(mart.join(ids, "entry_id", "left_semi")))
+        old_places = None if mart is None else scratch.stage(places_of(mart.join(ids, "entry_id", "left_semi")))
         load_reading_batch(spark, batch, raw_t, f"{root}/quarantine/glucose_entries")
         loaded = try_read_table(spark, raw_t)
         if loaded is None:
@@ -53,17 +53,17 @@ def merge_readings(spark: SparkSession, batch: DataFrame, root: str, run: int) -
             return []
 
         staged = g.stg_glucose_entries(loaded)
-        places = old_places.union(_places(staged.join(ids, "entry_id", "left_semi"))).distinct()
-        affected = scratch.stage(_affected_days(_places(staged), places))
+        places = old_places.union(places_of(staged.join(ids, "entry_id", "left_semi"))).distinct()
+        affected = scratch.stage(_affected_days(places_of(staged), places))
         needed = affected.select("series", "day").union(affected.where("previous is not null").select("series", "previous")).distinct()
         # Reading days are calendar days: small, bounded sets.
         days = [r[0] for r in affected.select("day").distinct().collect()]
         read_days = [r[0] for r in needed.select("day").distinct().collect()]
-        readings = _at(g.stg_glucose_entries(loaded.where(F.col("_partition_date").isin(read_days))), needed)
-        fresh = scratch.stage(_at(_mart(readings), affected))
+        readings = readings_at(g.stg_glucose_entries(loaded.where(F.col("_partition_date").isin(read_days))), needed)
+        fresh = scratch.stage(readings_at(_mart(readings), affected))
 
         stored = mart.where(F.col("reading_date").isin(days))
-        replaced = _at(stored, affected)
+        replaced = readings_at(stored, affected)
         values = fresh.columns
         changed = scratch.stage(fresh.subtract(replaced.select(*values)).withColumn("changed_in_run", F.lit(run)))
         gone = replaced.select("entry_id").join(fresh.select("entry_id"), "entry_id", "left_anti")
@@ -75,18 +75,18 @@ def _mart(staged: DataFrame) -> DataFrame:
     return g.mrt_glucose_readings(g.fct_glucose_readings(staged))
 
 
-def _with_place(readings: DataFrame) -> DataFrame:
+def with_place(readings: DataFrame) -> DataFrame:
     """Add the device as a key that is never null, and the reading day."""
     series = F.coalesce(F.concat(F.lit("device "), F.col("device")), F.lit(""))
     return readings.withColumns({"series": series, "day": utc_date("reading_timestamp")})
 
 
-def _places(readings: DataFrame) -> DataFrame:
-    return _with_place(readings).select("series", "day").distinct()
+def places_of(readings: DataFrame) -> DataFrame:
+    return with_place(readings).select("series", "day").distinct()
 
 
-def _at(readings: DataFrame, places: DataFrame) -> DataFrame:
-    return _with_place(readings).join(places.select("series", "day"), ["series", "day"], "left_semi").select(*readings.columns)
+def readings_at(readings: DataFrame, places: DataFrame) -> DataFrame:
+    return with_place(readings).join(places.select("series", "day"), ["series", "day"], "left_semi").select(*readings.columns)
 
 
 def _affected_days(filled: DataFrame, touched: DataFrame) -> DataFrame:

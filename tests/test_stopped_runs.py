@@ -7,7 +7,7 @@ import pytest
 from lake_compare import data_dir
 from pyspark.sql import functions as F
 
-from lakeworks.jobs import glucose, pipelines
+from lakeworks.jobs import activity, glucose, glucose_refresh, pipelines
 from lakeworks.operators.quality import QualityGateError
 from lakeworks.sources.landed import read_landed
 from lakeworks.sources.tables import read_table
@@ -70,3 +70,17 @@ def test_load_backfill_load_on_one_root(spark):
     after = [read_table(spark, t).select("_id", "_record_id" if t == tables[0] else "_load_id") for t in tables]
     assert [sorted(map(tuple, t.collect())) for t in after] == before
     glucose.load_reading_batch(spark, polls, *tables)
+
+
+def test_stopped_runs_end_like_the_plain_models(spark):
+    base, root = data_dir("sf0.001"), new_folder()
+    found = pipelines.recover_stopped_refreshes(spark, base, root=root)
+    stored, plain = read_table(spark, f"{root}/silver/fct_glucose_readings"), glucose.fct_glucose_readings(spark, base)
+    assert plain.select(stored.columns).exceptAll(stored).count() == 0 and plain.count() == stored.count()
+    for model, day, values in (
+        (glucose.fct_daily_glucose_metrics, "reading_date", ["reading_count", "avg_glucose_mg_dl"]),
+        (activity.fct_daily_activity_metrics, "activity_date", ["total_events", "unique_contributors_count"]),
+    ):
+        expected = {row[0]: row for row in model(spark, base).select(day, *values).collect()}
+        assert {row[0]: row for row in found.where(f"{values[0]} is not null").select("day", *values).collect()} == expected
+    assert glucose_refresh.update_glucose_tables(spark, root) == []  # nothing new, nothing to do
