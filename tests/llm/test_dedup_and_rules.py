@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from lakeworks.llm import kd_shards, simhash, site_lines, weak_rules, winnowing
 from lakeworks.llm.components import connected_components
@@ -67,6 +68,13 @@ def test_close_pairs_equal_all_pairs(spark):
     assert {(r.a, r.b) for r in rows} == want and len(rows) == len(want)
 
 
+def test_the_index_of_fingerprints_is_never_broadcast(spark, tmp_path, capsys):
+    spark.range(1000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(f"{tmp_path}/prints")
+    simhash.close_pairs(spark.read.parquet(f"{tmp_path}/prints"), 2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicate_groups(spark):
     texts = made_up_texts(1)
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, fingerprint string")
