@@ -69,7 +69,7 @@ def update_glucose_tables(spark: SparkSession, root: str, gate: bool = True) ->
             q.enforce_gate(results, name)
 
     new = g.stg_glucose_entries(loaded.where(F.col("_partition_date").isin(open_days)))
-    overwrite_partitions(spark, new.withColumn("reading_date", utc_date("reading_timestamp")), stg_t, "reading_date", open_days)
+    overwrite_partitions(spark, new.withColumn("reading_date", utc_date("reading_timestamp")), stg_t, "reading_date", open_days, clustered=True)
     written = _update_facts(spark, read_table(spark, stg_t), fct_t, open_days)
     fct = read_table(spark, fct_t)
     checked = F.col("reading_date").isin([*written, max(raw, default=written[-1])])
@@ -86,7 +86,7 @@ def update_glucose_tables(spark: SparkSession, root: str, gate: bool = True) ->
     check(daily.where(checked), "fct_daily_glucose_metrics", jq.DAILY_SUITE)
 
     readings = g.mrt_glucose_readings(fct.where(F.col("reading_date").isin(written)))
-    overwrite_partitions(spark, readings, f"{marts}/mrt_glucose_readings", "reading_date", written)
+    overwrite_partitions(spark, readings, f"{marts}/mrt_glucose_readings", "reading_date", written, clustered=True)
     readings = read_table(spark, f"{marts}/mrt_glucose_readings")
     write_table(g.mrt_glucose_overview(daily, REPORT_ANCHOR), f"{marts}/mrt_glucose_overview")
     write_table(g.mrt_glucose_hourly_patterns(readings, REPORT_ANCHOR), f"{marts}/mrt_glucose_hourly_patterns")

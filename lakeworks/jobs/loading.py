@@ -11,6 +11,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from lakeworks.sources.tables import (
     MergeResult,
     Scratch,
     append_table,
+    for_partitioned_write,
     merge_into_table,
     overwrite_changed_partitions,
     read_table,
@@ -61,7 +64,17 @@ def load_latest_wins(
     `quarantine` (partitioned by load day) and their keys leave `table`.
     """
     keys, run_id = list(keys), run_id or new_run_id()
+    rules = failures() if failures is not None else F.array().cast("array<string>")
     incoming = latest_per_key(batch, keys, order)
+    if try_read_table(spark, table) is None and try_read_table(spark, quarantine) is None:
+        passed = for_partitioned_write(incoming.where(F.size(rules) == 0), [partition_col])
+        # The hash is added after the shuffle, which it would make a fifth larger.
+        passed = passed.select(*output_columns, content_hash(content_columns).alias("_record_id"), F.lit(run_id).alias("_run_id"))
+        main = merge_into_table(spark, table, passed, keys, partition_col, clustered=True)
+        failed = _failed_winners(spark, latest_per_key(batch.where(F.size(rules) > 0), keys, order), table, keys)
+        failed = failed.withColumns({"_failed_rules": rules, "_run_id": F.lit(run_id), "_load_date": F.to_date("_ingested_at")})
+        n_failed = merge_into_table(spark, quarantine, failed, keys, "_load_date").rows_inserted
+        return LoadResult(batch.count(), main.rows_inserted, main.rows_deleted, n_failed, main.partitions_written)
     latest = incoming.withColumn("_stored", F.lit(False))
     for path in (table, quarantine):
         stored = try_read_table(spark, path)
@@ -77,7 +90,6 @@ def load_latest_wins(
         same = [*keys, "_record_id", *delivery]
         latest = latest.join(stored.select(*same), same, "left_anti")
 
-    rules = failures() if failures is not None else F.array().cast("array<string>")
     with Scratch(spark, "load") as scratch:
         # Cut lineage once: the checked batch feeds both sinks and the counters.
         checked = scratch.stage(latest.withColumn("_failed_rules", rules))
@@ -96,6 +108,23 @@ def load_latest_wins(
     return LoadResult(batch.count(), main.rows_inserted, main.rows_deleted, n_failed, main.partitions_written)
 
 
+def _failed_winners(spark: SparkSession, failing: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
+    """Rows of `failing` (each key's newest failing version) whose key a first load did not store in `table`.
+
+    Only the keys in question are looked up, so the whole batch isn't kept aside for them.
+    """
+    stored = try_read_table(spark, table)
+    if stored is None:
+        return failing
+
+    def same_key(a: DataFrame, b: DataFrame) -> Column:
+        return reduce(and_, [a[k].eqNullSafe(b[k]) for k in keys])
+
+    asked = failing.select(*keys)
+    found = stored.select(*keys).join(asked, same_key(stored, asked), "left_semi")
+    return failing.join(found, same_key(failing, found), "left_anti")
+
+
 def merge_snapshots(
     spark: SparkSession,
     batch: DataFrame,

@@ -1,8 +1,8 @@
 """Stored tables: Parquet folders partitioned by a date column, with merge and overwrite sinks.
 
 There is no table format here (no transaction log): a merge rewrites only the partitions it
-touches. It stages the new contents of those partitions in a folder of its own, then lets Spark
-replace them with a dynamic partition overwrite. A partition that the merge leaves empty is
+touches, with Spark's dynamic partition overwrite: the new files are moved in once all are written,
+so a merge may read the table it writes. A partition that the merge leaves empty is
 overwritten with an empty file set by Spark as well. This is single-writer and not atomic
 across partitions; a catalog with MERGE INTO support is the route for concurrent writers.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -50,9 +50,19 @@ def for_partitioned_write(df: DataFrame, partition_by: Sequence[str]) -> DataFra
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    """Write a whole table (a new table, or a full rebuild)."""
-    writer = for_partitioned_write(df, partition_by).write.mode(mode)
+def compact(df: DataFrame, mode: str = "overwrite") -> DataFrameWriter:
+    """A writer with zstd, which halves the hex ids and hashes that other codecs store at full length."""
+    return df.write.mode(mode).option("compression", "zstd")
+
+
+def write_table(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite", clustered: bool = False
+) -> None:
+    """Write a whole table (a new table, or a full rebuild).
+
+    `clustered` rows come straight from a table with the same partitions, so they need no shuffle.
+    """
+    writer = compact(df if clustered else for_partitioned_write(df, partition_by), mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -117,7 +127,7 @@ class Scratch:
     def stage(self, df: DataFrame) -> DataFrame:
         path = f"{self.root}/{self.count}"
         self.count += 1
-        df.write.mode("overwrite").parquet(path)
+        compact(df).parquet(path)
         staged = try_read_table(self.spark, path)
         return staged if staged is not None else self.spark.createDataFrame([], df.schema)
 
@@ -128,29 +138,23 @@ def overwrite_partitions(
     path: str,
     partition_col: str,
     partitions: Sequence | None = None,
+    clustered: bool = False,
 ) -> list:
-    """Replace whole partitions of a stored table with `contents`.
+    """Replace whole partitions of a stored table with `contents`, which may read the table itself.
 
     `partitions` lists every partition to replace; those without rows in `contents` are
-    replaced by an empty file set. `contents` is staged first, so it may read the table itself.
-    Returns the replaced partition values.
+    replaced by an empty file set. `clustered` is as in `write_table`. Returns the replaced partition values.
     """
-    staging = work_dir(spark, "staging")
-    for_partitioned_write(contents, [partition_col]).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.schema(contents.schema).parquet(staging)
-    written = [r[0] for r in staged.select(partition_col).distinct().collect()]
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-    emptied = [p for p in (partitions or []) if p not in set(written)]
+    value, seen = F.col(partition_col), Observation()
+    rows = contents if clustered else for_partitioned_write(contents, [partition_col])
+    rows = rows.observe(seen, F.collect_set(value).alias("values"))
+    compact(rows).option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+    written = seen.get.get("values") or []
+    emptied = [p for p in (partitions or []) if p is not None and p not in set(written)]
     if emptied:
         empty = spark.createDataFrame([], contents.drop(partition_col).schema)
         for value in emptied:
             empty.write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
-    remove_own_folder(spark, staging)
     return sorted(set(written) | set(emptied))
 
 
@@ -185,12 +189,13 @@ def merge_into_table(
     keys: Sequence[str],
     partition_col: str,
     delete_keys: DataFrame | None = None,
+    clustered: bool = False,
 ) -> MergeResult:
     """Upsert `rows` by `keys` into the table at `path` (whole-row replacement).
 
     Stored rows whose key is in `delete_keys` (default: the keys of `rows`) are removed, then
     `rows` are inserted. Only partitions that gain or lose rows are rewritten, and a key may move
-    between partitions. A new table is simply written.
+    between partitions. A new table is simply written, `clustered` as in `write_table`.
     """
     keys = list(keys)
     if delete_keys is None:
@@ -198,7 +203,7 @@ def merge_into_table(
     delete_keys = delete_keys.select(*keys).distinct()
     stored = try_read_table(spark, path)
     if stored is None:
-        write_table(rows, path, [partition_col])
+        write_table(rows, path, [partition_col], clustered=clustered)
         written = try_read_table(spark, path)  # an empty write leaves no data files
         if written is None:
             return MergeResult(0, 0, [])

@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeworks.jobs import loading
 from lakeworks.jobs.loading import append_all, append_new_content, load_latest_wins
 from lakeworks.operators.dedup import first_per_key, latest_per_key
 from lakeworks.operators.loading import conform_to_schema, evolve_union, flatten_records, sync_columns, upsert
@@ -190,3 +191,19 @@ def test_command_line_runner_writes_a_job_result(spark):
     out = f"{_folder()}/out"
     main(["catalog.fct_creatures_by_generation", "--base", data_dir("sf0.001"), "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_a_first_load_splits_its_batch_without_keeping_it_aside(spark, monkeypatch):
+    monkeypatch.setattr(loading, "Scratch", None)
+    folder = _folder()
+    rows = [(1, "east", 99, MONDAY), (2, "east", 5, MONDAY), (1, "west", 6, MONDAY), (2, "west", 98, MONDAY),
+            (1, None, 97, MONDAY), (2, None, 7, TUESDAY), (1, "north", 95, MONDAY), (2, "north", 96, MONDAY)]
+    result = load_latest_wins(
+        spark, spark.createDataFrame(rows, SCHEMA).withColumn("_ingested_at", F.lit(dt.datetime(2023, 5, 3))),
+        table=f"{folder}/t", quarantine=f"{folder}/q", keys=["gauge"], order=["turn"],
+        failures=lambda: F.filter(F.array(F.when(F.col("level") > 90, F.lit("too high"))), lambda rule: rule.isNotNull()),
+        partition_col="_partition_date", output_columns=["gauge", "level", "_partition_date"], content_columns=["gauge", "level"],
+    )
+    assert (result.rows_in_batch, result.rows_inserted, result.rows_quarantined, result.partitions) == (8, 2, 2, [MONDAY, TUESDAY])
+    assert _stored(spark, f"{folder}/t") == [("east", 5, MONDAY), (None, 7, TUESDAY)]
+    assert _stored(spark, f"{folder}/q") == [("north", 96, MONDAY), ("west", 98, MONDAY)]
