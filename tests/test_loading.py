@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeworks.jobs import loading
+from lakeworks.jobs import activity, loading
 from lakeworks.jobs.loading import append_all, append_new_content, load_latest_wins
 from lakeworks.operators.dedup import first_per_key, latest_per_key
 from lakeworks.operators.loading import conform_to_schema, evolve_union, flatten_records, sync_columns, upsert
@@ -207,3 +207,19 @@ def test_a_first_load_splits_its_batch_without_keeping_it_aside(spark, monkeypat
     assert (result.rows_in_batch, result.rows_inserted, result.rows_quarantined, result.partitions) == (8, 2, 2, [MONDAY, TUESDAY])
     assert _stored(spark, f"{folder}/t") == [("east", 5, MONDAY), (None, 7, TUESDAY)]
     assert _stored(spark, f"{folder}/q") == [("north", 96, MONDAY), ("west", 98, MONDAY)]
+
+
+def test_column_sync_computes_the_facts_once(spark, monkeypatch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(hour):
+        computed.add(1)
+        return hour
+
+    old, new = dt.date(2025, 3, 9), dt.date(2025, 3, 10)
+    facts = spark.createDataFrame([(1, old, 10, 5), (2, new, 11, 6)], "event_id long, _partition_date date, week_of_year int, hour_of_day int")
+    facts = facts.withColumn("hour_of_day", F.udf(counted, "int")("hour_of_day"))
+    monkeypatch.setattr(activity, "_fct", lambda *_: facts)
+    merged = activity.sync_model_columns(spark, "").select("event_id", "_partition_date", "week_of_year", "hour_of_day")
+    assert sorted(map(tuple, merged.collect())) == [(1, old, None, 5), (2, new, 11, 6)]
+    assert computed.value == 2
