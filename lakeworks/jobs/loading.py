@@ -9,12 +9,12 @@ the names of the rules they break, and their key leaves the main table.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators.dedup import first_per_key, latest_per_key
@@ -26,6 +26,7 @@ from lakeworks.sources.tables import (
     for_partitioned_write,
     merge_into_table,
     overwrite_changed_partitions,
+    placed_by_key,
     read_table,
     try_read_table,
 )
@@ -75,23 +76,28 @@ def load_latest_wins(
         failed = failed.withColumns({"_failed_rules": rules, "_run_id": F.lit(run_id), "_load_date": F.to_date("_ingested_at")})
         n_failed = merge_into_table(spark, quarantine, failed, keys, "_load_date").rows_inserted
         return LoadResult(batch.count(), main.rows_inserted, main.rows_deleted, n_failed, main.partitions_written)
-    latest = incoming.withColumn("_stored", F.lit(False))
-    for path in (table, quarantine):
-        stored = try_read_table(spark, path)
-        if stored is not None:
-            cols = [c for c in batch.columns if c in stored.columns]
-            prior = stored.join(incoming.select(*keys), keys, "left_semi").select(*cols, F.lit(True).alias("_stored"))
-            latest = latest.unionByName(prior, allowMissingColumns=True)
-    latest = latest_per_key(latest, keys, [*order, "_stored"]).where(~F.col("_stored")).drop("_stored")
-    latest = latest.withColumn("_record_id", content_hash(content_columns))
-    stored = try_read_table(spark, table)
-    if stored is not None:  # the table lacks fields that are only parsed, so an equal delivery can win above
-        delivery = [c for c in order if c in output_columns and c not in content_columns and c not in keys]
-        same = [*keys, "_record_id", *delivery]
-        latest = latest.join(stored.select(*same), same, "left_anti")
-
+    stored = {path: rows for path in (table, quarantine) if (rows := try_read_table(spark, path)) is not None}
     with Scratch(spark, "load") as scratch:
-        # Cut lineage once: the checked batch feeds both sinks and the counters.
+        disputed = scratch.stage(_disputed_keys(batch, stored.values(), keys, partition_col, F.size(rules) > 0))
+        plain = batch.join(disputed, F.xxhash64(*keys) == F.col("_key"), "left_anti")
+        added, days = _append_plain(plain, table, keys, order, partition_col, output_columns, content_columns, run_id)
+
+        def of_disputed(rows: DataFrame) -> DataFrame:
+            return rows.join(disputed, F.xxhash64(*keys) == F.col("_key"), "left_semi")
+
+        latest = of_disputed(batch).withColumn("_stored", F.lit(False))
+        for rows in stored.values():
+            cols = [c for c in batch.columns if c in rows.columns]
+            prior = of_disputed(rows.dropna(subset=keys)).select(*cols, F.lit(True).alias("_stored"))
+            latest = latest.unionByName(prior, allowMissingColumns=True)
+        latest = latest_per_key(latest, keys, [*order, "_stored"]).where(~F.col("_stored")).drop("_stored")
+        latest = latest.withColumn("_record_id", content_hash(content_columns))
+        if table in stored:  # the table lacks fields that are only parsed, so an equal delivery can win above
+            delivery = [c for c in order if c in output_columns and c not in content_columns and c not in keys]
+            same = [*keys, "_record_id", *delivery]
+            latest = latest.join(of_disputed(stored[table]).select(*same), same, "left_anti")
+
+        # Cut lineage once: the checked rows feed both sinks and the counters.
         checked = scratch.stage(latest.withColumn("_failed_rules", rules))
         passed = checked.where(F.size("_failed_rules") == 0).select(
             *output_columns,
@@ -105,7 +111,40 @@ def load_latest_wins(
         main: MergeResult = merge_into_table(spark, table, passed, keys, partition_col, delete_keys=all_keys)
         merge_into_table(spark, quarantine, failed, keys, "_load_date", delete_keys=all_keys)
         n_failed = checked.where(F.size("_failed_rules") > 0).count()
-    return LoadResult(batch.count(), main.rows_inserted, main.rows_deleted, n_failed, main.partitions_written)
+    partitions = sorted({*days, *main.partitions_written}, key=lambda v: (v is not None, v))
+    return LoadResult(batch.count(), added + main.rows_inserted, main.rows_deleted, n_failed, partitions)
+
+
+def _disputed_keys(
+    batch: DataFrame, stored: Iterable[DataFrame], keys: Sequence[str], partition_col: str, fails: Column
+) -> DataFrame:
+    """Hashes (`_key`) of the batch's keys that are stored already, lie on several days or have a failing version.
+
+    All other keys are new, and their newest version can be picked and written day by day. Only hashes and day
+    numbers are shuffled. Keys that share a hash are disputed at worst, which changes no result.
+    """
+    key, known, unclear = F.xxhash64(*keys).alias("_key"), -(2**31), -(2**31) + 1  # below any day's number
+    day = F.when(fails, unclear).otherwise(F.coalesce(F.unix_date(partition_col), F.lit(unclear)))
+    marks = batch.select(key, day.alias("_day"))
+    for rows in stored:
+        marks = marks.union(rows.select(key, F.lit(known)))
+    days = marks.groupBy("_key").agg(F.min("_day").alias("_first"), F.max("_day").alias("_last"))
+    return days.where((F.col("_first") != F.col("_last")) | (F.col("_first") == unclear)).select("_key")
+
+
+def _append_plain(
+    plain: DataFrame, table: str, keys: Sequence[str], order: Sequence[str], partition_col: str,
+    output_columns: Sequence[str], content_columns: Sequence[str], run_id: str,
+) -> tuple[int, list]:
+    """Append the newest version of each new key; returns the number of rows and their partition values."""
+    placed, within = placed_by_key(plain, partition_col, keys)
+    rows = latest_per_key(placed, within, order).select(
+        *output_columns, content_hash(content_columns).alias("_record_id"), F.lit(run_id).alias("_run_id")
+    )
+    seen = Observation()
+    rows = rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set(partition_col).alias("days"))
+    append_table(rows, table, [partition_col], clustered=True)
+    return seen.get.get("rows") or 0, seen.get.get("days") or []
 
 
 def _failed_winners(spark: SparkSession, failing: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:

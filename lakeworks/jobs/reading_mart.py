@@ -18,7 +18,15 @@ from lakeworks.jobs.glucose import load_reading_batch
 from lakeworks.plans import glucose as g
 from lakeworks.session import use_utc, work_dir
 from lakeworks.sources.landed import read_landed
-from lakeworks.sources.tables import Scratch, overwrite_changed_partitions, read_table, try_read_table, write_table
+from lakeworks.sources.tables import (
+    Scratch,
+    largest_partition,
+    overwrite_changed_partitions,
+    placed_by_key,
+    read_table,
+    try_read_table,
+    write_table,
+)
 
 RUN_ENDS = [dt.datetime(*day, tzinfo=dt.timezone.utc) for day in ((2024, 12, 27), (2025, 1, 8), (2025, 1, 13))]
 
@@ -41,9 +49,12 @@ def merge_readings(spark: SparkSession, batch: DataFrame, root: str, run: int) -
     """Load a batch of landed readings under `root` and bring its mart up to date; returns the rewritten days."""
     raw_t, mart_t = f"{root}/raw/glucose_entries", f"{root}/marts/mrt_glucose_readings"
     with Scratch(spark, "reading-mart") as scratch:
-        ids = scratch.stage(batch.select(F.col("_id").alias("entry_id")).distinct())
-        mart = try_read_table(spark, mart_t)
-        old_places = None if mart is None else scratch.stage(places_of(mart.join(ids, "entry_id", "left_semi")))
+        mart, old_places = try_read_table(spark, mart_t), None
+        if mart is not None:
+            # Hashes of ids are enough: a place too many is computed again and stays the same.
+            asked = batch.select(F.xxhash64("_id").alias("_key"))
+            again = scratch.stage(mart.select(F.xxhash64("entry_id").alias("_key")).join(asked, "_key", "left_semi"))
+            old_places = scratch.stage(places_of(mart.join(again, F.xxhash64("entry_id") == again["_key"], "left_semi")))
         load_reading_batch(spark, batch, raw_t, f"{root}/quarantine/glucose_entries")
         loaded = try_read_table(spark, raw_t)
         if loaded is None:
@@ -52,23 +63,41 @@ def merge_readings(spark: SparkSession, batch: DataFrame, root: str, run: int) -
             write_table(_mart(g.stg_glucose_entries(loaded)).withColumn("changed_in_run", F.lit(run)), mart_t, ["reading_date"])
             return []
 
-        staged = g.stg_glucose_entries(loaded)
-        places = old_places.union(places_of(staged.join(ids, "entry_id", "left_semi"))).distinct()
-        affected = scratch.stage(_affected_days(places_of(staged), places))
+        places = old_places.union(places_of(g.stg_glucose_entries(g.conform_readings(batch)))).distinct()
+        affected = scratch.stage(_affected_days(places_of(g.stg_glucose_entries(loaded)), places))
         needed = affected.select("series", "day").union(affected.where("previous is not null").select("series", "previous")).distinct()
         # Reading days are calendar days: small, bounded sets.
         days = [r[0] for r in affected.select("day").distinct().collect()]
         read_days = [r[0] for r in needed.select("day").distinct().collect()]
         readings = readings_at(g.stg_glucose_entries(loaded.where(F.col("_partition_date").isin(read_days))), needed)
-        fresh = scratch.stage(readings_at(_mart(readings), affected))
-
+        fresh = readings_at(_mart(readings), affected)
         stored = mart.where(F.col("reading_date").isin(days))
-        replaced = readings_at(stored, affected)
-        values = fresh.columns
-        changed = scratch.stage(fresh.subtract(replaced.select(*values)).withColumn("changed_in_run", F.lit(run)))
-        gone = replaced.select("entry_id").join(fresh.select("entry_id"), "entry_id", "left_anti")
-        kept = stored.join(gone.union(changed.select("entry_id")), "entry_id", "left_anti")
-        return overwrite_changed_partitions(spark, kept.unionByName(changed), mart_t, "reading_date", days)
+        largest = largest_partition(loaded.where(F.col("_partition_date").isin(days)), "_partition_date")
+        merged = scratch.stage(_merged(stored, fresh, affected, run, largest))
+        return overwrite_changed_partitions(spark, merged, mart_t, "reading_date", days, clustered=True)
+
+
+def _merged(stored: DataFrame, fresh: DataFrame, affected: DataFrame, run: int, largest: int) -> DataFrame:
+    """The `stored` rows with those of the affected places replaced by `fresh` ones; equal rows keep their run.
+
+    Old and new row meet where their day is written, so the rows are shuffled once. A reading that changed its day
+    is a new row there.
+    """
+    open_places = affected.select("series", "day", F.lit(True).alias("_open"))
+    old = with_place(stored).join(open_places, ["series", "day"], "left").select(*stored.columns, "_open")
+    both = old.withColumn("_fresh", F.lit(False)).unionByName(
+        fresh.withColumns({"changed_in_run": F.lit(run), "_open": F.lit(None).cast("boolean"), "_fresh": F.lit(True)})
+    )
+    placed, within = placed_by_key(both, "reading_date", ["entry_id"], largest)
+    values = F.struct(*[c for c in fresh.columns if c not in within])
+    kept = F.when(~F.col("_fresh"), F.struct(values.alias("values"), "changed_in_run", "_open"))
+    rows = placed.groupBy(*within).agg(F.max(F.when(F.col("_fresh"), values)).alias("_new"), F.max(kept).alias("_old"))
+    new, old = F.col("_new"), F.col("_old")
+    rows = rows.where(new.isNotNull() | old["_open"].isNull()).withColumns({
+        "_row": F.coalesce(new, old["values"]),
+        "changed_in_run": F.when(new.isNull() | new.eqNullSafe(old["values"]), old["changed_in_run"]).otherwise(F.lit(run)),
+    })
+    return rows.select("reading_date", "entry_id", "_row.*", "changed_in_run").select(*stored.columns)
 
 
 def _mart(staged: DataFrame) -> DataFrame:

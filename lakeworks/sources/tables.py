@@ -50,6 +50,30 @@ def for_partitioned_write(df: DataFrame, partition_by: Sequence[str]) -> DataFra
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
+#: Rows of one partition value that one task puts in order; larger values are divided by key.
+ROWS_AT_ONCE = 1_000_000
+
+
+def largest_partition(df: DataFrame, partition_col: str) -> int:
+    """The row count of the most frequent partition value."""
+    return df.groupBy(partition_col).count().agg(F.max("count")).collect()[0][0] or 0
+
+
+def placed_by_key(
+    df: DataFrame, partition_col: str, keys: Sequence[str], largest: int | None = None
+) -> tuple[DataFrame, list[str]]:
+    """Shuffle rows to where their partition is written, all rows of a key together.
+
+    Returns the rows and the columns to group by, so that one row per key can be picked and written without another
+    shuffle. `largest` is about the row count of the largest partition value; without it, the rows are counted.
+    """
+    if largest is None:
+        largest = largest_partition(df, partition_col)
+    pieces = 1 + largest // ROWS_AT_ONCE
+    placed = df.withColumn("_piece", F.pmod(F.xxhash64(*keys), F.lit(pieces))).repartition(partition_col, "_piece")
+    return placed, [partition_col, "_piece", *keys]
+
+
 def compact(df: DataFrame, mode: str = "overwrite") -> DataFrameWriter:
     """A writer with zstd, which halves the hex ids and hashes that other codecs store at full length."""
     return df.write.mode(mode).option("compression", "zstd")
@@ -68,8 +92,8 @@ def write_table(
     writer.parquet(path)
 
 
-def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    write_table(df, path, partition_by, mode="append")
+def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), clustered: bool = False) -> None:
+    write_table(df, path, partition_by, mode="append", clustered=clustered)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
@@ -159,11 +183,12 @@ def overwrite_partitions(
 
 
 def overwrite_changed_partitions(
-    spark: SparkSession, contents: DataFrame, path: str, partition_col: str, partitions: Sequence
+    spark: SparkSession, contents: DataFrame, path: str, partition_col: str, partitions: Sequence, clustered: bool = False
 ) -> list:
     """Make the listed partitions hold exactly `contents`; those that already do are left alone.
 
-    Partitions are compared by their row counts and the sum of their rows' hashes. Returns the replaced ones.
+    Partitions are compared by their row counts and the sum of their rows' hashes. `clustered` is as in
+    `write_table`. Returns the replaced ones.
     """
     stored = try_read_table(spark, path)
     if stored is not None:
@@ -178,7 +203,8 @@ def overwrite_changed_partitions(
         same = totals(contents).unionByName(totals(stored)).groupBy(partition_col, "_rows", "_hashes").count()
         partitions = sorted({r[0] for r in same.where("count = 1").select(partition_col).collect()})
     if partitions:
-        overwrite_partitions(spark, contents.where(F.col(partition_col).isin(list(partitions))), path, partition_col, partitions)
+        changed = contents.where(F.col(partition_col).isin(list(partitions)))
+        overwrite_partitions(spark, changed, path, partition_col, partitions, clustered)
     return list(partitions)
 
 
@@ -194,8 +220,8 @@ def merge_into_table(
     """Upsert `rows` by `keys` into the table at `path` (whole-row replacement).
 
     Stored rows whose key is in `delete_keys` (default: the keys of `rows`) are removed, then
-    `rows` are inserted. Only partitions that gain or lose rows are rewritten, and a key may move
-    between partitions. A new table is simply written, `clustered` as in `write_table`.
+    `rows` are inserted. Partitions that lose rows are rewritten, those that only gain some get further files, and a
+    key may move between partitions. A new table is simply written, `clustered` as in `write_table`.
     """
     keys = list(keys)
     if delete_keys is None:
@@ -214,16 +240,13 @@ def merge_into_table(
     rows = rows.select(*stored.columns)
     replaced = stored.join(delete_keys, keys, "left_semi")
     # Partition values are calendar dates: the touched set is small and bounded by the calendar.
-    touched = replaced.select(partition_col).union(rows.select(partition_col)).distinct()
-    touched_values = [r[0] for r in touched.collect()]
-    if not touched_values:
-        return MergeResult(0, 0, [])
-    kept = stored.where(F.col(partition_col).isin(touched_values)).join(delete_keys, keys, "left_anti")
-    counts = (
-        rows.select(F.lit(1).alias("_n"), F.lit(0).alias("_d"))
-        .union(replaced.select(F.lit(0).alias("_n"), F.lit(1).alias("_d")))
-        .agg(F.sum("_n"), F.sum("_d"))
-        .collect()[0]
-    )
-    written = overwrite_partitions(spark, kept.unionByName(rows), path, partition_col, touched_values)
-    return MergeResult(int(counts[0] or 0), int(counts[1] or 0), written)
+    lost, gained = ({r[0]: r[1] for r in df.groupBy(partition_col).count().collect()} for df in (replaced, rows))
+    value = F.col(partition_col)
+    loses = F.coalesce(value.isin([v for v in lost if v is not None]), F.lit(None in lost))
+    if gained.keys() - lost.keys():  # first, as `rows` may read files that the rewrite removes
+        append_table(rows.where(~loses), path, [partition_col])
+    if lost:
+        kept = stored.where(loses).join(delete_keys, keys, "left_anti")
+        overwrite_partitions(spark, kept.unionByName(rows.where(loses)), path, partition_col, list(lost))
+    written = sorted({*lost, *gained}, key=lambda v: (v is not None, v))
+    return MergeResult(sum(gained.values()), sum(lost.values()), written)

@@ -99,6 +99,27 @@ def test_a_failing_correction_removes_its_reading_for_good(spark):
     assert [(r.gauge, r._failed_rules) for r in read_table(spark, quarantine).collect()] == [("west", ["too high"])]
 
 
+def test_a_later_load_leaves_the_files_of_a_day_that_only_gains_rows(spark):
+    folder = _folder()
+
+    def load(*rows):
+        return load_latest_wins(
+            spark, spark.createDataFrame(rows, SCHEMA).withColumn("_ingested_at", F.lit(dt.datetime(2023, 5, 3))),
+            table=f"{folder}/t", quarantine=f"{folder}/q", keys=["gauge"], order=["turn"], failures=None,
+            partition_col="_partition_date", output_columns=["gauge", "level", "_partition_date", "turn"], content_columns=["gauge", "level"],
+        )
+
+    def files(day):
+        return {name for name in read_table(spark, f"{folder}/t").inputFiles() if f"_partition_date={day}" in name}
+
+    load((1, "east", 50, MONDAY), (1, "west", 60, TUESDAY))
+    monday, tuesday = files(MONDAY), files(TUESDAY)
+    result = load((2, "north", 1, MONDAY), (3, "north", 2, MONDAY), (2, "west", 61, TUESDAY), (3, "south", 4, MONDAY), (4, "south", 5, TUESDAY))
+    assert (result.rows_inserted, result.rows_deleted, result.partitions) == (3, 1, [MONDAY, TUESDAY])
+    assert _stored(spark, f"{folder}/t") == [("east", 50, MONDAY), ("north", 2, MONDAY), ("south", 5, TUESDAY), ("west", 61, TUESDAY)]
+    assert monday < files(MONDAY) and not tuesday & files(TUESDAY)
+
+
 def test_a_new_column_is_null_in_older_rows(spark):
     stored = spark.createDataFrame([(1, "east", 3, MONDAY)], SCHEMA)
     wider = spark.createDataFrame([(2, "west", 0.5)], "turn int, gauge string, flow double")
