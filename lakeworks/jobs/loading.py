@@ -215,13 +215,12 @@ def append_new_content(
     run_id = run_id or new_run_id()
     hashed = batch.withColumn("_record_id", content_hash(content_columns))
     first = first_per_key(hashed, ["_record_id"], order)
-    new = append_new(try_read_table(spark, table), first, "_record_id").withColumn("_run_id", F.lit(run_id))
-    with Scratch(spark, "append") as scratch:
-        new = scratch.stage(new)  # the anti-join reads the table that is appended to
-        n = new.count()
-        if n:
-            append_table(new, table, [partition_col])
-    return n
+    new = append_new(try_read_table(spark, table), first, "_record_id").drop("_record_id")
+    # The hash is made again after the shuffle, which it would make much larger.
+    placed = for_partitioned_write(new, [partition_col])
+    rows, seen = placed.withColumns({"_record_id": content_hash(content_columns), "_run_id": F.lit(run_id)}), Observation()
+    append_table(rows.observe(seen, F.count(F.lit(1)).alias("rows")), table, [partition_col], clustered=True)
+    return seen.get.get("rows") or 0
 
 
 def append_all(spark: SparkSession, batch: DataFrame, *, table: str, partition_col: str) -> int:

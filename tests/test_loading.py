@@ -51,6 +51,18 @@ def test_late_delivery_of_known_content_adds_nothing(spark):
     assert _stored(spark, table) == [("south", 12, TUESDAY), ("south", None, TUESDAY), (None, 12, MONDAY)]
 
 
+def test_new_content_is_appended_without_keeping_it_aside(spark, monkeypatch):
+    monkeypatch.setattr(loading, "Scratch", None)
+    table = f"{_folder()}/t"
+    for rows, added in (([(2, "south", 12, TUESDAY), (1, "south", 12, MONDAY)], 1), ([(3, "south", 12, MONDAY), (4, "west", 8, TUESDAY)], 1)):
+        batch = spark.createDataFrame(rows, SCHEMA)
+        assert added == append_new_content(
+            spark, batch, table=table, content_columns=["gauge", "level"], order=["turn"], partition_col="_partition_date"
+        )
+    assert _stored(spark, table) == [("south", 12, MONDAY), ("west", 8, TUESDAY)]
+    assert read_table(spark, table).select("_record_id").distinct().count() == 2
+
+
 def test_append_all_keeps_every_repeat(spark):
     table, batch = f"{_folder()}/t", spark.createDataFrame([(1, "east", 3, MONDAY)] * 3, SCHEMA)
     assert [append_all(spark, batch, table=table, partition_col="_partition_date") for _ in range(2)] == [3, 3]
