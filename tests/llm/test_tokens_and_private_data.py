@@ -62,6 +62,28 @@ def test_codec_rebuilds_unigram_models():
     assert [made.decode(i) for i in ids] == texts
 
 
+def test_words_are_encoded_once_whatever_follows_them(model, monkeypatch):
+    made = sentencepiece_codec.Codec(model)
+    made.encode(["the stone, the stone.\nstone", "(the stone) the stone: the"])
+    assert sum("stone" in w for w in made.known) == 2  # after a space, and after a line's end
+    monkeypatch.setattr(sentencepiece_codec, "REMEMBERED_WORDS", 40)
+    rng = random.Random(3)
+    parts = ["the", "Stone", " ", " ", "  ", "\n", ".", ", ", "\0", "▁", "²", "é", "12", "_", "://", "日本", "🎉", "\r\n", "ا", "e\u0301"]
+    for _ in range(30):
+        texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(20)]
+        ids, same = made.encode(texts)
+        assert [i.tolist() for i in ids] == made.original.encode(texts) and all(same)
+
+
+def test_parity_names_the_texts_with_differing_words(model):
+    proto = spec.ModelProto.FromString(model)
+    next(p for p in proto.pieces if p.piece == "▁the").piece = "▁thqqx"
+    made, other = sentencepiece_codec.Codec(model), sentencepiece_codec.Codec(proto.SerializeToString())
+    made.words = other.words
+    assert made.encode(["the cat", "a cat", "", "cat, the."])[1] == [False, True, True, False]
+    assert made.encode(["a cat", "the"])[1] == [True, False]
+
+
 def test_parity_covers_the_normaliser():
     proto = spec.ModelProto.FromString(unigram_model())
     proto.normalizer_spec.remove_extra_whitespaces = True
