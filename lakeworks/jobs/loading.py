@@ -22,6 +22,7 @@ from lakeworks.operators.loading import append_new, content_hash
 from lakeworks.sources.tables import (
     MergeResult,
     Scratch,
+    append_counted,
     append_table,
     for_partitioned_write,
     merge_into_table,
@@ -141,10 +142,7 @@ def _append_plain(
     rows = latest_per_key(placed, within, order).select(
         *output_columns, content_hash(content_columns).alias("_record_id"), F.lit(run_id).alias("_run_id")
     )
-    seen = Observation()
-    rows = rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set(partition_col).alias("days"))
-    append_table(rows, table, [partition_col], clustered=True)
-    return seen.get.get("rows") or 0, seen.get.get("days") or []
+    return append_counted(rows, table, partition_col, clustered=True)
 
 
 def _failed_winners(spark: SparkSession, failing: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ across partitions; a catalog with MERGE INTO support is the route for concurrent
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -96,6 +96,20 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), clu
     write_table(df, path, partition_by, mode="append", clustered=clustered)
 
 
+def in_order(values: Iterable) -> list:
+    """Partition values in order, a missing one first."""
+    return sorted(values, key=lambda v: (v is not None, v))
+
+
+def append_counted(df: DataFrame, path: str, partition_col: str, clustered: bool = False) -> tuple[int, list]:
+    """Append rows; returns their number and partition values, which are counted while the rows are written."""
+    value, seen = F.struct(partition_col), Observation()  # a set leaves out nulls, but not structs of them
+    placed = df if clustered else for_partitioned_write(df, [partition_col])
+    placed = placed.observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set(value).alias("values"))
+    append_table(placed, path, [partition_col], clustered=True)
+    return seen.get.get("rows") or 0, in_order(row[0] for row in seen.get.get("values") or [])
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that this run created (never a table or an input path)."""
     try:
@@ -229,24 +243,21 @@ def merge_into_table(
     delete_keys = delete_keys.select(*keys).distinct()
     stored = try_read_table(spark, path)
     if stored is None:
-        write_table(rows, path, [partition_col], clustered=clustered)
-        written = try_read_table(spark, path)  # an empty write leaves no data files
-        if written is None:
-            return MergeResult(0, 0, [])
-        # Partition values are calendar days: a bounded list.
-        parts = sorted(r[0] for r in written.select(partition_col).distinct().collect())
-        return MergeResult(written.count(), 0, parts)
+        inserted, days = append_counted(rows, path, partition_col, clustered)
+        return MergeResult(inserted, 0, days)
 
     rows = rows.select(*stored.columns)
     replaced = stored.join(delete_keys, keys, "left_semi")
     # Partition values are calendar dates: the touched set is small and bounded by the calendar.
-    lost, gained = ({r[0]: r[1] for r in df.groupBy(partition_col).count().collect()} for df in (replaced, rows))
+    lost = {r[0]: r[1] for r in replaced.groupBy(partition_col).count().collect()}
     value = F.col(partition_col)
     loses = F.coalesce(value.isin([v for v in lost if v is not None]), F.lit(None in lost))
-    if gained.keys() - lost.keys():  # first, as `rows` may read files that the rewrite removes
-        append_table(rows.where(~loses), path, [partition_col])
+    # First, as `rows` may read files that the rewrite removes.
+    inserted, days = append_counted(rows.where(~loses), path, partition_col)
     if lost:
-        kept = stored.where(loses).join(delete_keys, keys, "left_anti")
-        overwrite_partitions(spark, kept.unionByName(rows.where(loses)), path, partition_col, list(lost))
-    written = sorted({*lost, *gained}, key=lambda v: (v is not None, v))
-    return MergeResult(sum(gained.values()), sum(lost.values()), written)
+        kept = stored.where(loses).join(delete_keys, keys, "left_anti").withColumn("_new", F.lit(False))
+        both, seen = kept.unionByName(rows.where(loses).withColumn("_new", F.lit(True))), Observation()
+        placed = for_partitioned_write(both, [partition_col]).observe(seen, F.count_if("_new").alias("rows")).drop("_new")
+        overwrite_partitions(spark, placed, path, partition_col, list(lost), clustered=True)
+        inserted += seen.get.get("rows") or 0
+    return MergeResult(inserted, sum(lost.values()), in_order({*lost, *days}))

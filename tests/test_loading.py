@@ -79,6 +79,17 @@ def test_merge_counts_and_deletes_keys_without_new_rows(spark):
     assert _stored(spark, table) == [("north", 5, TUESDAY), ("west", 9, TUESDAY)]
 
 
+def test_merge_counts_rows_without_a_partition_value(spark):
+    table = f"{_folder()}/t"
+    start = [(1, "east", 3, None), (1, "west", 4, TUESDAY), (1, None, 5, TUESDAY)]
+    later = [(2, "east", 6, None), (2, "west", 7, MONDAY), (2, None, 8, TUESDAY)]
+    results = [merge_into_table(spark, table, spark.createDataFrame(rows, SCHEMA), ["gauge"], "_partition_date") for rows in (start, later)]
+    assert [(r.rows_inserted, r.rows_deleted, r.partitions_written) for r in results] == [
+        (3, 0, [None, TUESDAY]), (3, 2, [None, MONDAY, TUESDAY])
+    ]
+    assert _stored(spark, table) == [("east", 6, None), ("west", 7, MONDAY), (None, 5, TUESDAY), (None, 8, TUESDAY)]
+
+
 def test_upsert_moves_a_key_and_empties_its_old_partition(spark):
     table = f"{_folder()}/t"
     for day, level in ((MONDAY, 1), (TUESDAY, 2)):

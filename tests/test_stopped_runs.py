@@ -84,3 +84,14 @@ def test_stopped_runs_end_like_the_plain_models(spark):
         expected = {row[0]: row for row in model(spark, base).select(day, *values).collect()}
         assert {row[0]: row for row in found.where(f"{values[0]} is not null").select("day", *values).collect()} == expected
     assert glucose_refresh.update_glucose_tables(spark, root) == []  # nothing new, nothing to do
+
+
+def test_a_run_loads_its_own_readings_not_the_whole_feed(spark, monkeypatch):
+    def stop(_, batch, root):
+        raise LookupError(batch.inputFiles())
+
+    monkeypatch.setattr(pipelines, "_load_readings", stop)
+    with pytest.raises(LookupError) as stopped:
+        pipelines.recover_stopped_refreshes(spark, data_dir("sf0.001"))
+    files = stopped.value.args[0]
+    assert files and not any("glucose_entries" in file for file in files)
