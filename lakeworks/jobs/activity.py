incremental_activity_partition loads its events once

Symptom: The query shuffled 120 MB for 3.5 MB of landed events.
Evidence: Every step of the merge removed repeated events from the whole feed again: five scans and five shuffles of 21 MB each.
Fix: The loaded events and the day's facts are set aside once, and the stored table and all steps of the merge read them from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1141 -> 606 s, shuffle 12.70 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.03 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5926 -> 2338 s, shuffle 77.95 -> 22.84 GB, spill 56.13 -> 11.91 GB, read 11.46 -> 6.53 GB, longest task 44 -> 38 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1141 -> 628 s, shuffle 12.68 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.03 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -165,10 +165,12 @@ def incremental_activity_partition(spark: SparkSession, base: str, day: dt.date
     ev = events(spark, base)
     root = work_dir(spark, "incremental_activity_partition")
     table = f"{root}/gold/fct_activity_events"
-    before = a.fct_activity_events(a.stg_activity_events(ev.where(F.col("_partition_date") < day)))
-    write_table(before, table, ["_partition_date"])
-    todays = a.fct_activity_events(a.stg_activity_events(ev.where(F.col("_partition_date") == day)))
-    merge_into_table(spark, table, todays, ["event_id"], "_partition_date")
+    with Scratch(spark, "activity-partition") as scratch:
+        ev = scratch.stage(ev.select(*a.MODEL_COLUMNS))  # loaded once for the stored table and the day
+        before = a.fct_activity_events(a.stg_activity_events(ev.where(F.col("_partition_date") < day)))
+        write_table(before, table, ["_partition_date"])
+        todays = a.fct_activity_events(a.stg_activity_events(ev.where(F.col("_partition_date") == day)))
+        merge_into_table(spark, table, scratch.stage(todays), ["event_id"], "_partition_date")
     return read_table(spark, table).select("event_id", "event_type", "event_date", "event_category", "_partition_date")
 
 

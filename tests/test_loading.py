@@ -267,3 +267,24 @@ def test_column_sync_computes_the_facts_once(spark, monkeypatch):
     merged = activity.sync_model_columns(spark, "").select("event_id", "_partition_date", "week_of_year", "hour_of_day")
     assert sorted(map(tuple, merged.collect())) == [(1, old, None, 5), (2, new, 11, 6)]
     assert computed.value == 2
+
+
+def test_one_load_date_is_merged_from_events_computed_once(spark, monkeypatch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(kind):
+        computed.add(1)
+        return kind
+
+    old, new = dt.date(2025, 3, 9), dt.date(2025, 3, 10)
+    schema = ", ".join(["id long, type string, created_at string, actor__id long, actor__login string, repo__id long, repo__name string",
+                        "payload string, _load_id string, _ingested_at timestamp, _partition_date date"])
+    # Made-up events: 2 comes again on the new date, 3 has no type, 4 lacks everything else that may be missing.
+    rows = [(1, "PushEvent", old), (2, "PushEvent", old), (2, "ForkEvent", new), (3, None, new), (4, "OtherEvent", new)]
+    events = spark.createDataFrame(
+        [(i, kind, f"{day}T08:00:00Z", None, None, None, None, "{}", str(day), dt.datetime(2025, 3, 11), day) for i, kind, day in rows], schema
+    )
+    monkeypatch.setattr(activity, "events", lambda *_: events.withColumn("type", F.udf(counted, "string")("type")))
+    merged = activity.incremental_activity_partition(spark, "").select("event_id", "event_type", "_partition_date")
+    assert sorted(map(tuple, merged.collect())) == [(1, "PushEvent", old), (2, "ForkEvent", new), (4, "OtherEvent", new)]
+    assert computed.value == len(rows)
