@@ -49,6 +49,7 @@ def merge_readings(spark: SparkSession, batch: DataFrame, root: str, run: int) -
     """Load a batch of landed readings under `root` and bring its mart up to date; returns the rewritten days."""
     raw_t, mart_t = f"{root}/raw/glucose_entries", f"{root}/marts/mrt_glucose_readings"
     with Scratch(spark, "reading-mart") as scratch:
+        batch = scratch.stage(batch)  # the load and the search for places read it many times
         mart, old_places = try_read_table(spark, mart_t), None
         if mart is not None:
             # Hashes of ids are enough: a place too many is computed again and stays the same.

@@ -63,3 +63,14 @@ def test_reading_mart_run_by_run(spark, scale):
     values = glucose.mrt_glucose_readings(spark, data_dir(scale)).columns
     assert {row.entry_id: tuple(row) for row in found.select(*values).collect()} == before
     assert {row.entry_id: row.changed_in_run for row in found.collect()} == last_change
+
+
+def test_a_merge_loads_its_own_readings_not_the_whole_feed(spark, monkeypatch):
+    def stop(_, batch, *tables):
+        raise LookupError(batch.inputFiles())
+
+    monkeypatch.setattr(reading_mart, "load_reading_batch", stop)
+    with pytest.raises(LookupError) as stopped:
+        reading_mart.mrt_glucose_readings_incremental(spark, data_dir("sf0.001"))
+    files = stopped.value.args[0]
+    assert files and not any("glucose_entries" in file for file in files)
